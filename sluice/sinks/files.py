@@ -98,6 +98,8 @@ class DelimitedFormat:
     escape: str = "\\"
     multi_line: bool = False
     keep_spaces: bool = False
+    read_null_value: str | None = None
+    read_empty_value: str | None = None
     extra: Mapping[str, str] = field(default_factory=dict)
 
     def write_options(self) -> dict[str, str]:
@@ -124,6 +126,10 @@ class DelimitedFormat:
             "multiLine": str(self.multi_line).lower(),
             "mode": "FAILFAST",
         }
+        if self.read_null_value is not None:
+            opts["nullValue"] = self.read_null_value
+        if self.read_empty_value is not None:
+            opts["emptyValue"] = self.read_empty_value
         if self.keep_spaces:
             opts.update(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         opts.update(self.extra)
@@ -135,18 +141,23 @@ class DelimitedFormat:
 # in 2000-2099, and a value holding a newline is split unless it gets quoted.
 REFERENCE_TSV = DelimitedFormat(sep="\t", header=True, null_value="", date_format="dd MMM yy")
 
-# Tab-separated text that reads back to the same rows: every value quoted (so edge spaces,
-# tabs and newlines stay inside one field), quotes doubled, null written as an unquoted empty
-# field and empty text as "", ISO dates, and a multi-line read.
+# Tab-separated text that reads back to the same rows.  Null is written as an unquoted
+# empty field and empty text as a quoted "" (Spark quotes empty text by itself); values with
+# tabs, newlines or quotes are quoted with quotes doubled; edge spaces are not trimmed; dates
+# are ISO; the read is multi-line.  Spark compares every field with the null token after
+# unquoting, so the read names a token no text holds (it starts with a NUL character) for
+# the unquoted empty field and keeps the quoted "" as empty text.
 LOSSLESS_TSV = DelimitedFormat(
     sep="\t",
     header=True,
     null_value="",
     date_format="yyyy-MM-dd",
-    quote_all=True,
+    quote_all=False,
     escape='"',
     multi_line=True,
     keep_spaces=True,
+    read_null_value="\u0000null\u0000",
+    read_empty_value="",
     extra={"lineSep": "\n"},
 )
 
