@@ -12,9 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """Read a landing table stored as Parquet.  Columns are pruned by the queries on top."""
-    return spark.read.parquet(path)
+def read_landed(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Read a landing table stored as Parquet.  Columns are pruned by the queries on top.
+
+    Parquet splits no finer than a row group, so a small landing table written as one row
+    group scans in a single task.  Parsing is the expensive step, so when the scan yields
+    fewer splits than the cluster runs tasks at once (``min_partitions``, by default the
+    default parallelism) the lines are spread evenly first.  A large table already has
+    enough splits and is read without that extra exchange.
+    """
+    df = spark.read.parquet(path)
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
+    return df
 
 
 def table_path(folder: str, table: str) -> str:
