@@ -24,6 +24,11 @@ from sluice.workspace import run_folder
 
 PARSED_CAR = ["line_id", *CAR_FIELDS]
 
+# Number of car lines that hold anything besides white space (DuckDB SQL).
+CAR_LINE_COUNT_SQL = """
+SELECT count(*) AS rows FROM car_json WHERE NOT regexp_matches(value, '^\\s*$')
+"""
+
 
 def cars_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank car line parsed with the declared schema; ``corrupt`` flags bad lines."""

@@ -25,6 +25,11 @@ from sluice.workspace import run_folder
 PARSED_MOVIE = ["line_id", *MOVIE_FIELDS]
 REVENUE = ["US_Gross", "Worldwide_Gross", "US_DVD_Sales"]
 
+# Number of film lines that hold anything besides white space (DuckDB SQL).
+MOVIE_LINE_COUNT_SQL = """
+SELECT count(*) AS rows FROM movie_json WHERE NOT regexp_matches(value, '^\\s*$')
+"""
+
 
 def movies_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank film line parsed with the declared schema; ``corrupt`` flags bad lines."""

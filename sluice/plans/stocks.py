@@ -13,6 +13,29 @@ from sluice.workspace import run_folder
 
 PARSED_STOCK = ["line_id", *STOCK_FIELDS]
 
+# Stock lines without the header line of each file and without lines that are empty once
+# one trailing carriage return is removed (DuckDB SQL).
+STOCK_BODY_LINES = """
+SELECT line_id,
+       CASE WHEN suffix(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END AS line
+FROM stock_csv WHERE line_no <> 1
+"""
+
+# Number of parsed stock rows (DuckDB SQL).
+STOCK_LINE_COUNT_SQL = f"""
+SELECT count(*) AS rows FROM ({STOCK_BODY_LINES}) WHERE line <> ''
+"""
+
+# Distinct first fields of the stock lines: a field in double quotes loses them (a doubled
+# quote inside stands for one), an empty field is null (DuckDB SQL).
+STOCK_SYMBOLS_SQL = f"""
+SELECT DISTINCT nullif(
+         CASE WHEN starts_with(line, '"')
+              THEN replace(regexp_extract(line, '^"((?:[^"]|"")*)"', 1), '""', '"')
+              ELSE regexp_extract(line, '^([^,]*)', 1) END, '') AS symbol
+FROM ({STOCK_BODY_LINES}) WHERE line <> ''
+"""
+
 # Relative standard error of the distinct-symbol sketch.  The estimate must fall within 5%
 # of the exact count in 95% of runs, about two standard errors, so 1% leaves a wide margin.
 SYMBOL_SKETCH_RSD = 0.01
