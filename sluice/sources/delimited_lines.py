@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.dates import PATTERN_SHAPES
+from sluice.sources.json_lines import parsed_once
 from sluice.sources.landed import without_trailing_cr
 
 CORRUPT = "corrupt"
@@ -95,4 +96,4 @@ def parse_delimited_lines(
     out = [*[F.col(k) for k in keep], *fields]
     if corrupt:
         out.append(F.when(failed, F.col(_LINE)).alias(corrupt))
-    return split.select(*out)
+    return parsed_once(split, out)

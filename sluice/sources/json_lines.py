@@ -103,7 +103,17 @@ def parse_json_lines(
     out = [*[F.col(k) for k in keep], *fields]
     if corrupt:
         out.append(F.when(failed, F.col("value")).alias(corrupt))
-    return parsed.select(*out)
+    return parsed_once(parsed, out)
+
+
+def parsed_once(parsed: DataFrame, columns: list[Column]) -> DataFrame:
+    """Project ``columns`` behind a one-row generator so the parse runs once per line.
+
+    Without the fence Catalyst pushes a later filter on a parsed field below the projection
+    and evaluates the parse twice, once in the filter and once in the projection.  A filter
+    cannot move below a generator's output, so the parse stays in one place.
+    """
+    return parsed.select(F.inline(F.array(F.struct(*columns))))
 
 
 def flagged(parsed: DataFrame, corrupt: str = CORRUPT) -> DataFrame:
