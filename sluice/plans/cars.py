@@ -211,7 +211,7 @@ def json_compression_roundtrip(
     multiset (by fingerprint, see :mod:`sluice.operators.compare`).
     """
     out = out or run_folder(spark, "json_compression_roundtrip")
-    df = parsed_cars(spark, folder)
+    df = files.stored(spark, parsed_cars(spark, folder), f"{out}/source")
     copies = {}
     for codec in files.JSON_CODECS:
         path = f"{out}/{codec}"
@@ -225,7 +225,8 @@ def save_mode_sequence(spark: SparkSession, folder: str, out: str | None = None)
     """Parsed cars written five times to one Parquet folder under each save mode in turn."""
     out = out or run_folder(spark, "save_mode_sequence")
     modes = ["overwrite", "append", "ignore", "errorIfExists", "overwrite"]
-    steps = files.apply_save_modes(spark, parsed_cars(spark, folder), out, modes)
+    source = files.stored(spark, parsed_cars(spark, folder), f"{out}/source")
+    steps = files.apply_save_modes(spark, source, f"{out}/target", modes)
     return spark.createDataFrame(
         [(s.step, s.mode, s.failed, s.rows_after) for s in steps],
         "step int, mode string, failed boolean, rows_after bigint",

@@ -36,9 +36,11 @@ SELECT DISTINCT nullif(
 FROM ({STOCK_BODY_LINES}) WHERE line <> ''
 """
 
-# Relative standard error of the distinct-symbol sketch.  The estimate must fall within 5%
-# of the exact count in 95% of runs, about two standard errors, so 1% leaves a wide margin.
-SYMBOL_SKETCH_RSD = 0.01
+# Relative standard error asked of the distinct-symbol sketch.  The estimate must fall within
+# 5% of the exact count in 95% of runs, so the error may be at most 5% / 1.96 = 2.55%.  Asking
+# for 2% gives HyperLogLog++ 2^12 registers, an actual standard error of 1.73%, which puts 5%
+# at 2.9 standard errors.
+SYMBOL_SKETCH_RSD = 0.02
 
 
 def stocks_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:

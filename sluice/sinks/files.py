@@ -86,6 +86,16 @@ def write_parquet(
     df.write.mode(_mode(mode)).option("compression", compression).parquet(path)
 
 
+def stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet and return the stored copy.
+
+    Jobs that write the same rows several times read them from this copy, so the source is
+    parsed once, and a lost executor re-reads stored Parquet instead of re-running the parse.
+    """
+    write_parquet(df, path, mode="overwrite")
+    return spark.read.parquet(path)
+
+
 @dataclass(frozen=True)
 class DelimitedFormat:
     """Options of a delimited-text format, used the same way for writing and reading."""

@@ -22,8 +22,14 @@ def read_landed(spark: SparkSession, path: str, min_partitions: int | None = Non
     enough splits and is read without that extra exchange.
     """
     df = spark.read.parquet(path)
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
+    try:
+        wanted = min_partitions or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD read the table as it is split.
+        return df
+    if splits < wanted:
+        # Round-robin; Spark sorts before it, so a retried task gets the same rows.
         df = df.repartition(wanted)
     return df
 
