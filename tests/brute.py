@@ -256,3 +256,40 @@ def parse_stock_line(line_no: int, value: str):
 
 def float32_bits(x: float) -> int:
     return struct.unpack("<I", struct.pack("<f", x))[0]
+
+
+def infer_types(values) -> dict[str, str]:
+    """Column types of landed JSON lines by the inference rules; keys sorted by code point."""
+    seen: dict[str, set] = {}
+    other_lines = False
+    for value in values:
+        if value is None or value.strip(_WS + "\x0b\x0c") == "":
+            continue
+        try:
+            obj = one_object(value)
+        except Bad:
+            other_lines = True
+            continue
+        for k, v in obj.items():
+            kinds = seen.setdefault(k, set())
+            if v is None:
+                continue
+            if isinstance(v, bool):
+                kinds.add("boolean")
+            elif isinstance(v, Num):
+                kinds.add("bigint" if v.is_int and -(2**63) <= int(v.text) < 2**63 else "double")
+            else:
+                kinds.add("string")
+    out = {}
+    for k, kinds in seen.items():
+        if kinds == {"bigint"}:
+            out[k] = "bigint"
+        elif kinds and kinds <= {"bigint", "double"}:
+            out[k] = "double"
+        elif kinds == {"boolean"}:
+            out[k] = "boolean"
+        else:
+            out[k] = "string"
+    if other_lines:
+        out["_corrupt_record"] = "string"
+    return {k: out[k] for k in sorted(out)}

@@ -118,3 +118,12 @@ def test_counts_do_not_depend_on_columns_read(spark, data_dir):
     assert parsed.count() == len(parsed.collect()) == parsed.select("Name").count()
     rows = cars.cars_row_count(spark, folder).first()["rows"]
     assert rows == cars.cars_json_ingest(spark, folder).count()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_inferred_schemas_match_rules(spark, data_dir, scale):
+    folder = _folder(data_dir, scale)
+    for table, job in (("car_json", cars.cars_inferred_schema), ("movie_json", movies.movies_inferred_schema)):
+        expected = brute.infer_types(_landing(data_dir, scale, table)["value"])
+        got = [tuple(r) for r in job(spark, folder).orderBy("position").collect()]
+        assert got == [(i, k, t) for i, (k, t) in enumerate(expected.items(), start=1)]
