@@ -63,9 +63,7 @@ def more_cars_borrowed_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def cars_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Schema of the landed car JSON inferred from all lines, as (position, name, type)."""
-    schema = infer_json_lines_schema(
-        spark, landed(spark, folder, "car_json"), run_folder(spark, "cars_inferred_schema")
-    )
+    schema = infer_json_lines_schema(spark, landed(spark, folder, "car_json"))
     return schema_rows(spark, schema)
 
 

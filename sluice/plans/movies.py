@@ -18,8 +18,8 @@ from sluice.operators.quality import require_well_formed
 from sluice.plans.common import MOVIE_FIELDS, RELEASE_DATES, jdbc_target, landed, movies
 from sluice.sinks import files
 from sluice.sources import jdbc
-from sluice.sources.json_inference import infer_json_lines_schema, schema_rows
-from sluice.sources.json_lines import JSON_OPTIONS, single_json_value
+from sluice.sources.json_inference import infer_json_lines_schema, is_one_object, schema_rows
+from sluice.sources.json_lines import JSON_OPTIONS
 from sluice.workspace import run_folder
 
 PARSED_MOVIE = ["line_id", *MOVIE_FIELDS]
@@ -56,9 +56,7 @@ def movies_strict_read(spark: SparkSession, folder: str) -> DataFrame:
 
 def movies_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Schema of the landed film JSON inferred from all lines, as (position, name, type)."""
-    schema = infer_json_lines_schema(
-        spark, landed(spark, folder, "movie_json"), run_folder(spark, "movies_inferred_schema")
-    )
+    schema = infer_json_lines_schema(spark, landed(spark, folder, "movie_json"))
     return schema_rows(spark, schema)
 
 
@@ -70,7 +68,7 @@ def movies_release_dates(spark: SparkSession, folder: str) -> DataFrame:
     parsed = lines.select(
         "line_id",
         F.from_json(value, read_schema, JSON_OPTIONS)["Release_Date"].alias("release_text"),
-        (F.ltrim(value).startswith("{") & single_json_value(value)).alias("one_object"),
+        is_one_object(value).alias("one_object"),
     ).where(F.col("one_object") & F.col("release_text").isNotNull())
     resolved = parse_date_text(F.col("release_text"), RELEASE_DATES)
     return parsed.select(

@@ -1,19 +1,24 @@
-"""Schema inference for landed JSON lines, from a full pass over every line.
+"""Schema inference for landed JSON lines, from one full pass over every line.
 
-Only lines that are exactly one JSON object (single-quoted strings allowed) contribute.
-Spark's JSON reader infers the types over all of them with ``samplingRatio`` 1: a column is
-``bigint`` when every non-null value is a 64-bit integer, ``double`` when all are numbers
-and one has a fraction, ``boolean`` when all are booleans and ``string`` otherwise or when
-every value is null; date-like text stays text.  Columns are sorted by name.  A
-``_corrupt_record`` column is added when any non-blank line is not one object.
+Only lines that are exactly one JSON object (single-quoted strings allowed) contribute.  A
+column is ``bigint`` when every non-null value is a 64-bit integer, ``double`` when all are
+numbers and one has a fraction, ``boolean`` when all are booleans and ``string`` otherwise or
+when every value is null; date-like text stays text.  Columns are sorted by name in
+code-point order.  A ``_corrupt_record`` column is added when any non-blank line is not one
+object.
 
-The reader infers from files, so the contributing lines are first written as a text folder
-in the job's own output folder; the inference pass then reads that folder once.
+The pass is one aggregation: each line is read into a map of key to ``variant`` value with
+Spark's JSON parser, the map is exploded into (key, value) pairs, and
+``schema_of_variant_agg`` merges the value types per key.  It aggregates partially in every
+task, so the shuffle carries one row per key and task, however many lines there are.  The
+merged variant type maps onto the rules above: integer types to ``bigint``, decimals and
+floating types to ``double``, mixed kinds (merged to ``VARIANT``), nulls only (``VOID``) and
+text to ``string``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,30 +27,48 @@ from sluice.sources.landed import non_blank_lines
 
 CORRUPT_RECORD = "_corrupt_record"
 
+_READ_OPTIONS = {
+    "allowSingleQuotes": "true",
+    "allowUnquotedFieldNames": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowNonNumericNumbers": "false",
+}
 
-def infer_json_lines_schema(
-    spark: SparkSession, lines: DataFrame, work_folder: str
-) -> T.StructType:
+# Variant type names, as schema_of_variant_agg reports them, for each inferred type.
+_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_FRACTION_PREFIXES = ("DECIMAL", "DOUBLE", "FLOAT")
+
+
+def inferred_type(variant_type: str) -> T.DataType:
+    """The column type for a merged variant type name."""
+    name = variant_type.upper()
+    if name in _INTEGER_TYPES:
+        return T.LongType()
+    if name.startswith(_FRACTION_PREFIXES):
+        return T.DoubleType()
+    if name == "BOOLEAN":
+        return T.BooleanType()
+    return T.StringType()
+
+
+def is_one_object(value: Column) -> Column:
+    return value.rlike(r"^\s*\{") & single_json_value(value)
+
+
+def infer_json_lines_schema(spark: SparkSession, lines: DataFrame) -> T.StructType:
     """Infer the schema of the ``value`` column of landed JSON lines."""
     value = F.col("value")
-    is_object = F.ltrim(value).startswith("{") & single_json_value(value)
-    checked = non_blank_lines(lines).select(value, is_object.alias("is_object"))
-    staged = f"{work_folder}/objects"
-    checked.where("is_object").select("value").write.mode("overwrite").option(
-        "lineSep", "\n"
-    ).text(staged)
-    inferred = (
-        spark.read.option("samplingRatio", "1.0")
-        .option("allowSingleQuotes", "true")
-        .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
-        .option("lineSep", "\n")
-        .json(staged)
-        .schema
+    checked = non_blank_lines(lines).select(value, is_one_object(value).alias("is_object"))
+    pairs = checked.where("is_object").select(
+        F.explode(F.from_json(value, "map<string,variant>", _READ_OPTIONS)).alias("key", "v")
     )
-    fields = {f.name: f for f in inferred.fields}
-    has_other_lines = checked.where(~F.col("is_object")).limit(1).count() > 0
-    if has_other_lines and CORRUPT_RECORD not in fields:
-        fields[CORRUPT_RECORD] = T.StructField(CORRUPT_RECORD, T.StringType())
+    merged = pairs.groupBy("key").agg(F.expr("schema_of_variant_agg(v)").alias("variant_type"))
+    fields = {
+        row["key"]: T.StructField(row["key"], inferred_type(row["variant_type"]))
+        for row in merged.collect()
+    }
+    if checked.where(~F.col("is_object")).limit(1).count() > 0:
+        fields.setdefault(CORRUPT_RECORD, T.StructField(CORRUPT_RECORD, T.StringType()))
     return T.StructType([fields[name] for name in sorted(fields)])
 
 

@@ -186,3 +186,16 @@ def test_stream_ingest_survives_stop_and_failed_batch(spark, scratch):
         assert again.exception() is None
     got = sorted(tuple(r) for r in read_output(spark, job.output, columns).collect())
     assert got == expected
+
+
+def test_inference_rules_on_made_up_lines(spark):
+    from sluice.sources.json_inference import infer_json_lines_schema
+
+    lines = ['{"i": 1, "f": 1.0, "b": true, "n": null, "s": "2001-01-01", "m": 1}',
+             "{'i': 2, 'f': 2, 'b': false, 'n': null, 's': 'x', 'm': 'one'}",
+             '{"i": 3000000000, "Z": 1, "z": 2}', "", "  ", '{"cut": 1']
+    schema = infer_json_lines_schema(spark, landed_lines(spark, lines))
+    assert [(f.name, f.dataType.simpleString()) for f in schema] == [
+        ("Z", "bigint"), ("_corrupt_record", "string"), ("b", "boolean"), ("f", "double"),
+        ("i", "bigint"), ("m", "string"), ("n", "string"), ("s", "string"), ("z", "bigint"),
+    ]
