@@ -92,3 +92,27 @@ def required_fields_split(
 def stocks_required_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Stock rows with symbol, date and price all present and well-formed."""
     return required_fields_split(spark, folder)[0]
+
+
+def stock_closing_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """One closing price per symbol and day: the price of the latest landed line.
+
+    Repeated lines and restated prices collapse to one row; lines land in line_id order, so
+    the highest line_id holds the latest statement.  Only well-formed rows with all three
+    fields count.  The grouping is by (symbol, date), so a symbol held by a large share of
+    all lines still spreads over many groups, and ``max_by`` aggregates partially in every
+    task before the shuffle.
+    """
+    present = F.col("corrupt").isNull()
+    for name in STOCK_FIELDS:
+        present = present & F.col(name).isNotNull()
+    return (
+        stocks(spark, folder)
+        .where(present)
+        .groupBy("symbol", "date")
+        .agg(
+            F.max_by("price", "line_id").alias("price"),
+            F.max("line_id").alias("line_id"),
+            F.count(F.lit(1)).alias("statements"),
+        )
+    )

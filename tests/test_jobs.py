@@ -221,3 +221,18 @@ def test_distinct_movies(spark, folder):
     assert _rows(movies.movies_distinct_rows(spark, folder)) == sorted(
         set(tuple(r) for r in parsed.collect()), key=_key
     )
+
+
+def test_closing_prices_keep_latest_statement(spark, folder):
+    parsed = stocks.stocks_csv_ingest(spark, folder).collect()
+    latest = {}
+    counts = {}
+    for r in parsed:
+        if r.corrupt is None and None not in (r.symbol, r.date, r.price):
+            key = (r.symbol, r.date)
+            counts[key] = counts.get(key, 0) + 1
+            if key not in latest or r.line_id > latest[key][1]:
+                latest[key] = (r.price, r.line_id)
+    got = {(r.symbol, r.date): (r.price, r.line_id, r.statements) for r in stocks.stock_closing_prices(spark, folder).collect()}
+    assert got == {k: (p, i, counts[k]) for k, (p, i) in latest.items()}
+    assert any(c > 1 for c in counts.values())
