@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pandas as pd
 import pytest
@@ -10,7 +11,8 @@ import pytest
 import brute
 from sluice.plans import cars, movies, stocks, texts
 
-SCALES = ["sf0.001", "sf0.01", "odd"]
+# sf0.1 runs too when SLUICE_LARGE_TESTS is set.
+SCALES = ["sf0.001", "sf0.01", "odd"] + (["sf0.1"] if os.environ.get("SLUICE_LARGE_TESTS") else [])
 
 
 def _folder(data_dir, scale):
