@@ -12,9 +12,9 @@ from sluice.operators.quality import MalformedRecordError
 from sluice.plans import cars, movies, quarantine, stocks
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return str(data_dir / "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    return str(data_dir / request.param)
 
 
 def _key(t):
