@@ -56,18 +56,30 @@ def is_one_object(value: Column) -> Column:
 
 
 def infer_json_lines_schema(spark: SparkSession, lines: DataFrame) -> T.StructType:
-    """Infer the schema of the ``value`` column of landed JSON lines."""
+    """Infer the schema of the ``value`` column of landed JSON lines (one Spark job).
+
+    Lines that are not one object contribute a single placeholder pair, grouped apart by the
+    ``is_object`` flag, so the same aggregation also tells whether such lines exist.
+    """
     value = F.col("value")
-    checked = non_blank_lines(lines).select(value, is_one_object(value).alias("is_object"))
-    pairs = checked.where("is_object").select(
-        F.explode(F.from_json(value, "map<string,variant>", _READ_OPTIONS)).alias("key", "v")
+    is_object = is_one_object(value)
+    placeholder = F.create_map(F.lit(""), F.lit(None).cast("variant"))
+    parsed = F.from_json(value, "map<string,variant>", _READ_OPTIONS)
+    entries = F.when(is_object, F.coalesce(parsed, F.create_map())).otherwise(placeholder)
+    pairs = non_blank_lines(lines).select(
+        is_object.alias("is_object"), F.explode(entries).alias("key", "v")
+    )
+    merged = pairs.groupBy("is_object", "key").agg(
+        F.expr("schema_of_variant_agg(v)").alias("variant_type")
     )
-    merged = pairs.groupBy("key").agg(F.expr("schema_of_variant_agg(v)").alias("variant_type"))
-    fields = {
-        row["key"]: T.StructField(row["key"], inferred_type(row["variant_type"]))
-        for row in merged.collect()
-    }
-    if checked.where(~F.col("is_object")).limit(1).count() > 0:
+    fields = {}
+    other_lines = False
+    for row in merged.collect():
+        if not row["is_object"]:
+            other_lines = True
+            continue
+        fields[row["key"]] = T.StructField(row["key"], inferred_type(row["variant_type"]))
+    if other_lines:
         fields.setdefault(CORRUPT_RECORD, T.StructField(CORRUPT_RECORD, T.StringType()))
     return T.StructType([fields[name] for name in sorted(fields)])
 
