@@ -199,3 +199,28 @@ def test_inference_rules_on_made_up_lines(spark):
         ("Z", "bigint"), ("_corrupt_record", "string"), ("b", "boolean"), ("f", "double"),
         ("i", "bigint"), ("m", "string"), ("n", "string"), ("s", "string"), ("z", "bigint"),
     ]
+
+
+def test_stream_quarantine_holds_flagged_lines(spark, scratch):
+    # Film lines made up for the test, in two landed files.
+    files_lines = [
+        ['{"Title": "a", "Release_Date": "7-Aug-98"}', '{"Title": "b", "US_Gross": "12"}', ""],
+        ['{"Title": "c"', '{"Title": "d", "Release_Date": "TBD"}', '{"Title": "e"}'],
+    ]
+    landed = _stage(spark, f"{scratch}/landing", files_lines)
+    carry = ("line_id", "file_name", "line_no", "value")
+    columns = ["line_id", "Title", "Release_Date", "corrupt"]
+    job = LandedIngest(
+        f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt",
+        lambda batch: parse_movies(batch, keep=carry), columns,
+        quarantine=f"{scratch}/quarantine", source="movie_json",
+    )
+    query = start_landed_ingest(spark, job)
+    query.awaitTermination(120)
+    assert query.exception() is None
+    got = read_output(spark, job.output, columns)
+    assert sorted(r.line_id for r in got.collect()) == [1, 2, 4, 5, 6]
+    held = read_output(spark, job.quarantine, ["source", "line_id", "value"]).collect()
+    assert sorted((r.source, r.line_id) for r in held) == [("movie_json", 2), ("movie_json", 4), ("movie_json", 5)]
+    by_id = {r.line_id: r.value for r in landed.collect()}
+    assert all(r.value == by_id[r.line_id] for r in held)
