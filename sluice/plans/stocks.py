@@ -36,6 +36,51 @@ SELECT DISTINCT nullif(
 FROM ({STOCK_BODY_LINES}) WHERE line <> ''
 """
 
+# The parsed stock price lines, stated field by field (DuckDB SQL): fields split at commas
+# outside double quotes, quotes removed (a doubled quote inside stands for one), empty
+# fields null, dates as MMM d yyyy real dates, prices as plain decimals, and the line kept in
+# corrupt when it has other than three fields or a non-empty date or price fails.
+STOCK_ROWS_SQL = f"""
+WITH split AS (
+  SELECT line_id, line,
+         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+  FROM ({STOCK_BODY_LINES}) WHERE line <> ''
+), fields AS (
+  SELECT line_id, line, len(raw) AS n,
+         list_transform(raw, lambda f: nullif(
+           CASE WHEN regexp_full_match(f, '"(?:[^"]|"")*"')
+                THEN replace(f[2:-2], '""', '"') ELSE f END, '')) AS f
+  FROM split
+), typed AS (
+  SELECT line_id, line, n, f[1] AS symbol, f[2] AS date_text, f[3] AS price_text,
+         CASE WHEN regexp_full_match(f[2], '[A-Za-z]{{3}} [0-9]{{1,2}} [0-9]{{4}}')
+              THEN CAST(try_strptime(f[2], '%b %-d %Y') AS DATE) END AS date,
+         CASE WHEN regexp_full_match(f[3], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(f[3] AS FLOAT) END AS price
+  FROM fields
+)
+SELECT line_id, symbol, date, price,
+       CASE WHEN n <> 3 OR (date_text IS NOT NULL AND date IS NULL)
+                 OR (price_text IS NOT NULL AND price IS NULL) THEN line END AS corrupt
+FROM typed
+"""
+
+# Parsed stock rows without the flag column (DuckDB SQL).
+STOCK_PARSED_SQL = f"SELECT line_id, symbol, date, price FROM ({STOCK_ROWS_SQL})"
+
+# Well-formed stock rows with all three fields present (DuckDB SQL).
+STOCK_CLEAN_SQL = f"""
+SELECT line_id, symbol, date, price FROM ({STOCK_ROWS_SQL})
+WHERE corrupt IS NULL AND symbol IS NOT NULL AND date IS NOT NULL AND price IS NOT NULL
+"""
+
+# Latest landed price per symbol and day over the well-formed rows (DuckDB SQL).
+STOCK_CLOSING_PRICES_SQL = f"""
+SELECT symbol, date, arg_max(price, line_id) AS price, max(line_id) AS line_id,
+       count(*) AS statements
+FROM ({STOCK_CLEAN_SQL}) GROUP BY symbol, date
+"""
+
 # Relative standard error asked of the distinct-symbol sketch.  The estimate must fall within
 # 5% of the exact count in 95% of runs, so the error may be at most 5% / 1.96 = 2.55%.  Asking
 # for 2% gives HyperLogLog++ 2^12 registers, an actual standard error of 1.73%, which puts 5%

@@ -49,3 +49,10 @@ def test_staff_rows(spark, folder):
     jdbc.write_table(spark.read.parquet(f"{folder}/employees.parquet"), target, "staff", mode="overwrite")
     got = employees.employees_db_ingest(spark, target, "staff", num_partitions=3)
     assert _spark(got) == _duck(folder, employees.STAFF_ROWS_SQL)
+
+
+def test_stock_rows(spark, folder):
+    assert _spark(stocks.stocks_csv_ingest(spark, folder)) == _duck(folder, stocks.STOCK_ROWS_SQL)
+    assert _spark(stocks.stocks_required_fields(spark, folder)) == _duck(folder, stocks.STOCK_CLEAN_SQL)
+    assert _spark(stocks.stock_closing_prices(spark, folder)) == _duck(folder, stocks.STOCK_CLOSING_PRICES_SQL)
+    assert _spark(stocks.stocks_csv_to_parquet(spark, folder)) == _duck(folder, stocks.STOCK_PARSED_SQL)
