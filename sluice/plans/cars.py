@@ -15,7 +15,7 @@ from sluice.functions.totals import pounds_to_kg, pounds_to_kg_decimal
 from sluice.operators import projection, rows
 from sluice.operators.compare import compare_copies
 from sluice.operators.quality import require_well_formed
-from sluice.plans.common import CAR_FIELDS, cars, landed, more_cars, parse_cars
+from sluice.plans.common import CAR_FIELDS, CAR_KINDS, cars, json_lines_sql, landed, more_cars, parse_cars
 from sluice.sinks import files
 from sluice.sinks.manifest import output_manifest
 from sluice.sources.json_inference import infer_json_lines_schema, schema_rows
@@ -24,6 +24,74 @@ from sluice.workspace import run_folder
 
 PARSED_CAR = ["line_id", *CAR_FIELDS]
 
+# DuckDB statements of what the car jobs return, over the landing tables as views.
+_NINE = ", ".join(CAR_FIELDS)
+# Parsed car lines with the flag column.
+CAR_ROWS_SQL = f"SELECT line_id, {_NINE}, corrupt FROM ({json_lines_sql('car_json', CAR_KINDS)})"
+# Parsed car lines without the flag column.
+PARSED_CARS_SQL = f"SELECT line_id, {_NINE} FROM ({CAR_ROWS_SQL})"
+# Second batch parsed with the car fields.
+MORE_CAR_ROWS_SQL = (
+    f"SELECT line_id, {_NINE}, corrupt FROM ({json_lines_sql('more_car_json', CAR_KINDS)})"
+)
+# Cars whose every present field converted.
+WELL_FORMED_CARS_SQL = f"SELECT line_id, {_NINE} FROM ({CAR_ROWS_SQL}) WHERE corrupt IS NULL"
+EUROPEAN_CARS_SQL = f"SELECT * FROM ({PARSED_CARS_SQL}) WHERE Origin = 'Europe'"
+AMERICAN_CARS_SQL = f"SELECT * FROM ({PARSED_CARS_SQL}) WHERE Origin = 'USA'"
+POWERFUL_AMERICAN_CARS_SQL = (
+    f"SELECT line_id, Origin, Horsepower FROM ({PARSED_CARS_SQL}) "
+    "WHERE Origin = 'USA' AND Horsepower > 150"
+)
+# First five European cars by Name (nulls last), then line_id, numbered from 1.
+EUROPEAN_CARS_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY Name NULLS LAST, line_id) AS INTEGER) AS rank, *
+FROM ({EUROPEAN_CARS_SQL}) ORDER BY Name NULLS LAST, line_id LIMIT 5
+"""
+SELECTED_CAR_COLUMNS_SQL = (
+    f"SELECT line_id, Name, Acceleration, Origin, Miles_per_Gallon, Displacement FROM ({PARSED_CARS_SQL})"
+)
+CAR_WEIGHTS_KG_SQL = (
+    f"SELECT *, Weight_in_lbs / CAST(2.2 AS DOUBLE) AS Weight_in_kg FROM ({PARSED_CARS_SQL})"
+)
+CAR_WEIGHTS_KG_DECIMAL_SQL = (
+    "SELECT line_id, Name, Weight_in_lbs, CAST(Weight_in_lbs / 2.2 AS DECIMAL(27,6)) AS Weight_in_kg_2 "
+    f"FROM ({PARSED_CARS_SQL})"
+)
+CAR_YEARS_AS_TEXT_SQL = (
+    "SELECT line_id, Name, Miles_per_Gallon, Cylinders, Displacement, Horsepower, Weight_in_lbs, "
+    f"Acceleration, strftime(Year, '%d-%m-%Y') AS Year, Origin FROM ({PARSED_CARS_SQL})"
+)
+CARS_WITHOUT_CYLINDERS_SQL = (
+    "SELECT line_id, Name, Miles_per_Gallon, Horsepower, Weight_in_lbs, Acceleration, Year, Origin "
+    f"FROM ({PARSED_CARS_SQL})"
+)
+CAR_ORIGINS_SQL = f"SELECT DISTINCT Origin FROM ({PARSED_CARS_SQL})"
+BOTH_CAR_BATCHES_SQL = f"""
+SELECT 'car_json' AS source, line_id, {_NINE} FROM ({CAR_ROWS_SQL})
+UNION ALL
+SELECT 'more_car_json' AS source, line_id, {_NINE} FROM ({MORE_CAR_ROWS_SQL})
+"""
+BOTH_CAR_BATCHES_BY_NAME_SQL = f"""
+SELECT 'car_json' AS source, line_id, {_NINE}, CAST(NULL AS VARCHAR) AS Trim FROM ({CAR_ROWS_SQL})
+UNION ALL
+SELECT 'more_car_json' AS source, line_id, {_NINE}, Trim
+FROM ({json_lines_sql('more_car_json', CAR_KINDS + [('Trim', 'string')])})
+"""
+ALL_CAR_ORIGINS_SQL = f"SELECT DISTINCT Origin FROM ({BOTH_CAR_BATCHES_SQL})"
+ALL_DISTINCT_CARS_SQL = f"SELECT DISTINCT {_NINE} FROM ({BOTH_CAR_BATCHES_SQL})"
+# Every codec reads back all parsed rows unchanged.
+COMPRESSION_ROUNDTRIP_SQL = f"""
+SELECT codec, (SELECT count(*) FROM ({CAR_ROWS_SQL})) AS rows, true AS same
+FROM (VALUES ('uncompressed'), ('bzip2'), ('gzip'), ('lz4'), ('snappy'), ('deflate')) AS t(codec)
+"""
+# What each of the five writes leaves in the folder, n being the parsed row count.
+SAVE_MODE_SEQUENCE_SQL = f"""
+SELECT step, mode, failed, CAST(k * n AS BIGINT) AS rows_after
+FROM (VALUES (1, 'overwrite', false, 1), (2, 'append', false, 2), (3, 'ignore', false, 2),
+             (4, 'errorIfExists', true, 2), (5, 'overwrite', false, 1)) AS t(step, mode, failed, k),
+     (SELECT count(*) AS n FROM ({CAR_ROWS_SQL}))
+"""
+
 # Number of car lines that hold anything besides white space (DuckDB SQL).
 CAR_LINE_COUNT_SQL = """
 SELECT count(*) AS rows FROM car_json WHERE NOT regexp_matches(value, '^\\s*$')

@@ -15,7 +15,17 @@ from sluice.functions.dates import parse_date_text
 from sluice.functions.totals import null_safe_total, strict_total
 from sluice.operators import projection, rows
 from sluice.operators.quality import require_well_formed
-from sluice.plans.common import MOVIE_FIELDS, RELEASE_DATES, jdbc_target, landed, movies
+from sluice.plans.common import (
+    MOVIE_FIELDS,
+    MOVIE_KINDS,
+    RELEASE_DATES,
+    jdbc_target,
+    json_lines_sql,
+    landed,
+    movies,
+    release_date_sql,
+    release_pattern_sql,
+)
 from sluice.sinks import files
 from sluice.sources import jdbc
 from sluice.sources.json_inference import infer_json_lines_schema, is_one_object, schema_rows
@@ -25,6 +35,51 @@ from sluice.workspace import run_folder
 PARSED_MOVIE = ["line_id", *MOVIE_FIELDS]
 REVENUE = ["US_Gross", "Worldwide_Gross", "US_DVD_Sales"]
 
+# DuckDB statements of what the film jobs return, over the landing tables as views.
+_SIXTEEN = ", ".join(MOVIE_FIELDS)
+_MOVIE_PARSE = json_lines_sql("movie_json", MOVIE_KINDS)
+# Parsed film lines with the flag column.
+MOVIE_ROWS_SQL = f"SELECT line_id, {_SIXTEEN}, corrupt FROM ({_MOVIE_PARSE})"
+# Parsed film lines without the flag column.
+PARSED_MOVIES_SQL = f"SELECT line_id, {_SIXTEEN} FROM ({MOVIE_ROWS_SQL})"
+# The 16 film fields of every parsed line.
+MOVIE_RECORDS_SQL = f"SELECT {_SIXTEEN} FROM ({MOVIE_ROWS_SQL})"
+WELL_RATED_COMEDIES_SQL = (
+    f"SELECT * FROM ({PARSED_MOVIES_SQL}) WHERE Major_Genre = 'Comedy' AND IMDB_Rating > 6"
+)
+MOVIE_TITLE_GROSS_SQL = f"SELECT line_id, Title, US_Gross FROM ({PARSED_MOVIES_SQL})"
+MOVIE_GROSS_COLUMNS_SQL = f"SELECT line_id, US_Gross, Worldwide_Gross FROM ({PARSED_MOVIES_SQL})"
+MOVIES_FILLED_GROSS_SQL = f"""
+SELECT line_id, Title, coalesce(US_Gross, 0) AS US_Gross,
+       coalesce(Worldwide_Gross, 0) AS Worldwide_Gross, coalesce(US_DVD_Sales, 0) AS US_DVD_Sales,
+       Production_Budget, Release_Date, MPAA_Rating, Running_Time_min, Distributor, Source,
+       Major_Genre, Creative_Type, Director, Rotten_Tomatoes_Rating, IMDB_Rating, IMDB_Votes
+FROM ({PARSED_MOVIES_SQL})
+"""
+MOVIE_GROSS_SUMS_SQL = (
+    "SELECT line_id, Title, US_Gross + Worldwide_Gross + US_DVD_Sales AS Gross_Sum "
+    f"FROM ({PARSED_MOVIES_SQL})"
+)
+MOVIE_TOTAL_PROFITS_SQL = f"""
+SELECT line_id, Title, coalesce(US_Gross, 0) AS US_Gross,
+       coalesce(Worldwide_Gross, 0) AS Worldwide_Gross, coalesce(US_DVD_Sales, 0) AS US_DVD_Sales,
+       coalesce(US_Gross, 0) + coalesce(Worldwide_Gross, 0) + coalesce(US_DVD_Sales, 0) AS Total_Profit
+FROM ({PARSED_MOVIES_SQL})
+"""
+COMEDY_TOTAL_PROFITS_SQL = f"""
+SELECT line_id, Title,
+       coalesce(US_Gross, 0) + coalesce(Worldwide_Gross, 0) + coalesce(US_DVD_Sales, 0) AS Total_Profit
+FROM ({WELL_RATED_COMEDIES_SQL})
+"""
+DISTINCT_MOVIES_SQL = f"SELECT DISTINCT {_SIXTEEN} FROM ({PARSED_MOVIES_SQL})"
+# Release-date text of one-object lines where it is a JSON string, its pattern and its date.
+RELEASE_DATES_SQL = f"""
+SELECT line_id, s_Release_Date AS release_text,
+       {release_pattern_sql('s_Release_Date')} AS pattern,
+       {release_date_sql('s_Release_Date')} AS release_date
+FROM ({_MOVIE_PARSE}) WHERE is_object AND t_Release_Date = 'VARCHAR'
+"""
+
 # Number of film lines that hold anything besides white space (DuckDB SQL).
 MOVIE_LINE_COUNT_SQL = """
 SELECT count(*) AS rows FROM movie_json WHERE NOT regexp_matches(value, '^\\s*$')

@@ -6,11 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.quality import write_quarantine
-from sluice.plans.common import cars, landed, parse_cars, parse_movies
+from sluice.plans.common import (
+    CAR_KINDS,
+    MOVIE_KINDS,
+    cars,
+    json_lines_sql,
+    landed,
+    parse_cars,
+    parse_movies,
+)
 from sluice.workspace import run_folder
 
 _WHERE = ("line_id", "file_name", "line_no", "value")
 
+# Flagged lines of the three JSON sources with their origin (DuckDB SQL).
+QUARANTINED_LINES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS source, line_id, file_name, line_no, value "
+    f"FROM ({json_lines_sql(table, kinds)}) WHERE corrupt IS NOT NULL"
+    for table, kinds in (
+        ("car_json", CAR_KINDS), ("more_car_json", CAR_KINDS), ("movie_json", MOVIE_KINDS)
+    )
+)
+
 
 def flagged_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every flagged line of the three JSON sources with its origin, exactly as landed."""
