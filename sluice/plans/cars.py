@@ -15,7 +15,16 @@ from sluice.functions.totals import pounds_to_kg, pounds_to_kg_decimal
 from sluice.operators import projection, rows
 from sluice.operators.compare import compare_copies
 from sluice.operators.quality import require_well_formed
-from sluice.plans.common import CAR_FIELDS, CAR_KINDS, cars, json_lines_sql, landed, more_cars, parse_cars
+from sluice.plans.common import (
+    CAR_FIELDS,
+    CAR_KINDS,
+    cars,
+    inferred_schema_sql,
+    json_lines_sql,
+    landed,
+    more_cars,
+    parse_cars,
+)
 from sluice.sinks import files
 from sluice.sinks.manifest import output_manifest
 from sluice.sources.json_inference import infer_json_lines_schema, schema_rows
@@ -79,6 +88,8 @@ FROM ({json_lines_sql('more_car_json', CAR_KINDS + [('Trim', 'string')])})
 """
 ALL_CAR_ORIGINS_SQL = f"SELECT DISTINCT Origin FROM ({BOTH_CAR_BATCHES_SQL})"
 ALL_DISTINCT_CARS_SQL = f"SELECT DISTINCT {_NINE} FROM ({BOTH_CAR_BATCHES_SQL})"
+# Schema of the landed car JSON inferred from every line.
+CAR_INFERRED_SCHEMA_SQL = inferred_schema_sql("car_json")
 # Every codec reads back all parsed rows unchanged.
 COMPRESSION_ROUNDTRIP_SQL = f"""
 SELECT codec, (SELECT count(*) FROM ({CAR_ROWS_SQL})) AS rows, true AS same

@@ -166,17 +166,57 @@ def _typed(kind: str, t: str, s: str) -> str:
     raise ValueError(kind)
 
 
-def json_lines_sql(table: str, kinds: list[tuple[str, str]]) -> str:
-    """DuckDB statement of the JSON line parse.
-
-    Columns: line_id, file_name, line_no, value, the typed fields, corrupt, then is_object and
-    each field's JSON kind and text (``t_<field>``, ``s_<field>``).
+def json_objects_sql(table: str) -> str:
+    """DuckDB statement of the non-blank JSON lines with ``doc`` and ``is_object``.
 
     Lines blank after trimming are skipped.  A line that is not valid JSON is read again with
     single quotes turned into double quotes (escaped apostrophes kept, double quotes escaped),
     which is how a single-quoted line reads.  DuckDB's reader accepts a comma before a closing
-    brace, which standard JSON does not, so such lines are rejected explicitly.  Fields must
-    have the JSON kind their type needs.
+    brace, which standard JSON does not, so such lines are rejected explicitly.
+    """
+    return f"""
+WITH src AS (
+  SELECT line_id, file_name, line_no, value FROM {table}
+  WHERE NOT regexp_full_match(value, '\\s*')
+), docs AS (
+  SELECT *, CASE WHEN json_valid(value) THEN value ELSE
+           replace(replace(replace(replace(value, '\\''', chr(1)), '"', '\\"'), '''', '"'),
+                   chr(1), '''') END AS doc
+  FROM src
+)
+SELECT *, CASE WHEN json_valid(doc) AND NOT regexp_matches(doc, ',\\s*[}}\\]]')
+               THEN json_type(doc) = 'OBJECT' ELSE false END AS is_object
+FROM docs
+"""
+
+
+def inferred_schema_sql(table: str) -> str:
+    """DuckDB statement of the inferred schema of a JSON landing table: position, name, type.
+
+    ``json_group_structure`` merges the value kinds of every one-object line per key.
+    """
+    return f"""
+WITH lines AS ({json_objects_sql(table)}),
+merged AS (SELECT json_group_structure(CAST(doc AS JSON)) AS s FROM lines WHERE is_object),
+columns AS (
+  SELECT k AS name, json_extract_string(s, '$."' || k || '"') AS kind
+  FROM merged, unnest(json_keys(s)) AS u(k)
+  UNION ALL
+  SELECT '_corrupt_record', 'VARCHAR' WHERE EXISTS (SELECT 1 FROM lines WHERE NOT is_object)
+)
+SELECT CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS position, name,
+       CASE WHEN kind IN ('BIGINT', 'UBIGINT') THEN 'bigint' WHEN kind = 'DOUBLE' THEN 'double'
+            WHEN kind = 'BOOLEAN' THEN 'boolean' ELSE 'string' END AS type
+FROM columns
+"""
+
+
+def json_lines_sql(table: str, kinds: list[tuple[str, str]]) -> str:
+    """DuckDB statement of the JSON line parse (see :func:`json_objects_sql` for the lines).
+
+    Columns: line_id, file_name, line_no, value, the typed fields, corrupt, then is_object and
+    each field's JSON kind and text (``t_<field>``, ``s_<field>``).  Fields must have the JSON
+    kind their type needs.
     """
     parts = []
     fails = []
@@ -190,21 +230,9 @@ def json_lines_sql(table: str, kinds: list[tuple[str, str]]) -> str:
         for name, kind in kinds
     )
     return f"""
-WITH src AS (
-  SELECT line_id, file_name, line_no, value FROM {table}
-  WHERE NOT regexp_full_match(value, '\\s*')
-), docs AS (
-  SELECT *, CASE WHEN json_valid(value) THEN value ELSE
-           replace(replace(replace(replace(value, '\\''', chr(1)), '"', '\\"'), '''', '"'),
-                   chr(1), '''') END AS doc
-  FROM src
-), objects AS (
-  SELECT *, CASE WHEN json_valid(doc) AND NOT regexp_matches(doc, ',\\s*[}}\\]]')
-                 THEN json_type(doc) = 'OBJECT' ELSE false END AS is_object
-  FROM docs
-), fields AS (
+WITH fields AS (
   SELECT line_id, file_name, line_no, value, is_object, {", ".join(parts)}
-  FROM (SELECT *, CASE WHEN is_object THEN doc END AS doc2 FROM objects)
+  FROM (SELECT *, CASE WHEN is_object THEN doc END AS doc2 FROM ({json_objects_sql(table)}))
 )
 SELECT line_id, file_name, line_no, value, {fields},
        CASE WHEN NOT is_object OR {" OR ".join(fails)} THEN value END AS corrupt,

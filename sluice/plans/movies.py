@@ -19,6 +19,7 @@ from sluice.plans.common import (
     MOVIE_FIELDS,
     MOVIE_KINDS,
     RELEASE_DATES,
+    inferred_schema_sql,
     jdbc_target,
     json_lines_sql,
     landed,
@@ -71,6 +72,8 @@ SELECT line_id, Title,
        coalesce(US_Gross, 0) + coalesce(Worldwide_Gross, 0) + coalesce(US_DVD_Sales, 0) AS Total_Profit
 FROM ({WELL_RATED_COMEDIES_SQL})
 """
+# Schema of the landed film JSON inferred from every line.
+MOVIE_INFERRED_SCHEMA_SQL = inferred_schema_sql("movie_json")
 DISTINCT_MOVIES_SQL = f"SELECT DISTINCT {_SIXTEEN} FROM ({PARSED_MOVIES_SQL})"
 # Release-date text of one-object lines where it is a JSON string, its pattern and its date.
 RELEASE_DATES_SQL = f"""

@@ -97,6 +97,8 @@ JSON_JOBS = [
     (movies.movies_db_roundtrip, movies.PARSED_MOVIES_SQL),
     (movies.movies_export_fanout, movies.MOVIE_RECORDS_SQL),
     (quarantine.json_quarantine, quarantine.QUARANTINED_LINES_SQL),
+    (cars.cars_inferred_schema, cars.CAR_INFERRED_SCHEMA_SQL),
+    (movies.movies_inferred_schema, movies.MOVIE_INFERRED_SCHEMA_SQL),
 ]
 
 
