@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -224,3 +225,20 @@ def test_stream_quarantine_holds_flagged_lines(spark, scratch):
     assert sorted((r.source, r.line_id) for r in held) == [("movie_json", 2), ("movie_json", 4), ("movie_json", 5)]
     by_id = {r.line_id: r.value for r in landed.collect()}
     assert all(r.value == by_id[r.line_id] for r in held)
+
+
+def test_export_fanout_rerun_replaces_every_output(spark, data_dir, scratch):
+    from sluice.plans import movies
+
+    folder = str(data_dir / "sf0.001")
+    target = embedded_database("fanout_rerun")
+    parsed = movies.parsed_movies(spark, folder).select(*schemas.MOVIE.fieldNames())
+    n = parsed.count()
+    for _ in range(2):
+        back = movies.export_fanout(spark, parsed, scratch, target, table="fanout")
+    assert back.count() == n
+    assert spark.read.parquet(f"{scratch}/parquet").count() == n
+    options = dict(files.REFERENCE_TSV.read_options(), multiLine="true", mode="PERMISSIVE")
+    tsv = spark.read.options(**options).schema(parsed.schema).csv(f"{scratch}/tsv")
+    assert tsv.count() == n
+    assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in parsed.collect())
