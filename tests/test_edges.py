@@ -242,3 +242,21 @@ def test_export_fanout_rerun_replaces_every_output(spark, data_dir, scratch):
     tsv = spark.read.options(**options).schema(parsed.schema).csv(f"{scratch}/tsv")
     assert tsv.count() == n
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in parsed.collect())
+
+
+def test_balanced_jdbc_ranges_split_dense_keys_evenly(spark):
+    target = embedded_database("dense")
+    # A third of the keys sit in a narrow band; the rest spread thinly.
+    keys = list(range(1000, 1300)) + list(range(0, 6_000_000, 10_000))
+    rows = [(k, None, f"n{k}", "x", None, dt.date(2000, 1, 1)) for k in keys]
+    jdbc.write_table(spark.createDataFrame(rows, schemas.EMPLOYEE), target, "dense", mode="overwrite")
+    even = employees_db_ingest(spark, target, "dense", num_partitions=4)
+    balanced = jdbc.read_table_in_ranges(
+        spark, target, "dense", "emp_no", num_partitions=4, schema=schemas.EMPLOYEE, balanced=True
+    )
+    for df in (even, balanced):
+        assert sorted(r.emp_no for r in df.collect()) == sorted(keys)
+    sizes = balanced.rdd.glom().map(len).collect()
+    assert max(sizes) <= 2 * len(keys) / 4
+    assert max(even.rdd.glom().map(len).collect()) > max(sizes)
+    assert jdbc.range_predicates("k", [5, 3, 5]) == ['"k" < 3 OR "k" IS NULL', '"k" >= 3 AND "k" < 5', '"k" >= 5']
