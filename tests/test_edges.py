@@ -250,7 +250,9 @@ def test_balanced_jdbc_ranges_split_dense_keys_evenly(spark):
     keys = list(range(1000, 1300)) + list(range(0, 6_000_000, 10_000))
     rows = [(k, None, f"n{k}", "x", None, dt.date(2000, 1, 1)) for k in keys]
     jdbc.write_table(spark.createDataFrame(rows, schemas.EMPLOYEE), target, "dense", mode="overwrite")
-    even = employees_db_ingest(spark, target, "dense", num_partitions=4)
+    even = jdbc.read_table_in_ranges(
+        spark, target, "dense", "emp_no", num_partitions=4, schema=schemas.EMPLOYEE
+    )
     balanced = jdbc.read_table_in_ranges(
         spark, target, "dense", "emp_no", num_partitions=4, schema=schemas.EMPLOYEE, balanced=True
     )
