@@ -6,6 +6,8 @@ other jobs reshape, filter, combine or export the parsed cars.  See each functio
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ from sluice.sources.json_inference import infer_json_lines_schema, schema_rows
 from sluice.sources.json_lines import clean
 from sluice.workspace import run_folder
 
+log = logging.getLogger(__name__)
+
 PARSED_CAR = ["line_id", *CAR_FIELDS]
 
 # DuckDB statements of what the car jobs return, over the landing tables as views.
@@ -273,6 +277,7 @@ def cars_year_reencode(spark: SparkSession, folder: str, out: str | None = None)
     except Exception as err:
         if "MALFORMED" not in str(err).upper() and "PARSE" not in str(err).upper():
             raise
+        log.info("strict ISO read of %s failed as expected: %s", out, str(err).splitlines()[0])
     else:
         if df.where(F.col("Year").isNotNull()).limit(1).count() > 0:
             raise ExpectedFailureMissing("strict ISO read of dd-MM-yyyy dates did not fail")
