@@ -119,19 +119,24 @@ def movies_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movies_release_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Release-date text of each one-object line, the pattern it matched and its date."""
+    """Release-date text of each one-object line, the pattern it matched and its date.
+
+    The field is read as a ``variant`` so that only JSON strings count: a line whose
+    Release_Date is absent, null, a number or any other kind gives no row.
+    """
     lines = landed(spark, folder, "movie_json")
     value = F.col("value")
-    read_schema = "Release_Date STRING, _corrupt_record STRING"
+    release = F.from_json(value, "Release_Date VARIANT", JSON_OPTIONS)["Release_Date"]
     parsed = lines.select(
         "line_id",
-        F.from_json(value, read_schema, JSON_OPTIONS)["Release_Date"].alias("release_text"),
         is_one_object(value).alias("one_object"),
-    ).where(F.col("one_object") & F.col("release_text").isNotNull())
-    resolved = parse_date_text(F.col("release_text"), RELEASE_DATES)
+        release.alias("release"),
+    ).where(F.col("one_object") & (F.schema_of_variant("release") == "STRING"))
+    text = F.variant_get("release", "$", "string")
+    resolved = parse_date_text(text, RELEASE_DATES)
     return parsed.select(
         "line_id",
-        "release_text",
+        text.alias("release_text"),
         resolved["pattern"].alias("pattern"),
         resolved["date"].alias("release_date"),
     )

@@ -262,3 +262,20 @@ def test_balanced_jdbc_ranges_split_dense_keys_evenly(spark):
     assert max(sizes) <= 2 * len(keys) / 4
     assert max(even.rdd.glom().map(len).collect()) > max(sizes)
     assert jdbc.range_predicates("k", [5, 3, 5]) == ['"k" < 3 OR "k" IS NULL', '"k" >= 3 AND "k" < 5', '"k" >= 5']
+
+
+def test_release_dates_take_only_string_values(spark):
+    from sluice.plans import movies
+
+    # Film lines made up for the test.
+    lines = ['{"Title": "a", "Release_Date": "7-Aug-98"}', '{"Title": "b", "Release_Date": 1998}',
+             '{"Title": "c", "Release_Date": null}', '{"Title": "d"}', "{'Release_Date': '1 Jan 30'}",
+             '{"Release_Date": "TBD"}', '{"Release_Date": "7-Aug-98"}}']
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/release-dates"
+    landed_lines(spark, lines).write.mode("overwrite").parquet(f"{folder}/movie_json.parquet")
+    got = sorted(tuple(r) for r in movies.movies_release_dates(spark, folder).collect())
+    assert got == [
+        (1, "7-Aug-98", "d-MMM-yy", dt.date(1998, 8, 7)),
+        (5, "1 Jan 30", "d MMM yy", dt.date(1930, 1, 1)),
+        (6, "TBD", None, None),
+    ]
