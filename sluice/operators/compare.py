@@ -36,26 +36,26 @@ def fingerprint_columns(columns: list[str]) -> list[Column]:
     ]
 
 
-def compare_copies(reference: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:
+def compare_copies(original: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:
     """One row per copy: ``name``, ``rows`` read, and ``same`` as a multiset of rows.
 
-    Copies are matched to the reference by column name and must hold the same columns.
+    Copies are matched to the original by column name and must hold the same columns.
     """
-    columns = reference.columns
-    tagged = reference.select(F.lit(None).cast("string").alias(_TAG), *columns)
+    columns = original.columns
+    tagged = original.select(F.lit(None).cast("string").alias(_TAG), *columns)
     for name, df in copies.items():
         tagged = tagged.unionByName(df.select(F.lit(name).alias(_TAG), *columns))
     prints = tagged.groupBy(_TAG).agg(*fingerprint_columns(columns))
-    # One row per copy plus the reference: a window over all of them is a handful of rows.
+    # One row per copy plus the original: a window over all of them is a handful of rows.
     everything = Window.partitionBy()
 
-    def of_reference(c: str) -> Column:
+    def of_original(c: str) -> Column:
         return F.max(F.when(F.col(_TAG).isNull(), F.col(c))).over(everything)
 
     same = (
-        (F.col("rows") == of_reference("rows"))
-        & F.col("hash_a").eqNullSafe(of_reference("hash_a"))
-        & F.col("hash_b").eqNullSafe(of_reference("hash_b"))
+        (F.col("rows") == of_original("rows"))
+        & F.col("hash_a").eqNullSafe(of_original("hash_a"))
+        & F.col("hash_b").eqNullSafe(of_original("hash_b"))
     )
     checked = prints.select(_TAG, "rows", same.alias("same"))
     return checked.where(F.col(_TAG).isNotNull()).select(

@@ -17,16 +17,8 @@ from sluice.functions.totals import pounds_to_kg, pounds_to_kg_decimal
 from sluice.operators import projection, rows
 from sluice.operators.compare import compare_copies
 from sluice.operators.quality import require_well_formed
-from sluice.plans.common import (
-    CAR_FIELDS,
-    CAR_KINDS,
-    cars,
-    inferred_schema_sql,
-    json_lines_sql,
-    landed,
-    more_cars,
-    parse_cars,
-)
+from sluice.plans.common import CAR_FIELDS, cars, landed, more_cars, parse_cars
+from sluice.plans.statements import CAR_KINDS, inferred_schema_sql, json_lines_sql
 from sluice.sinks import files
 from sluice.sinks.manifest import output_manifest
 from sluice.sources.json_inference import infer_json_lines_schema, schema_rows

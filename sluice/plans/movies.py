@@ -15,15 +15,11 @@ from sluice.functions.dates import parse_date_text
 from sluice.functions.totals import null_safe_total, strict_total
 from sluice.operators import projection, rows
 from sluice.operators.quality import require_well_formed
-from sluice.plans.common import (
-    MOVIE_FIELDS,
+from sluice.plans.common import MOVIE_FIELDS, RELEASE_DATES, jdbc_target, landed, movies
+from sluice.plans.statements import (
     MOVIE_KINDS,
-    RELEASE_DATES,
     inferred_schema_sql,
-    jdbc_target,
     json_lines_sql,
-    landed,
-    movies,
     release_date_sql,
     release_pattern_sql,
 )
@@ -227,13 +223,13 @@ def movies_tsv_reference_export(
     """Parsed films as tab-separated text with header, empty null text and dd MMM yy dates.
 
     Returns the folder read back with the same settings; this format is lossy (see
-    :data:`sluice.sinks.files.REFERENCE_TSV`).
+    :data:`sluice.sinks.files.LEGACY_TSV`).
     """
     out = out or run_folder(spark, "movies_tsv_reference_export")
     df = parsed_movies(spark, folder).select(*MOVIE_FIELDS)
-    files.write_delimited(df, out, files.REFERENCE_TSV)
+    files.write_delimited(df, out, files.LEGACY_TSV)
     return spark.read.schema(df.schema).options(
-        **dict(files.REFERENCE_TSV.read_options(), mode="PERMISSIVE")
+        **dict(files.LEGACY_TSV.read_options(), mode="PERMISSIVE")
     ).csv(out)
 
 
@@ -263,7 +259,7 @@ def export_fanout(
     parquet_path, tsv_path = f"{out}/parquet", f"{out}/tsv"
     files.write_parquet(parsed, parquet_path, mode="overwrite", compression="snappy")
     stored = spark.read.parquet(parquet_path)
-    files.write_delimited(stored, tsv_path, files.REFERENCE_TSV, mode="overwrite")
+    files.write_delimited(stored, tsv_path, files.LEGACY_TSV, mode="overwrite")
     jdbc.write_table(stored, target, table, mode="overwrite")
     return jdbc.read_table(spark, target, table, schema=schemas.MOVIE)
 

@@ -6,15 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.quality import write_quarantine
-from sluice.plans.common import (
-    CAR_KINDS,
-    MOVIE_KINDS,
-    cars,
-    json_lines_sql,
-    landed,
-    parse_cars,
-    parse_movies,
-)
+from sluice.plans.common import cars, landed, parse_cars, parse_movies
+from sluice.plans.statements import CAR_KINDS, MOVIE_KINDS, json_lines_sql
 from sluice.workspace import run_folder
 
 _WHERE = ("line_id", "file_name", "line_no", "value")

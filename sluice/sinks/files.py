@@ -149,7 +149,7 @@ class DelimitedFormat:
 # Tab-separated text with the settings of the source's export: header line, empty text for
 # null, dates as dd MMM yy.  Lossy: empty text reads back as null, two-digit years read back
 # in 2000-2099, and a value holding a newline is split unless it gets quoted.
-REFERENCE_TSV = DelimitedFormat(sep="\t", header=True, null_value="", date_format="dd MMM yy")
+LEGACY_TSV = DelimitedFormat(sep="\t", header=True, null_value="", date_format="dd MMM yy")
 
 # Tab-separated text that reads back to the same rows.  Null is written as an unquoted
 # empty field and empty text as a quoted "" (Spark quotes empty text by itself); values with

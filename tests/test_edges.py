@@ -238,7 +238,7 @@ def test_export_fanout_rerun_replaces_every_output(spark, data_dir, scratch):
         back = movies.export_fanout(spark, parsed, scratch, target, table="fanout")
     assert back.count() == n
     assert spark.read.parquet(f"{scratch}/parquet").count() == n
-    options = dict(files.REFERENCE_TSV.read_options(), multiLine="true", mode="PERMISSIVE")
+    options = dict(files.LEGACY_TSV.read_options(), multiLine="true", mode="PERMISSIVE")
     tsv = spark.read.options(**options).schema(parsed.schema).csv(f"{scratch}/tsv")
     assert tsv.count() == n
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in parsed.collect())

@@ -1,4 +1,4 @@
-"""Jobs compared with DuckDB reference SQL kept beside them, as multisets of rows."""
+"""Jobs compared with the DuckDB SQL kept beside them, as multisets of rows."""
 
 from __future__ import annotations
 
