@@ -279,3 +279,57 @@ def test_release_dates_take_only_string_values(spark):
         (5, "1 Jan 30", "d MMM yy", dt.date(1930, 1, 1)),
         (6, "TBD", None, None),
     ]
+
+
+def test_text_files_read_back_as_landed_lines(spark, data_dir, tmp_path):
+    import os
+
+    from sluice.sources.text_files import read_text_files
+
+    landing = spark.read.parquet(str(data_dir / "sf0.01" / "sample_text.parquet")).collect()
+    by_file: dict[str, list] = {}
+    for r in landing:
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.value))
+    root = tmp_path / "landed"
+    expected = set()
+    for name, rows in by_file.items():
+        rows.sort()
+        # The text of each landed file is its lines joined by \n; a last line that is empty
+        # cannot be told apart from a final line end, so such a line is not expected back.
+        path = root / name
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_bytes("\n".join(v for _, v in rows).encode("utf-8"))
+        last = len(rows) if rows[-1][1] != "" else len(rows) - 1
+        expected |= {(name, n, v) for n, v in rows[:last]}
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = read_text_files(spark, str(root))
+        assert got.rdd.getNumPartitions() > len(by_file)
+        rows = got.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert {(r.file_name, r.line_no, r.value) for r in rows} == expected
+    assert len(rows) == len(expected)
+    assert len({r.line_id for r in rows}) == len(rows)
+
+
+def test_parsing_landed_files_matches_the_landing_table(spark, data_dir, tmp_path):
+    import os
+
+    from sluice.sources.text_files import read_text_files
+
+    folder = str(data_dir / "sf0.01")
+    landing = spark.read.parquet(f"{folder}/car_json.parquet").collect()
+    by_file: dict[str, list] = {}
+    for r in landing:
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.value))
+    for name, rows in by_file.items():
+        rows.sort()
+        path = tmp_path / name
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_bytes("\n".join(v for _, v in rows).encode("utf-8"))
+    keep = ("file_name", "line_no")
+    from_files = parse_cars(read_text_files(spark, str(tmp_path)), keep=keep)
+    from_table = parse_cars(spark.read.parquet(f"{folder}/car_json.parquet"), keep=keep)
+    assert Counter(tuple(r) for r in from_files.collect()) == Counter(tuple(r) for r in from_table.collect())
