@@ -1,10 +1,12 @@
 """Continuous ingestion of landed files, resumable after any stop without loss or duplicates.
 
-Landed files arrive in a landing folder as Parquet files of landed lines (the landing-table
-layout of :mod:`sluice.sources.landed`).  A Structured Streaming query reads the folder with
-the declared landing schema (no inference), takes whole files into each micro-batch, parses
-them with the same parser as the batch jobs and appends the rows to an output table; lines
-the parser flags also go to a quarantine table.
+Landed files arrive in a landing folder, either as Parquet files of landed lines (the
+landing-table layout of :mod:`sluice.sources.landed`, ``landing_format="lines"``) or as the
+plain text files themselves (``landing_format="text"``, numbered per batch as in
+:mod:`sluice.sources.text_files`).  A Structured Streaming query reads the folder with a
+declared schema (no inference), takes whole files into each micro-batch, parses them with
+the same parser as the batch jobs and appends the rows to an output table; lines the parser
+flags also go to a quarantine table.
 
 Exactly once: the stream's checkpoint records which files each batch holds, and a batch that
 is replayed after a stop covers the same files.  Each batch writes its rows into its own
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice import schemas
+from sluice.sources.text_files import BATCH_ID_STRIDE, file_columns, number_lines
 
 BATCH = "batch_id"
 
@@ -39,6 +42,7 @@ class LandedIngest:
     quarantine: str | None = None
     source: str = "landed"
     files_per_batch: int = 1
+    landing_format: str = "lines"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -53,6 +57,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _batch_writer(job: LandedIngest) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
+        if job.landing_format == "text":
+            batch = number_lines(batch, job.landing, id_base=batch_id * BATCH_ID_STRIDE)
         parsed = job.parse(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _write_batch(parsed.select(*job.columns), job.output, batch_id)
@@ -71,11 +77,18 @@ def start_landed_ingest(
     spark: SparkSession, job: LandedIngest, *, available_now: bool = True
 ) -> StreamingQuery:
     """Start (or resume from its checkpoint) the ingest stream of ``job``."""
-    source = (
-        spark.readStream.schema(schemas.LANDED_LINE)
-        .option("maxFilesPerTrigger", job.files_per_batch)
-        .parquet(job.landing)
-    )
+    reader = spark.readStream.option("maxFilesPerTrigger", job.files_per_batch)
+    if job.landing_format == "lines":
+        source = reader.schema(schemas.LANDED_LINE).parquet(job.landing)
+    elif job.landing_format == "text":
+        source = (
+            reader.option("lineSep", "\n")
+            .option("recursiveFileLookup", "true")
+            .text(job.landing)
+            .select(*file_columns())
+        )
+    else:
+        raise ValueError(f"unknown landing format {job.landing_format!r}")
     writer = source.writeStream.foreachBatch(_batch_writer(job)).option(
         "checkpointLocation", job.checkpoint
     )

@@ -333,3 +333,49 @@ def test_parsing_landed_files_matches_the_landing_table(spark, data_dir, tmp_pat
     from_files = parse_cars(read_text_files(spark, str(tmp_path)), keep=keep)
     from_table = parse_cars(spark.read.parquet(f"{folder}/car_json.parquet"), keep=keep)
     assert Counter(tuple(r) for r in from_files.collect()) == Counter(tuple(r) for r in from_table.collect())
+
+
+def test_stream_of_plain_text_files_across_a_stop(spark, data_dir, tmp_path):
+    import os
+    import time
+
+    from sluice.sources.text_files import read_text_files
+
+    folder = str(data_dir / "sf0.001")
+    landing = spark.read.parquet(f"{folder}/stock_csv.parquet").collect()
+    rows_by_file: dict[str, list] = {}
+    for r in landing:
+        rows_by_file.setdefault(r.file_name, []).append((r.line_no, r.value))
+    root = tmp_path / "landing"
+    for name, rows in sorted(rows_by_file.items()):
+        rows.sort()
+        for part in range(4):
+            # Four made-up files per landed file: its lines dealt into four runs, each with
+            # the header first, so every file parses on its own.
+            chunk = rows[1:][part::4]
+            path = root / f"{name}.{part}.csv"
+            os.makedirs(path.parent, exist_ok=True)
+            path.write_bytes("\n".join([rows[0][1]] + [v for _, v in chunk]).encode("utf-8"))
+    keep = ("line_id", "file_name", "line_no", "value")
+    columns = ["line_id", "file_name", "line_no", "symbol", "date", "price", "corrupt"]
+    job = LandedIngest(
+        str(root), str(tmp_path / "out"), str(tmp_path / "ckpt"),
+        lambda batch: parse_stocks(batch, keep=keep), columns,
+        files_per_batch=1, landing_format="text",
+    )
+    first = start_landed_ingest(spark, job)
+    deadline = time.time() + 120
+    while first.isActive and not first.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    first.stop()
+    again = start_landed_ingest(spark, job)
+    again.awaitTermination(120)
+    assert again.exception() is None
+    got = read_output(spark, job.output, columns).collect()
+    want = parse_stocks(read_text_files(spark, str(root)), keep=keep).select(*columns).collect()
+    assert len({r.line_id for r in got}) == len(got)
+
+    def without_ids(rows):
+        return Counter(tuple(r)[1:] for r in rows)
+
+    assert without_ids(got) == without_ids(want)
