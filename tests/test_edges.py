@@ -379,3 +379,16 @@ def test_stream_of_plain_text_files_across_a_stop(spark, data_dir, tmp_path):
         return Counter(tuple(r)[1:] for r in rows)
 
     assert without_ids(got) == without_ids(want)
+
+
+def test_lessons_run_in_the_chosen_order(spark, data_dir):
+    from sluice.plans import lessons, stocks, texts
+
+    folder = str(data_dir / "sf0.001")
+    got = [tuple(r) for r in lessons.run_lessons(spark, folder, ["text", "csv"]).collect()]
+    assert got == [
+        (1, "text", texts.sample_text_ingest(spark, folder).count()),
+        (2, "csv", stocks.stocks_csv_ingest(spark, folder).count()),
+    ]
+    with pytest.raises(ValueError, match="unknown lessons"):
+        lessons.run_lessons(spark, folder, ["yaml"])
