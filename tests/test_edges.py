@@ -57,6 +57,7 @@ def test_car_line_rules(spark):
 
 
 def test_release_date_text(spark):
+    # Release-date texts made up for the test.
     texts = ["7-Aug-98", "12-JUN-29", "12-jun-30", "16 Oct 05", "1998-08-07", "29-Oct", "TBD",
              "007-Aug-98", " 7-Aug-98", "30-Feb-98", "1998-8-7", "29-Feb-96", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
@@ -70,6 +71,7 @@ def test_release_date_text(spark):
 
 
 def test_movie_release_date_failure_flags_the_line(spark):
+    # Film lines made up for the test, some deliberately malformed.
     lines = ['{"Title": "x", "Release_Date": "TBD"}', '{"Title": "y", "Release_Date": "7-Aug-98"}',
              '{"Title": "z", "IMDB_Votes": 3000000000}', '{"Title": "w", "IMDB_Rating": "7.5"}']
     got = {r.line_id: r for r in parse_movies(landed_lines(spark, lines)).collect()}
