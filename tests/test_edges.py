@@ -394,3 +394,22 @@ def test_lessons_run_in_the_chosen_order(spark, data_dir):
     ]
     with pytest.raises(ValueError, match="unknown lessons"):
         lessons.run_lessons(spark, folder, ["yaml"])
+
+
+def test_legacy_tsv_export_writes_the_source_settings(spark, data_dir, tmp_path):
+    import glob
+
+    from sluice.plans import movies
+
+    folder = str(data_dir / "sf0.001")
+    out = str(tmp_path / "tsv")
+    movies.movies_tsv_reference_export(spark, folder, out)
+    parts = sorted(glob.glob(f"{out}/part-*"))
+    text = "".join(open(p, encoding="utf-8").read() for p in parts)
+    header = text.split("\n", 1)[0]
+    assert header.split("\t") == schemas.MOVIE.fieldNames()
+    parsed = movies.parsed_movies(spark, folder).collect()
+    dated = [r for r in parsed if r.Release_Date is not None]
+    for r in dated[:50]:
+        assert r.Release_Date.strftime("%d %b %y") in text
+    assert "\t\t" in text or "\t\n" in text
