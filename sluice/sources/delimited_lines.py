@@ -85,15 +85,23 @@ def parse_delimited_lines(
     split = body.select(
         *keep, _LINE, F.from_csv(F.col(_LINE), _ddl(text_schema), options).alias(_FIELDS)
     )
-    failed = F.col(f"{_FIELDS}.{_RAW_CORRUPT}").isNotNull()
-    fields = []
+    # Convert each field once; the flag then compares converted and raw columns, so no
+    # conversion is evaluated twice.
+    converted = split.select(
+        *keep,
+        _LINE,
+        F.col(f"{_FIELDS}.{_RAW_CORRUPT}").alias(_RAW_CORRUPT),
+        *[F.col(f"{_FIELDS}.{f.name}").alias(f"_text_{f.name}") for f in schema.fields],
+        *[
+            _convert(F.col(f"{_FIELDS}.{f.name}"), f.dataType, date_format).alias(f"_value_{f.name}")
+            for f in schema.fields
+        ],
+    )
+    failed = F.col(_RAW_CORRUPT).isNotNull()
     for f in schema.fields:
-        text = F.col(f"{_FIELDS}.{f.name}")
-        value = _convert(text, f.dataType, date_format)
         if not isinstance(f.dataType, T.StringType):
-            failed = failed | (text.isNotNull() & value.isNull())
-        fields.append(value.alias(f.name))
-    out = [*[F.col(k) for k in keep], *fields]
+            failed = failed | (F.col(f"_text_{f.name}").isNotNull() & F.col(f"_value_{f.name}").isNull())
+    out = [*[F.col(k) for k in keep], *[F.col(f"_value_{f.name}").alias(f.name) for f in schema.fields]]
     if corrupt:
         out.append(F.when(failed, F.col(_LINE)).alias(corrupt))
-    return parsed_once(split, out)
+    return parsed_once(converted, out)

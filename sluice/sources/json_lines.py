@@ -88,6 +88,17 @@ def parse_json_lines(
         F.from_json(F.col("value"), read_schema, options).alias(_PARSED),
         single_json_value(F.col("value")).alias(_ONE_VALUE),
     )
+    # Resolve text dates once; the flag then compares resolved and raw columns, so no date is
+    # parsed twice.
+    parsed = parsed.select(
+        *carried,
+        _PARSED,
+        _ONE_VALUE,
+        *[
+            parse_date_text(F.col(f"{_PARSED}.{name}"), rule)["date"].alias(f"_date_{name}")
+            for name, rule in text_dates.items()
+        ],
+    )
     one_value = F.col(_ONE_VALUE)
     failed = F.col(f"{_PARSED}.{_RAW_CORRUPT}").isNotNull() | ~one_value
 
@@ -95,7 +106,7 @@ def parse_json_lines(
     for f in schema.fields:
         raw = F.col(f"{_PARSED}.{f.name}")
         if f.name in text_dates:
-            resolved = parse_date_text(raw, text_dates[f.name])["date"]
+            resolved = F.col(f"_date_{f.name}")
             failed = failed | (raw.isNotNull() & resolved.isNull())
             raw = resolved
         fields.append(F.when(one_value, raw).cast(f.dataType).alias(f.name))
