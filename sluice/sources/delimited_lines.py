@@ -78,10 +78,12 @@ def parse_delimited_lines(
         "ignoreTrailingWhiteSpace": "false",
     }
     carried = list(keep) + ([] if "line_no" in keep else ["line_no"])
-    body = lines.select(*carried, without_trailing_cr(F.col("value")).alias(_LINE))
+    # A line is empty once its trailing carriage return is dropped exactly when it is "" or
+    # "\r"; testing the raw value lets the scan apply the filter.
+    body = lines.where(~F.col("value").isin("", "\r"))
     if header:
         body = body.where(F.col("line_no") != 1)
-    body = body.where(F.col(_LINE) != "")
+    body = body.select(*carried, without_trailing_cr(F.col("value")).alias(_LINE))
     split = body.select(
         *keep, _LINE, F.from_csv(F.col(_LINE), _ddl(text_schema), options).alias(_FIELDS)
     )
