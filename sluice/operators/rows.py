@@ -77,5 +77,6 @@ def first_rows(
     ``order`` must be a total order (end it with a unique key) for the result to be stable.
     """
     top = df.orderBy(*order).limit(n)
+    # The numbering window sees only the n rows kept above, never the table.
     ranked = top.withColumn(rank_column, F.row_number().over(Window.orderBy(*order)))
     return ranked.select(rank_column, *df.columns)

@@ -74,6 +74,7 @@ def infer_json_lines_schema(spark: SparkSession, lines: DataFrame) -> T.StructTy
     )
     fields = {}
     other_lines = False
+    # One row per distinct key (plus one for other lines): the size of the schema, not the data.
     for row in merged.collect():
         if not row["is_object"]:
             other_lines = True
