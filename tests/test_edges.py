@@ -413,3 +413,20 @@ def test_legacy_tsv_export_writes_the_source_settings(spark, data_dir, tmp_path)
     for r in dated[:50]:
         assert r.Release_Date.strftime("%d %b %y") in text
     assert "\t\t" in text or "\t\n" in text
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path, capsys):
+    from sluice.__main__ import jobs, main
+    from sluice.plans import movies
+
+    assert {"comedy_total_profit", "cars_json_ingest", "stock_closing_prices"} <= set(jobs())
+    assert "parse_cars" not in jobs() and "total_profit" not in jobs()
+    main(["list"])
+    assert "comedy_total_profit:" in capsys.readouterr().out
+    folder = str(data_dir / "sf0.001")
+    out = str(tmp_path / "comedies")
+    main(["run", "comedy_total_profit", "--data", folder, "--out", out])
+    stored = spark.read.parquet(out)
+    assert Counter(tuple(r) for r in stored.collect()) == Counter(
+        tuple(r) for r in movies.comedy_total_profit(spark, folder).collect()
+    )
