@@ -57,7 +57,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see `python -m sluice list`")
-    spark = SparkSession.builder.appName(f"sluice-{args.job}").getOrCreate()
+    # A batch run from a shell: no web UI.
+    spark = (
+        SparkSession.builder.appName(f"sluice-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = available[args.job](spark, args.data)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
