@@ -22,6 +22,7 @@ from sluice.plans.statements import CAR_KINDS, inferred_schema_sql, json_lines_s
 from sluice.sinks import files
 from sluice.sinks.manifest import output_manifest
 from sluice.sources.json_inference import infer_json_lines_schema, schema_rows
+from sluice.sources import json_lines
 from sluice.sources.json_lines import clean
 from sluice.workspace import run_folder
 
@@ -116,8 +117,12 @@ def parsed_cars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cars_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of parsed car rows: the non-blank lines, malformed ones included."""
-    return rows.row_count(cars(spark, folder))
+    """Number of parsed car rows: the non-blank lines, malformed ones included.
+
+    The parser turns every line it keeps into exactly one row, so the count needs the line
+    selection only, not the parse.
+    """
+    return rows.row_count(json_lines.lines_parsed(landed(spark, folder, "car_json")))
 
 
 def cars_drop_malformed(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ from sluice.plans.statements import (
 from sluice.sinks import files
 from sluice.sources import jdbc
 from sluice.sources.json_inference import infer_json_lines_schema, is_one_object, schema_rows
+from sluice.sources import json_lines
 from sluice.sources.json_lines import JSON_OPTIONS
 from sluice.workspace import run_folder
 
@@ -96,8 +97,12 @@ def parsed_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movies_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of parsed film rows: the non-blank lines, malformed ones included."""
-    return rows.row_count(movies(spark, folder))
+    """Number of parsed film rows: the non-blank lines, malformed ones included.
+
+    The parser turns every line it keeps into exactly one row, so the count needs the line
+    selection only, not the parse.
+    """
+    return rows.row_count(json_lines.lines_parsed(landed(spark, folder, "movie_json")))
 
 
 def movies_strict_read(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sluice.operators import rows
 from sluice.operators.quality import split_required
-from sluice.plans.common import STOCK_FIELDS, stocks
+from sluice.plans.common import STOCK_FIELDS, landed, stocks
+from sluice.sources import delimited_lines
 from sluice.sinks import files
 from sluice.workspace import run_folder
 
@@ -98,8 +99,13 @@ def parsed_stocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stocks_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of parsed stock rows, malformed ones included."""
-    return rows.row_count(stocks(spark, folder))
+    """Number of parsed stock rows, malformed ones included.
+
+    The parser turns every line it keeps into exactly one row, so the count needs the line
+    selection only (no header lines, no empty lines), not the parse.
+    """
+    lines = landed(spark, folder, "stock_csv")
+    return rows.row_count(delimited_lines.lines_parsed(lines, header=True))
 
 
 def stock_symbols(spark: SparkSession, folder: str) -> DataFrame:

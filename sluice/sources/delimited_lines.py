@@ -48,6 +48,19 @@ def _convert(text: Column, data_type: T.DataType, date_format: str) -> Column:
     return text.try_cast(data_type)
 
 
+def lines_parsed(lines: DataFrame, *, header: bool = True) -> DataFrame:
+    """The landed lines the parser turns into rows, one row each.
+
+    Every line but each file's header line and the lines that are empty once a trailing
+    carriage return is dropped, which are exactly "" and "\r"; testing the raw value lets
+    the scan apply the filter.
+    """
+    body = lines.where(~F.col("value").isin("", "\r"))
+    if header:
+        body = body.where(F.col("line_no") != 1)
+    return body
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -78,11 +91,7 @@ def parse_delimited_lines(
         "ignoreTrailingWhiteSpace": "false",
     }
     carried = list(keep) + ([] if "line_no" in keep else ["line_no"])
-    # A line is empty once its trailing carriage return is dropped exactly when it is "" or
-    # "\r"; testing the raw value lets the scan apply the filter.
-    body = lines.where(~F.col("value").isin("", "\r"))
-    if header:
-        body = body.where(F.col("line_no") != 1)
+    body = lines_parsed(lines, header=header)
     body = body.select(*carried, without_trailing_cr(F.col("value")).alias(_LINE))
     split = body.select(
         *keep, _LINE, F.from_csv(F.col(_LINE), _ddl(text_schema), options).alias(_FIELDS)

@@ -55,6 +55,11 @@ def single_json_value(value: Column) -> Column:
     )
 
 
+def lines_parsed(lines: DataFrame) -> DataFrame:
+    """The landed lines the parser turns into rows: every non-blank line, one row each."""
+    return non_blank_lines(lines)
+
+
 def parse_json_lines(
     lines: DataFrame,
     schema: T.StructType,
@@ -83,7 +88,7 @@ def parse_json_lines(
     )
     options = dict(JSON_OPTIONS, dateFormat=date_format)
     carried = list(keep) + ([] if "value" in keep else ["value"])
-    parsed = non_blank_lines(lines).select(
+    parsed = lines_parsed(lines).select(
         *carried,
         F.from_json(F.col("value"), read_schema, options).alias(_PARSED),
         single_json_value(F.col("value")).alias(_ONE_VALUE),

@@ -129,3 +129,14 @@ def test_inferred_schemas_match_rules(spark, data_dir, scale):
         expected = brute.infer_types(_landing(data_dir, scale, table)["value"])
         got = [tuple(r) for r in job(spark, folder).orderBy("position").collect()]
         assert got == [(i, k, t) for i, (k, t) in enumerate(expected.items(), start=1)]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_row_counts_equal_parsed_rows(spark, data_dir, scale):
+    folder = _folder(data_dir, scale)
+    for count_job, ingest_job in (
+        (cars.cars_row_count, cars.cars_json_ingest),
+        (movies.movies_row_count, movies.movies_json_ingest),
+        (stocks.stocks_row_count, stocks.stocks_csv_ingest),
+    ):
+        assert count_job(spark, folder).first()["rows"] == len(ingest_job(spark, folder).collect())
