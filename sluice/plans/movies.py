@@ -24,9 +24,8 @@ from sluice.plans.statements import (
     release_pattern_sql,
 )
 from sluice.sinks import files
-from sluice.sources import jdbc
+from sluice.sources import jdbc, json_lines
 from sluice.sources.json_inference import infer_json_lines_schema, is_one_object, schema_rows
-from sluice.sources import json_lines
 from sluice.sources.json_lines import JSON_OPTIONS
 from sluice.workspace import run_folder
 
