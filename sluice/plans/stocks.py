@@ -75,6 +75,16 @@ SELECT line_id, symbol, date, price FROM ({STOCK_ROWS_SQL})
 WHERE corrupt IS NULL AND symbol IS NOT NULL AND date IS NOT NULL AND price IS NOT NULL
 """
 
+# Stock rows held back by the required-field check, with the landed line and the first
+# failing reason (DuckDB SQL).
+STOCK_QUARANTINE_SQL = f"""
+SELECT r.line_id, s.value AS raw_line,
+       CASE WHEN r.corrupt IS NOT NULL THEN 'malformed' WHEN r.symbol IS NULL THEN 'missing symbol'
+            WHEN r.date IS NULL THEN 'missing date' ELSE 'missing price' END AS reason
+FROM ({STOCK_ROWS_SQL}) AS r JOIN stock_csv AS s ON s.line_id = r.line_id
+WHERE r.corrupt IS NOT NULL OR r.symbol IS NULL OR r.date IS NULL OR r.price IS NULL
+"""
+
 # Latest landed price per symbol and day over the well-formed rows (DuckDB SQL).
 STOCK_CLOSING_PRICES_SQL = f"""
 SELECT symbol, date, arg_max(price, line_id) AS price, max(line_id) AS line_id,
@@ -145,6 +155,11 @@ def stocks_required_fields(spark: SparkSession, folder: str) -> DataFrame:
     return required_fields_split(spark, folder)[0]
 
 
+def stocks_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The stock rows held back by the required-field check: line_id, raw line and reason."""
+    return required_fields_split(spark, folder)[1]
+
+
 def stock_closing_prices(spark: SparkSession, folder: str) -> DataFrame:
     """One closing price per symbol and day: the price of the latest landed line.
 

@@ -56,6 +56,7 @@ def test_stock_rows(spark, folder):
     assert _spark(stocks.stocks_required_fields(spark, folder)) == _duck(folder, stocks.STOCK_CLEAN_SQL)
     assert _spark(stocks.stock_closing_prices(spark, folder)) == _duck(folder, stocks.STOCK_CLOSING_PRICES_SQL)
     assert _spark(stocks.stocks_csv_to_parquet(spark, folder)) == _duck(folder, stocks.STOCK_PARSED_SQL)
+    assert _spark(stocks.stocks_quarantine(spark, folder)) == _duck(folder, stocks.STOCK_QUARANTINE_SQL)
 
 
 JSON_JOBS = [
