@@ -25,6 +25,7 @@ RELEASE_DATES = DateRule()
 
 
 def landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The landing table ``table`` stored under ``folder``."""
     return read_landed(spark, table_path(folder, table))
 
 
@@ -49,6 +50,7 @@ def parse_stocks(lines: DataFrame, keep=("line_id",)) -> DataFrame:
 
 
 def cars(spark: SparkSession, folder: str, keep=("line_id",)) -> DataFrame:
+    """The landed car lines, parsed."""
     return parse_cars(landed(spark, folder, "car_json"), keep)
 
 
@@ -59,10 +61,12 @@ def more_cars(spark: SparkSession, folder: str, keep=("line_id",)) -> DataFrame:
 
 
 def movies(spark: SparkSession, folder: str, keep=("line_id",)) -> DataFrame:
+    """The landed film lines, parsed."""
     return parse_movies(landed(spark, folder, "movie_json"), keep)
 
 
 def stocks(spark: SparkSession, folder: str, keep=("line_id",)) -> DataFrame:
+    """The landed stock price lines, parsed."""
     return parse_stocks(landed(spark, folder, "stock_csv"), keep)
 
 

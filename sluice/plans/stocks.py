@@ -105,6 +105,7 @@ def stocks_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_stocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed stock rows without the flag column (flagged rows kept as parsed)."""
     return stocks(spark, folder).select(*PARSED_STOCK)
 
 
