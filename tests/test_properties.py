@@ -114,3 +114,37 @@ def test_car_lines_follow_the_rules(spark, lines):
             continue
         for column in [*brute.CAR_KINDS, "corrupt"]:
             assert _same(got[i][column], expected[column]), (line, column, got[i][column], expected[column])
+
+
+plain_fields = st.text(alphabet="ABCkv .;$/-0123456789", max_size=12)
+stock_fields = st.one_of(
+    plain_fields,
+    plain_fields.map(lambda f: f'"{f}"'),
+    st.builds(lambda a, b: f'"{a},{b}"', plain_fields, plain_fields),
+    st.builds(
+        lambda m, d, y: f"{m} {d} {y}", st.sampled_from(MONTHS), st.integers(0, 32),
+        st.integers(1999, 2021),
+    ),
+    st.builds(lambda whole, frac: f"{whole}.{frac}", st.integers(0, 999), st.integers(0, 9999)),
+)
+stock_lines = st.builds(
+    lambda fields, cr: ",".join(fields) + ("\r" if cr else ""),
+    st.lists(stock_fields, min_size=1, max_size=4),
+    st.booleans(),
+)
+
+
+@SETTINGS
+@given(st.lists(stock_lines, min_size=1, max_size=200))
+def test_stock_lines_follow_the_rules(spark, lines):
+    from sluice.plans.common import parse_stocks
+
+    body = ["symbol,date,price", *lines]
+    got = {r.line_id: r.asDict() for r in parse_stocks(landed_lines(spark, body, "p.csv")).collect()}
+    for i, line in enumerate(body, start=1):
+        expected = brute.parse_stock_line(i, line)
+        if expected is None:
+            assert i not in got
+            continue
+        for column in ("symbol", "date", "price", "corrupt"):
+            assert _same(got[i][column], expected[column]), (line, column, got[i][column], expected[column])
