@@ -148,3 +148,40 @@ def test_stock_lines_follow_the_rules(spark, lines):
             continue
         for column in ("symbol", "date", "price", "corrupt"):
             assert _same(got[i][column], expected[column]), (line, column, got[i][column], expected[column])
+
+
+movie_values = st.one_of(
+    st.none(), st.integers(-(2**33), 2**33), float_values, st.booleans(), date_texts,
+    st.text(alphabet="abcXYZ '\"", max_size=6),
+)
+def _text_in_string_fields(fields: dict) -> dict:
+    kinds = brute.MOVIE_KINDS
+    return {
+        k: str(v) if kinds.get(k) == "string" and v is not None and not isinstance(v, str) else v
+        for k, v in fields.items()
+    }
+
+
+movie_lines = st.builds(
+    _line,
+    st.dictionaries(st.sampled_from(list(brute.MOVIE_KINDS)), movie_values, max_size=8).map(
+        _text_in_string_fields
+    ),
+    st.sampled_from(["double", "single"]),
+    st.sampled_from(["", "", "", "}", ","]),
+)
+
+
+@SETTINGS
+@given(st.lists(movie_lines, min_size=1, max_size=200))
+def test_movie_lines_follow_the_rules(spark, lines):
+    from sluice.plans.common import parse_movies
+
+    got = {r.line_id: r.asDict() for r in parse_movies(landed_lines(spark, lines)).collect()}
+    for i, line in enumerate(lines, start=1):
+        expected = brute.parse_json_line(line, brute.MOVIE_KINDS)
+        if expected is None:
+            assert i not in got
+            continue
+        for column in [*brute.MOVIE_KINDS, "corrupt"]:
+            assert _same(got[i][column], expected[column]), (line, column, got[i][column], expected[column])
