@@ -185,3 +185,21 @@ def test_movie_lines_follow_the_rules(spark, lines):
             continue
         for column in [*brute.MOVIE_KINDS, "corrupt"]:
             assert _same(got[i][column], expected[column]), (line, column, got[i][column], expected[column])
+
+
+# Text with every character that delimited text treats specially; NUL is left out, since the
+# lossless preset reserves a NUL-led token for null.
+tricky_text = st.one_of(st.none(), st.text(alphabet=' \t\n\r"\\,;abcé\u2028', max_size=12))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(tricky_text, tricky_text), min_size=1, max_size=200))
+def test_lossless_tsv_round_trip(spark, tmp_path_factory, values):
+    from sluice.sinks import files
+
+    rows = [(i, a, b) for i, (a, b) in enumerate(values)]
+    df = spark.createDataFrame(rows, "id int, a string, b string")
+    path = str(tmp_path_factory.mktemp("tsv"))
+    files.write_delimited(df, path, files.LOSSLESS_TSV)
+    back = files.read_delimited(spark, path, df.schema, files.LOSSLESS_TSV)
+    assert sorted(tuple(r) for r in back.collect()) == rows
