@@ -203,3 +203,36 @@ def test_lossless_tsv_round_trip(spark, tmp_path_factory, values):
     files.write_delimited(df, path, files.LOSSLESS_TSV)
     back = files.read_delimited(spark, path, df.schema, files.LOSSLESS_TSV)
     assert sorted(tuple(r) for r in back.collect()) == rows
+
+
+small_rows = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(-5, 5)), st.one_of(st.none(), st.sampled_from(["", "x", "y"]))),
+    min_size=1, max_size=40,
+)
+
+
+@SETTINGS
+@given(small_rows, st.randoms(use_true_random=False), st.sampled_from(["drop", "repeat", "change"]))
+def test_fingerprints_tell_multisets_apart(spark, rows, rnd, damage):
+    from sluice.operators.compare import compare_copies
+
+    shuffled = list(rows)
+    rnd.shuffle(shuffled)
+    damaged = list(shuffled)
+    k = rnd.randrange(len(damaged))
+    if damage == "drop":
+        damaged.pop(k)
+    elif damage == "repeat":
+        damaged.append(damaged[k])
+    else:
+        a, b = damaged[k]
+        damaged[k] = (a, "changed" if b != "changed" else "other")
+    schema = "a int, b string"
+    original = spark.createDataFrame(rows, schema)
+    copies = {"shuffled": spark.createDataFrame(shuffled, schema)}
+    if damaged:
+        copies["damaged"] = spark.createDataFrame(damaged, schema)
+    got = {r.name: (r.rows, r.same) for r in compare_copies(original, copies).collect()}
+    assert got["shuffled"] == (len(rows), True)
+    if damaged:
+        assert got["damaged"] == (len(damaged), False)
