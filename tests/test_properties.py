@@ -236,3 +236,31 @@ def test_fingerprints_tell_multisets_apart(spark, rows, rnd, damage):
     assert got["shuffled"] == (len(rows), True)
     if damaged:
         assert got["damaged"] == (len(damaged), False)
+
+
+typed_rows = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1)),
+        st.one_of(st.none(), st.floats(width=64)),
+        st.one_of(st.none(), st.dates(min_value=dt.date(1, 1, 1), max_value=dt.date(9999, 12, 31))),
+        tricky_text,
+    ),
+    min_size=1, max_size=100,
+)
+
+
+@SETTINGS
+@given(typed_rows, st.sampled_from(["uncompressed", "gzip", "bzip2"]))
+def test_json_round_trip(spark, tmp_path_factory, rows, codec):
+    from sluice.sinks import files
+
+    schema = "n bigint, x double, d date, s string"
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], f"id int, {schema}")
+    path = str(tmp_path_factory.mktemp("json"))
+    files.write_json(df, path, compression=codec)
+    back = {r.id: r for r in files.read_json(spark, path, df.schema).collect()}
+    assert len(back) == len(rows)
+    for i, (n, x, d, s) in enumerate(rows):
+        r = back[i]
+        assert (r.n, r.d, r.s) == (n, d, s)
+        assert _same(r.x, x) or (r.x is None and x is None)
