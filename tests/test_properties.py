@@ -264,3 +264,28 @@ def test_json_round_trip(spark, tmp_path_factory, rows, codec):
         r = back[i]
         assert (r.n, r.d, r.s) == (n, d, s)
         assert _same(r.x, x) or (r.x is None and x is None)
+
+
+file_lines = st.lists(st.text(alphabet="ab \r{}é", max_size=15), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(st.lists(file_lines, min_size=1, max_size=6), st.integers(8, 64))
+def test_text_files_number_lines_exactly(spark, tmp_path_factory, files_lines, split_bytes):
+    from sluice.sources.text_files import read_text_files
+
+    root = tmp_path_factory.mktemp("landed")
+    expected = set()
+    for f, lines in enumerate(files_lines):
+        (root / f"f{f}.txt").write_bytes("\n".join(lines).encode("utf-8"))
+        # A last line that is empty reads as a final line end, so it is not expected back.
+        last = len(lines) if lines[-1] != "" else len(lines) - 1
+        expected |= {(f"f{f}.txt", n, v) for n, v in enumerate(lines[:last], start=1)}
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        rows = read_text_files(spark, str(root)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert {(r.file_name, r.line_no, r.value) for r in rows} == expected
+    assert len(rows) == len(expected)
