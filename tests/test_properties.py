@@ -289,3 +289,17 @@ def test_text_files_number_lines_exactly(spark, tmp_path_factory, files_lines, s
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert {(r.file_name, r.line_no, r.value) for r in rows} == expected
     assert len(rows) == len(expected)
+
+
+@SETTINGS
+@given(
+    st.lists(st.one_of(st.none(), st.text(alphabet="aAbZéÿ一 ", max_size=4)), min_size=1, max_size=60),
+    st.integers(1, 8),
+)
+def test_first_rows_follow_code_point_order(spark, names, n):
+    from sluice.operators.rows import first_rows
+
+    df = spark.createDataFrame(list(enumerate(names)), "id int, name string")
+    got = [tuple(r) for r in first_rows(df, n, [F.col("name").asc_nulls_last(), F.col("id")]).collect()]
+    ordered = sorted(enumerate(names), key=lambda r: (r[1] is None, r[1] or "", r[0]))[:n]
+    assert got == [(k, i, name) for k, (i, name) in enumerate(ordered, start=1)]
