@@ -303,3 +303,27 @@ def test_first_rows_follow_code_point_order(spark, names, n):
     got = [tuple(r) for r in first_rows(df, n, [F.col("name").asc_nulls_last(), F.col("id")]).collect()]
     ordered = sorted(enumerate(names), key=lambda r: (r[1] is None, r[1] or "", r[0]))[:n]
     assert got == [(k, i, name) for k, (i, name) in enumerate(ordered, start=1)]
+
+
+@SETTINGS
+@given(st.sets(st.integers(-(10**12), 10**12), min_size=1, max_size=40), st.integers(1, 6))
+def test_balanced_ranges_read_every_key_once(spark, keys, parts):
+    import uuid
+
+    from pyspark.sql import types as T
+
+    from sluice.plans.common import embedded_database
+    from sluice.sources import jdbc
+
+    target = embedded_database(f"keys_{uuid.uuid4().hex}")
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    rows = [(k, f"v{k}") for k in keys] + [(None, "null key")]
+    jdbc.write_table(spark.createDataFrame(rows, schema), target, "t", mode="overwrite")
+    got = jdbc.read_table_in_ranges(
+        spark, target, "t", "k", num_partitions=parts, schema=schema, balanced=True
+    )
+
+    def key(row):
+        return (row[0] is not None, row[0] or 0)
+
+    assert sorted((tuple(r) for r in got.collect()), key=key) == sorted(rows, key=key)
