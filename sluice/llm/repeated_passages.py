@@ -31,10 +31,13 @@ GRAM_BYTES = 32
 # Windows of one text that are hashed at once.
 BLOCK_WINDOWS = 1_000_000
 # Bytes of segments that one suffix search takes, unless a single gram has more.
-SEARCH_BYTES = 2_000_000
+SEARCH_BYTES = 400_000
 # Different segments of one gram that a suffix search takes; beyond, windows are compared.
 SEARCH_SEGMENTS = 1000
 
+# Rows after which a task hands on what it has found.
+ROWS_OUT = 100_000
+
 BYTE_HASHES = np.random.default_rng(42).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 
@@ -96,19 +99,22 @@ def shared_suffixes(text: np.ndarray, wanted: np.ndarray, length: int = MIN_BYTE
     rank = np.empty(n, dtype=np.int64)
     sizes = np.diff(new, append=n)
     rank[order] = np.repeat(new, sizes)
-    tied, sorted_to = order[np.repeat(sizes > 1, sizes)], 8
+    slots, sorted_to = np.flatnonzero(np.repeat(sizes > 1, sizes)), 8
+    tied = order[slots]
     while len(tied) and sorted_to < length:  # sort what is still tied by the next bytes
         pair = rank[tied] * n + rank[(tied + sorted_to) % n]
         by = np.argsort(pair)
         tied, pair = tied[by], pair[by]
+        order[slots] = tied
         group = np.flatnonzero(np.diff(rank[tied], prepend=-1))
         begins = np.repeat(group, np.diff(group, append=len(tied)))
         new = np.flatnonzero(np.diff(pair, prepend=-1))
         sizes = np.diff(new, append=len(tied))
         rank[tied] += np.repeat(new, sizes) - begins
-        tied = tied[np.repeat(sizes > 1, sizes)]
+        still = np.repeat(sizes > 1, sizes)
+        tied, slots = tied[still], slots[still]
         sorted_to *= 2
-    suffixes = np.argsort(rank, kind="stable")
+    suffixes = order
     places = np.empty(n, dtype=np.int64)
     places[suffixes] = around
     initial = text[suffixes]
@@ -148,48 +154,69 @@ def _runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _find_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["gram", "segment", "start", "n"]
     for batch in batches:
+        found, keys, size = [], [], 0
         for key, text in zip(batch["key"], batch["text"]):
-            for gram, segment, start, n in segments_of(text.encode("utf-8", "surrogatepass")):
-                yield pd.DataFrame({"key": key, "gram": gram, "segment": segment, "start": start, "n": n})
+            for segments in segments_of(text.encode("utf-8", "surrogatepass")):
+                found.append(segments)
+                keys.append(np.full(len(segments[0]), key))
+                size += len(segments[0])
+            if size > ROWS_OUT:
+                yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))) | {"key": np.concatenate(keys)})
+                found, keys, size = [], [], 0
+        if found:
+            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))) | {"key": np.concatenate(keys)})
 
 
 def _cut_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["gram", "segments", "copies", "start", "n"]
     for batch in batches:
-        for key, text, wanted in zip(batch["key"], batch["text"], batch["wanted"]):
+        content = []
+        for text, starts, counts in zip(batch["text"], batch["start"], batch["n"]):
             data = text.encode("utf-8", "surrogatepass")
-            rows = pd.DataFrame([(*w.values(),) if isinstance(w, dict) else tuple(w) for w in wanted], columns=["gram", "segments", "copies", "start", "n"])
-            rows["content"] = [data[s : s + n + MIN_BYTES - 1] for s, n in zip(rows["start"], rows["n"])]
-            yield rows.assign(key=key)
+            content += [data[s : s + n + MIN_BYTES - 1] for s, n in zip(starts.tolist(), counts.tolist())]
+        rows = {c: np.concatenate(batch[c].to_list()) for c in columns} if len(batch) else dict.fromkeys(columns, [])
+        keys = np.repeat(batch["key"].to_numpy(), batch["n"].map(len).to_numpy(dtype=int))
+        yield pd.DataFrame(rows | {"content": content, "key": keys})
 
 
 def _search_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeated windows of segments that arrive sorted by gram."""
 
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
+    def search(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(parts)
         text = np.frombuffer(b"".join(rows["content"]), dtype=np.uint8)
-        starts = np.cumsum([0, *map(len, rows["content"])])[:-1]
+        n = rows["n"].to_numpy(dtype=np.int64)
+        begins = np.cumsum(n + MIN_BYTES - 1) - n - MIN_BYTES + 1
+        windows = np.repeat(begins - np.cumsum(n) + n, n) + np.arange(n.sum())
         wanted = np.zeros(len(text), dtype=bool)
-        for at, n in zip(starts, rows["n"]):
-            wanted[at : at + n] = True
+        wanted[windows] = True
         found = shared_suffixes(text, wanted)
-        out = []
-        for at, n, copies, key, start in zip(starts, rows["n"], rows["copies"], rows["key"], rows["start"]):
-            if copies == 1:
-                first, count = _runs(found[at : at + n])
-                out += [(key, start + a, b) for a, b in zip(first.tolist(), count.tolist())]
-        return pd.DataFrame(out, columns=["key", "start", "n"])
-
-    held, size = [], 0
+        found[windows[np.repeat(rows["copies"].to_numpy() > 1, n)]] = False  # known already
+        first, count = _runs(found)
+        row = np.searchsorted(begins, first, "right") - 1
+        start = rows["start"].to_numpy()[row] + first - begins[row]
+        return pd.DataFrame({"key": rows["key"].to_numpy()[row], "start": start, "n": count})
+
+    held, size, last = [], 0, None
     for batch in batches:
-        for _, rows in batch.groupby("gram", sort=False):
-            if size > SEARCH_BYTES and held[-1]["gram"].iloc[0] != rows["gram"].iloc[0]:
-                yield search(pd.concat(held))
-                held, size = [], 0
-            held.append(rows)
-            size += int(rows["content"].map(len).sum())
+        if not len(batch):
+            continue
+        grams = batch["gram"].to_numpy()
+        before = np.cumsum(batch["n"].to_numpy(dtype=np.int64) + MIN_BYTES - 1)
+        done = taken = 0
+        changes = np.flatnonzero(grams[1:] != grams[:-1]) + 1
+        for at in ([0] if last is not None and grams[0] != last else []) + changes.tolist():
+            upto = int(before[at - 1]) if at else 0
+            if size + upto - taken > SEARCH_BYTES:
+                yield search([*held, batch.iloc[done:at]])
+                held, size, done, taken = [], 0, at, upto
+        held.append(batch.iloc[done:])
+        size += int(before[-1]) - taken
+        last = grams[-1]
     if held:
-        yield search(pd.concat(held))
+        yield search(held)
 
 
 def _hash_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -240,7 +267,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         F.collect_list(F.struct("gram", "segments", "copies", "at.start", "at.n")).alias("wanted")
     )
     cut = stored(
-        texts.join(wanted, "key").mapInPandas(
+        texts.join(wanted, "key")
+        .select("key", "text", *[f"wanted.{c}" for c in ("gram", "segments", "copies", "start", "n")])
+        .mapInPandas(
             _cut_segments, "gram long, segments long, copies long, start int, n int, content binary, key long"
         ),
         "cut_segments",
