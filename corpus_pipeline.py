@@ -29,11 +29,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    Rows that repeat an id within a group count as one document.
+    Rows that repeat an id within a group count as one document.  A row without an id stays only
+    if its whole group has none.
     """
     marked = stored(docs.withColumn("__print", simhash.fingerprint(F.col("text"))), "marked_documents")
     groups = simhash.near_duplicate_groups(marked.select("doc_id", F.col("__print").alias("print")))
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "print")).alias("kept"))
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "print")
+    first = groups.groupBy("root").agg(F.min(order).alias("kept"))
     kept = first.select(F.col("kept.doc_id").alias("__id"), F.col("kept.print").alias("__kept"))
     same = (F.col("__print") == F.col("__kept")) & F.col("doc_id").eqNullSafe(F.col("__id"))
     return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__print"]).drop("__print")

@@ -60,6 +60,8 @@ LABELLED_BLOCKS = """
 7 0.0 1 1.0 55 0.0 0 1
 6 0.0 48 0.0 52 0.0 0 1
 30 0.0 0 0.0 0 0.0 0 1
+50 0.0 40 0.0 1 1.0 0 1
+20 0.0 30 0.0 2 1.0 0 1
 1 1.0 1 1.0 1 1.0 0 0
 2 1.0 1 1.0 3 1.0 0 0
 6 0.9 50 0.0 4 1.0 0 0

@@ -181,7 +181,8 @@ def similar_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE) -> Dat
 
 def near_duplicate_groups(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Add ``component_id`` to ``prints`` (``doc_id``, ``print``): the smallest ``doc_id`` that
-    links reach from the document, itself included.
+    links reach from the document, itself included.  ``root`` is the same for exactly the
+    documents of one group.
 
     Equal fingerprints are always linked, so documents without a word form one group.  A null
     ``doc_id`` takes part but names no group unless all ids of its group are null.
@@ -193,7 +194,7 @@ def near_duplicate_groups(prints: DataFrame, distance: int = MAX_DISTANCE) -> Da
     )
     grouped = stored(grouped, "fingerprint_groups")
     ids = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(grouped.join(ids, "root").select("print", "component_id"), "print")
+    return prints.join(grouped.join(ids, "root").select("print", "root", "component_id"), "print")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
