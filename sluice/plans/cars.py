@@ -317,3 +317,20 @@ def cars_output_manifest(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "output_manifest")
     cars_json_to_parquet(spark, folder, out)
     return output_manifest(spark, out)
+
+
+CAR_NAMES_BY_ORIGIN_SQL = f"SELECT DISTINCT Origin, Name FROM ({BOTH_CAR_BATCHES_SQL})"
+
+
+def cars_distinct_names_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct car names of each exact origin value over both batches."""
+    return rows.distinct_rows(more_cars_union(spark, folder).select("Origin", "Name"))
+
+
+def cars_report_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, weight and fuel use of each car under headings for readers, with spaces in them."""
+    headed = projection.rename_columns(
+        parsed_cars(spark, folder),
+        {"Weight_in_lbs": "Weight in lbs", "Miles_per_Gallon": "Miles per gallon"},
+    )
+    return headed.select("line_id", "Name", "`Weight in lbs`", "`Miles per gallon`")

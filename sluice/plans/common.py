@@ -15,6 +15,7 @@ from sluice.sources.delimited_lines import parse_delimited_lines
 from sluice.sources.jdbc import JdbcTarget
 from sluice.sources.json_lines import parse_json_lines
 from sluice.sources.landed import read_landed, table_path
+from sluice.workspace import WorkspaceError
 
 CAR_FIELDS = schemas.field_names(schemas.CAR)
 MOVIE_FIELDS = schemas.field_names(schemas.MOVIE)
@@ -75,10 +76,13 @@ def jdbc_target(spark: SparkSession) -> JdbcTarget:
 
     ``sluice.jdbc.url`` names the database; ``sluice.jdbc.driver``, ``sluice.jdbc.user`` and
     ``sluice.jdbc.password`` are optional.  Without a URL the jobs use an embedded in-memory
-    Derby database, which lives inside the Spark JVM and so only serves local mode.
+    Derby database, which lives inside the Spark JVM and so only serves local mode; on a
+    cluster the URL is required.
     """
     url = spark.conf.get("sluice.jdbc.url", None)
     if not url:
+        if not spark.sparkContext.master.startswith("local"):
+            raise WorkspaceError("sluice.jdbc.url is not set; executors can't share an embedded database")
         return embedded_database("sluice")
     return JdbcTarget(
         url=url,

@@ -7,6 +7,8 @@ the parsed films.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -238,13 +240,17 @@ def movies_tsv_reference_export(
 
 
 def movies_db_roundtrip(
-    spark: SparkSession, folder: str, table: str = "movies_roundtrip"
+    spark: SparkSession, folder: str, table: str | None = None
 ) -> DataFrame:
-    """Parsed films replace a database table, which is read back with the declared types."""
+    """Parsed films replace a database table, which is read back with the declared types.
+
+    Without a name each run writes a table of its own, so results read later don't change.
+    """
+    table = table or f"movies_{uuid.uuid4().hex}"
     target = jdbc_target(spark)
     df = parsed_movies(spark, folder)
     jdbc.write_table(df, target, table, mode="overwrite")
-    return jdbc.read_table(spark, target, table, schema=df.schema)
+    return jdbc.read_table_in_ranges(spark, target, table, "line_id", schema=df.schema)
 
 
 def export_fanout(
@@ -265,11 +271,17 @@ def export_fanout(
     stored = spark.read.parquet(parquet_path)
     files.write_delimited(stored, tsv_path, files.LEGACY_TSV, mode="overwrite")
     jdbc.write_table(stored, target, table, mode="overwrite")
-    return jdbc.read_table(spark, target, table, schema=schemas.MOVIE)
+    # The films have no key; rows without votes are read with the first range.
+    return jdbc.read_table_in_ranges(spark, target, table, "IMDB_Votes", schema=schemas.MOVIE)
 
 
-def movies_export_fanout(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def movies_export_fanout(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    target: jdbc.JdbcTarget | None = None,
+) -> DataFrame:
     """The 16 film fields exported as TSV, Parquet and the table public.movies, read back."""
     out = out or run_folder(spark, "movies_export_fanout")
     parsed = parsed_movies(spark, folder).select(*MOVIE_FIELDS)
-    return export_fanout(spark, parsed, out, jdbc_target(spark))
+    return export_fanout(spark, parsed, out, target or jdbc_target(spark))

@@ -29,8 +29,8 @@ _RAW_CORRUPT = "_corrupt_record"
 _FIELDS = "_fields"
 _LINE = "_line"
 
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-INTEGER_NUMBER = r"^[+-]?[0-9]+$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+INTEGER_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def _convert(text: Column, data_type: T.DataType, date_format: str) -> Column:
@@ -86,6 +86,7 @@ def parse_delimited_lines(
         "columnNameOfCorruptRecord": _RAW_CORRUPT,
         "sep": sep,
         "quote": '"',
+        "escape": '"',
         "nullValue": null_value,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",

@@ -47,12 +47,12 @@ def single_json_value(value: Column) -> Column:
     """True when ``value`` is exactly one JSON value with nothing after it.
 
     Wrapping the text in brackets turns it into an array: trailing text or a second value
-    makes the array invalid or longer than one element.
+    makes the array invalid or longer than one element.  The count stops at the bracket that
+    closes the array, so a value that contains one must also allow a second element after it.
     """
-    return F.coalesce(
-        F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == F.lit(1),
-        F.lit(False),
-    )
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == F.lit(1)
+    followed = F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == F.lit(2)
+    return F.coalesce(alone & (~F.contains(value, F.lit("]")) | followed), F.lit(False))
 
 
 def lines_parsed(lines: DataFrame) -> DataFrame:

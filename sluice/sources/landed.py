@@ -12,32 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# A scan split is spread over at most this many tasks before parsing.
-SPREAD_PER_SPLIT = 8
-
-
-def read_landed(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_landed(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Read a landing table stored as Parquet.  Columns are pruned by the queries on top.
 
-    Parquet splits no finer than a row group, so a small landing table written as one row
-    group scans in a single task.  Parsing is the expensive step, so when the scan yields
-    fewer splits than the cluster runs tasks at once (``min_partitions``, by default the
-    default parallelism) the lines are spread evenly first, over at most
-    ``SPREAD_PER_SPLIT`` tasks per split.  A large table already has enough splits and is
-    read without that extra exchange.
+    The table is parsed split by split, without an exchange.  ``partitions`` spreads its lines
+    evenly over that many tasks first, which helps a table stored as one large row group.
     """
     df = spark.read.parquet(path)
-    try:
-        parallelism = min_partitions or spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying RDD read the table as it is split.
-        return df
-    wanted = min(parallelism, splits * SPREAD_PER_SPLIT)
-    if splits < wanted:
-        # Round-robin; Spark sorts before it, so a retried task gets the same rows.
-        df = df.repartition(wanted)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def table_path(folder: str, table: str) -> str:

@@ -11,8 +11,7 @@ lines of every block (one row per block, with partial aggregation), a window ove
 file's few blocks turns the counts into offsets, and the second pass numbers each line as
 its block's offset plus its place in the block.  Lines of one block are read in order by
 one task, and ``monotonically_increasing_id`` numbers them consecutively.  The block table
-is joined back by broadcast when its estimated size (rows and path lengths, measured on the
-table itself) is within ``BROADCAST_MAX_BYTES``, and by a shuffle join otherwise.
+is joined back to the lines.
 
 ``line_id`` is unique per line and increases along each file; it is not dense.
 """
@@ -21,14 +20,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Largest block table that is broadcast to the line scan, in estimated bytes: 48 bytes per
-# row plus its path.  At 128 MB per block, 256 MB covers a few hundred terabytes of text.
-BROADCAST_MAX_BYTES = 256 << 20
-
 # Line ids of one stream batch start at batch_id * BATCH_ID_STRIDE.
 BATCH_ID_STRIDE = 1 << 40
 
@@ -76,14 +70,6 @@ def number_lines(scan: DataFrame, root: str, *, id_base: int | None = None) -> D
         everything = Window.orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, -1)
         columns.append(F.coalesce(F.sum("_lines").over(everything), F.lit(0)).alias("_offset"))
     offsets = blocks.select(*columns)
-    if id_base is None:
-        # Kept for the join after the size check; a stream batch is small enough to rescan.
-        offsets = offsets.persist(StorageLevel.MEMORY_AND_DISK)
-    size = offsets.agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(F.length("_path")).alias("path_bytes")
-    ).first()
-    if size["rows"] * 48 + (size["path_bytes"] or 0) <= BROADCAST_MAX_BYTES:
-        offsets = F.broadcast(offsets)
     lines = scan.join(offsets, ["_path", "_block"])
     in_block = F.col("_row") - F.col("_first")
     if id_base is None:

@@ -82,7 +82,7 @@ car_lines = st.builds(
     _line,
     st.dictionaries(st.sampled_from(car_fields + ["Extra", "name"]), field_values, max_size=6),
     st.sampled_from(["double", "single"]),
-    st.sampled_from(["", "", "", " ", "}", ",", " {}", "x"]),
+    st.sampled_from(["", "", "", " ", "}", "]", "],1", ",", " {}", "x"]),
 )
 
 
@@ -168,7 +168,7 @@ movie_lines = st.builds(
         _text_in_string_fields
     ),
     st.sampled_from(["double", "single"]),
-    st.sampled_from(["", "", "", "}", ","]),
+    st.sampled_from(["", "", "", "}", "]", ","]),
 )
 
 
