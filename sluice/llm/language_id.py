@@ -45,34 +45,38 @@ class LanguageModel:
         n[counts["item"].map(items).to_numpy(dtype=int), lang.to_numpy(dtype=int)] += counts["n"]
         return items, np.log(n / np.maximum(n.sum(axis=0), 1))
 
-    def unseen(self, word: str) -> np.ndarray:
-        """Mean score of the word's longest known n-grams; zeros if it has none."""
+    def longest_known(self, word: str) -> list[int]:
+        """Rows of the word's longest known n-grams; empty if it has none."""
         padded = f" {word} "
-        for size in range(MAX_GRAM, 0, -1):
+        for size in range(min(MAX_GRAM, len(padded)), 0, -1):
             known = [
                 row
                 for i in range(len(padded) - size + 1)
                 if (row := self.grams.get(padded[i : i + size])) is not None
             ]
             if known:
-                return self.gram_rows[known].mean(axis=0)
-        return np.zeros(len(self.languages))
+                return known
+        return []
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its posterior probability; ``und`` and 0 without a letter."""
+        """The language and its posterior probability; ``und`` and 0 without a letter.
+
+        An unseen word scores by the mean of its longest known n-grams.
+        """
         words = Counter(LETTERS.findall((text or "").lower()))
         if not words or not self.languages:
             return "und", 0.0
-        rows, times, total = [], [], np.zeros(len(self.languages))
+        rows, times, gram_rows, gram_times = [], [], [], []
         for word, n in words.items():
             row = self.words.get(word)
-            if row is None:
-                total += n * self.unseen(word)
-            else:
+            if row is not None:
                 rows.append(row)
                 times.append(n)
-        if rows:
-            total += np.asarray(times, dtype=float) @ self.word_rows[rows]
+            elif known := self.longest_known(word):
+                gram_rows += known
+                gram_times += [n / len(known)] * len(known)
+        total = np.array(times, dtype=float) @ self.word_rows[np.array(rows, dtype=int)]
+        total += np.array(gram_times, dtype=float) @ self.gram_rows[np.array(gram_rows, dtype=int)]
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -85,9 +89,15 @@ def train(docs: DataFrame) -> LanguageModel:
     language and predicts ``und``.
     """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
-    by_hash = Window.partitionBy("lang").orderBy("pick", "doc_id")
+    # An even draw of about twice the needed documents goes before the exact ranking, so that a
+    # language with a large share of the corpus is no burden for the task that ranks it.
+    picks = stored(labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("pick")), "language_picks")
+    sizes = picks.groupBy("lang").agg(F.count("*").alias("n"))
+    drawn = F.pmod("pick", F.lit(1 << 30)) / (1 << 30) * F.col("n") < 2 * DOCS_PER_LANGUAGE
+    by_hash = Window.partitionBy("lang").orderBy(F.pmod("pick", F.lit(1 << 30)), "doc_id")
     chosen = (
-        labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("pick"))
+        picks.join(sizes, "lang")
+        .where(drawn)
         .withColumn("place", F.row_number().over(by_hash))
         .where(F.col("place") <= DOCS_PER_LANGUAGE)
         .select("lang", "doc_id")
@@ -99,20 +109,13 @@ def train(docs: DataFrame) -> LanguageModel:
         .agg(F.count("*").alias("n")),
         "language_words",
     )
-    padded = F.concat(F.lit(" "), "item", F.lit(" "))
-    starts = F.sequence(F.lit(1), F.char_length("item") + 2)
-    grams = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.lit(MAX_GRAM)),
-            lambda size: F.transform(
-                F.filter(starts, lambda i: i + size <= F.char_length("item") + 3),
-                lambda i: F.substring(padded, i, size),
-            ),
-        )
-    )
+    sized = words.select(
+        "lang", "n", F.concat(F.lit(" "), "item", F.lit(" ")).alias("padded")
+    ).withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(MAX_GRAM), F.char_length("padded")))))
+    starts = F.sequence(F.lit(1), F.char_length("padded") - F.col("size") + 1)
     gram_counts = (
-        words.select("lang", "n", F.explode(grams).alias("item"))
-        .groupBy("lang", "item")
+        sized.withColumn("start", F.explode(starts))
+        .groupBy("lang", F.substring("padded", F.col("start"), F.col("size")).alias("item"))
         .agg(F.sum("n").alias("n"))
     )
 
