@@ -7,6 +7,7 @@ other jobs reshape, filter, combine or export the parsed cars.  See each functio
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,9 +112,10 @@ def cars_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return cars(spark, folder)
 
 
-def parsed_cars(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed cars without the flag column (flagged rows kept as parsed)."""
-    return cars(spark, folder).select(*PARSED_CAR)
+def parsed_cars(spark: SparkSession, folder: str, fields: Sequence[str] = CAR_FIELDS) -> DataFrame:
+    """Parsed cars without the flag column (flagged rows kept as parsed); parses ``fields`` only."""
+    schema = schemas.only_fields(schemas.CAR, fields)
+    return parse_cars(landed(spark, folder, "car_json"), schema=schema, corrupt=None)
 
 
 def cars_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,8 +134,9 @@ def cars_drop_malformed(spark: SparkSession, folder: str) -> DataFrame:
 
 def cars_strict_read(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed cars, or an error naming a malformed line when there is any."""
-    return require_well_formed(cars(spark, folder, keep=("line_id", "file_name", "line_no")),
-                               where=("line_id", "file_name", "line_no")).select(*PARSED_CAR)
+    place = ("line_id", "file_name", "line_no")
+    parsed = files.stored(spark, cars(spark, folder, keep=place), run_folder(spark, "cars_strict_read"))
+    return require_well_formed(parsed, where=place).select(*PARSED_CAR)
 
 
 def more_cars_borrowed_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,7 +162,7 @@ def american_cars(spark: SparkSession, folder: str) -> DataFrame:
 
 def powerful_american_cars(spark: SparkSession, folder: str) -> DataFrame:
     """Origin and horsepower of American cars with more than 150 horsepower."""
-    df = parsed_cars(spark, folder)
+    df = parsed_cars(spark, folder, ["Origin", "Horsepower"])
     return df.where((F.col("Origin") == "USA") & (F.col("Horsepower") > 150)).select(
         "line_id", "Origin", "Horsepower"
     )
@@ -192,7 +195,7 @@ def cars_weight_kg(spark: SparkSession, folder: str) -> DataFrame:
 
 def cars_weight_kg_decimal(spark: SparkSession, folder: str) -> DataFrame:
     """Weight in kilograms as SQL computes ``Weight_in_lbs / 2.2``: decimal(27,6)."""
-    return parsed_cars(spark, folder).select(
+    return parsed_cars(spark, folder, ["Name", "Weight_in_lbs"]).select(
         "line_id", "Name", "Weight_in_lbs",
         pounds_to_kg_decimal("Weight_in_lbs").alias("Weight_in_kg_2"),
     )
@@ -211,13 +214,14 @@ def cars_drop_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def car_origins(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct Origin values of the parsed cars (exact text; null is one value)."""
-    return rows.distinct_rows(parsed_cars(spark, folder), ["Origin"])
+    return rows.distinct_rows(parsed_cars(spark, folder, ["Origin"]), ["Origin"])
 
 
-def more_cars_union(spark: SparkSession, folder: str) -> DataFrame:
+def more_cars_union(spark: SparkSession, folder: str, fields: Sequence[str] = CAR_FIELDS) -> DataFrame:
     """Both car batches stacked by position, duplicates kept, each row naming its source."""
-    first = parsed_cars(spark, folder)
-    second = more_cars(spark, folder).select(*PARSED_CAR)
+    first = parsed_cars(spark, folder, fields)
+    schema = first.drop("line_id").schema
+    second = parse_cars(landed(spark, folder, "more_car_json"), schema=schema, corrupt=None)
     return rows.append_positional([("car_json", first), ("more_car_json", second)])
 
 
@@ -225,13 +229,13 @@ def more_cars_union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Both batches stacked by column name; the second batch's extra Trim key is kept."""
     first = parsed_cars(spark, folder)
     with_trim = schemas.with_field(schemas.CAR, "Trim", schemas.T.StringType())
-    second = parse_cars(landed(spark, folder, "more_car_json"), schema=with_trim).drop("corrupt")
+    second = parse_cars(landed(spark, folder, "more_car_json"), schema=with_trim, corrupt=None)
     return rows.append_by_name([("car_json", first), ("more_car_json", second)])
 
 
 def all_car_origins(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct Origin values over both car batches."""
-    return rows.distinct_rows(more_cars_union(spark, folder), ["Origin"])
+    return rows.distinct_rows(more_cars_union(spark, folder, ["Origin"]), ["Origin"])
 
 
 def all_cars_distinct(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,13 +328,13 @@ CAR_NAMES_BY_ORIGIN_SQL = f"SELECT DISTINCT Origin, Name FROM ({BOTH_CAR_BATCHES
 
 def cars_distinct_names_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct car names of each exact origin value over both batches."""
-    return rows.distinct_rows(more_cars_union(spark, folder).select("Origin", "Name"))
+    return rows.distinct_rows(more_cars_union(spark, folder, ["Origin", "Name"]).select("Origin", "Name"))
 
 
 def cars_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Name, weight and fuel use of each car under headings for readers, with spaces in them."""
     headed = projection.rename_columns(
-        parsed_cars(spark, folder),
+        parsed_cars(spark, folder, ["Name", "Weight_in_lbs", "Miles_per_Gallon"]),
         {"Weight_in_lbs": "Weight in lbs", "Miles_per_Gallon": "Miles per gallon"},
     )
     return headed.select("line_id", "Name", "`Weight in lbs`", "`Miles per gallon`")

@@ -13,7 +13,7 @@ from sluice import schemas
 from sluice.functions.dates import DateRule
 from sluice.sources.delimited_lines import parse_delimited_lines
 from sluice.sources.jdbc import JdbcTarget
-from sluice.sources.json_lines import parse_json_lines
+from sluice.sources.json_lines import CORRUPT, parse_json_lines
 from sluice.sources.landed import read_landed, table_path
 from sluice.workspace import WorkspaceError
 
@@ -30,16 +30,19 @@ def landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_landed(spark, table_path(folder, table))
 
 
-def parse_cars(lines: DataFrame, keep=("line_id",), schema=schemas.CAR) -> DataFrame:
+def parse_cars(
+    lines: DataFrame, keep=("line_id",), schema=schemas.CAR, corrupt: str | None = CORRUPT
+) -> DataFrame:
     """Car JSON lines with the declared car schema; ``corrupt`` flags bad lines."""
-    return parse_json_lines(lines, schema, keep=keep, date_format="yyyy-MM-dd")
+    return parse_json_lines(lines, schema, keep=keep, date_format="yyyy-MM-dd", corrupt=corrupt)
 
 
-def parse_movies(lines: DataFrame, keep=("line_id",)) -> DataFrame:
+def parse_movies(
+    lines: DataFrame, keep=("line_id",), schema=schemas.MOVIE, corrupt: str | None = CORRUPT
+) -> DataFrame:
     """Film JSON lines with the declared film schema and release-date patterns."""
-    return parse_json_lines(
-        lines, schemas.MOVIE, keep=keep, text_dates={"Release_Date": RELEASE_DATES}
-    )
+    dates = {"Release_Date": RELEASE_DATES} if "Release_Date" in schema.fieldNames() else {}
+    return parse_json_lines(lines, schema, keep=keep, text_dates=dates, corrupt=corrupt)
 
 
 def parse_stocks(lines: DataFrame, keep=("line_id",)) -> DataFrame:

@@ -8,6 +8,7 @@ the parsed films.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from sluice.functions.dates import parse_date_text
 from sluice.functions.totals import null_safe_total, strict_total
 from sluice.operators import projection, rows
 from sluice.operators.quality import require_well_formed
-from sluice.plans.common import MOVIE_FIELDS, RELEASE_DATES, jdbc_target, landed, movies
+from sluice.plans.common import MOVIE_FIELDS, RELEASE_DATES, jdbc_target, landed, movies, parse_movies
 from sluice.plans.statements import (
     MOVIE_KINDS,
     inferred_schema_sql,
@@ -92,9 +93,10 @@ def movies_json_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return movies(spark, folder)
 
 
-def parsed_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed films without the flag column (flagged rows kept as parsed)."""
-    return movies(spark, folder).select(*PARSED_MOVIE)
+def parsed_movies(spark: SparkSession, folder: str, fields: Sequence[str] = MOVIE_FIELDS) -> DataFrame:
+    """Parsed films without the flag column (flagged rows kept as parsed); parses ``fields`` only."""
+    schema = schemas.only_fields(schemas.MOVIE, fields)
+    return parse_movies(landed(spark, folder, "movie_json"), schema=schema, corrupt=None)
 
 
 def movies_row_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,10 +110,9 @@ def movies_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def movies_strict_read(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed films, or an error naming a malformed line when there is any."""
-    parsed = movies(spark, folder, keep=("line_id", "file_name", "line_no"))
-    return require_well_formed(parsed, where=("line_id", "file_name", "line_no")).select(
-        *PARSED_MOVIE
-    )
+    place = ("line_id", "file_name", "line_no")
+    parsed = files.stored(spark, movies(spark, folder, keep=place), run_folder(spark, "movies_strict_read"))
+    return require_well_formed(parsed, where=place).select(*PARSED_MOVIE)
 
 
 def movies_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,15 +145,17 @@ def movies_release_dates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def well_rated_comedies(spark: SparkSession, folder: str) -> DataFrame:
-    """Films of genre exactly ``Comedy`` rated above 6."""
-    df = parsed_movies(spark, folder)
+def well_rated_comedies(
+    spark: SparkSession, folder: str, fields: Sequence[str] = MOVIE_FIELDS
+) -> DataFrame:
+    """Films of genre exactly ``Comedy`` rated above 6; ``fields`` must hold genre and rating."""
+    df = parsed_movies(spark, folder, fields)
     return df.where((F.col("Major_Genre") == "Comedy") & (F.col("IMDB_Rating") > 6))
 
 
 def movies_title_gross(spark: SparkSession, folder: str) -> DataFrame:
     """Title and domestic gross of every parsed film."""
-    return parsed_movies(spark, folder).select("line_id", "Title", "US_Gross")
+    return parsed_movies(spark, folder, ["Title", "US_Gross"])
 
 
 def movies_gross_columns_regex(
@@ -169,7 +172,7 @@ def movies_fill_gross_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 def movies_gross_sum_strict(spark: SparkSession, folder: str) -> DataFrame:
     """US + worldwide gross + DVD sales; null when any of them is missing."""
-    df = parsed_movies(spark, folder)
+    df = parsed_movies(spark, folder, ["Title", *REVENUE])
     return df.select("line_id", "Title", strict_total(REVENUE).alias("Gross_Sum"))
 
 
@@ -183,12 +186,13 @@ def total_profit(df: DataFrame) -> DataFrame:
 
 def movies_total_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Each film's US gross + worldwide gross + DVD sales, missing figures counted as 0."""
-    return total_profit(parsed_movies(spark, folder))
+    return total_profit(parsed_movies(spark, folder, ["Title", *REVENUE]))
 
 
 def comedy_total_profit(spark: SparkSession, folder: str) -> DataFrame:
     """Total takings of every well-rated comedy."""
-    return total_profit(well_rated_comedies(spark, folder)).select(
+    fields = ["Title", "Major_Genre", "IMDB_Rating", *REVENUE]
+    return total_profit(well_rated_comedies(spark, folder, fields)).select(
         "line_id", "Title", "Total_Profit"
     )
 

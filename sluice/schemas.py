@@ -7,6 +7,8 @@ of the operational database six columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 # One landed line: where it came from, where it sits in its file and its raw text.
@@ -85,6 +87,11 @@ def with_field(schema: T.StructType, name: str, data_type: T.DataType) -> T.Stru
     return T.StructType(list(schema.fields) + [T.StructField(name, data_type)])
 
 
+def only_fields(schema: T.StructType, names: Sequence[str]) -> T.StructType:
+    """``schema`` with the named fields alone, in the given order."""
+    return T.StructType([schema[name] for name in names])
+
+
 def ddl(schema: T.StructType) -> str:
     """Column list in DDL form (``a BIGINT, b STRING``), as JDBC ``customSchema`` expects."""
     return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)

@@ -3,7 +3,8 @@
 Only lines that are exactly one JSON object (single-quoted strings allowed) contribute.  A
 column is ``bigint`` when every non-null value is a 64-bit integer, ``double`` when all are
 numbers and one has a fraction, ``boolean`` when all are booleans and ``string`` otherwise or
-when every value is null; date-like text stays text.  Columns are sorted by name in
+when every value is null; date-like text stays text.  Whole numbers of over 38 digits count as
+fractions.  Columns are sorted by name in
 code-point order.  A ``_corrupt_record`` column is added when any non-blank line is not one
 object.
 
@@ -39,9 +40,15 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FRACTION_PREFIXES = ("DECIMAL", "DOUBLE", "FLOAT")
 
 
-def inferred_type(variant_type: str) -> T.DataType:
-    """The column type for a merged variant type name."""
+def inferred_type(variant_type: str, has_wide_integer: bool = False) -> T.DataType:
+    """The column type for a merged variant type name.
+
+    ``has_wide_integer`` tells of a whole number beyond 64 bits, which only a double column can
+    hold, and only beside fractions.
+    """
     name = variant_type.upper()
+    if has_wide_integer and name.startswith("DECIMAL") and name.endswith(",0)"):
+        return T.StringType()
     if name in _INTEGER_TYPES:
         return T.LongType()
     if name.startswith(_FRACTION_PREFIXES):
@@ -69,8 +76,10 @@ def infer_json_lines_schema(spark: SparkSession, lines: DataFrame) -> T.StructTy
     pairs = non_blank_lines(lines).select(
         is_object.alias("is_object"), F.explode(entries).alias("key", "v")
     )
+    beyond_64_bits = F.schema_of_variant("v").startswith("DECIMAL") & F.try_variant_get("v", "$", "bigint").isNull()
     merged = pairs.groupBy("is_object", "key").agg(
-        F.expr("schema_of_variant_agg(v)").alias("variant_type")
+        F.expr("schema_of_variant_agg(v)").alias("variant_type"),
+        (F.count_if(beyond_64_bits) > 0).alias("has_wide_integer"),
     )
     fields = {}
     other_lines = False
@@ -79,7 +88,7 @@ def infer_json_lines_schema(spark: SparkSession, lines: DataFrame) -> T.StructTy
         if not row["is_object"]:
             other_lines = True
             continue
-        fields[row["key"]] = T.StructField(row["key"], inferred_type(row["variant_type"]))
+        fields[row["key"]] = T.StructField(row["key"], inferred_type(row["variant_type"], row["has_wide_integer"]))
     if other_lines:
         fields.setdefault(CORRUPT_RECORD, T.StructField(CORRUPT_RECORD, T.StringType()))
     return T.StructType([fields[name] for name in sorted(fields)])

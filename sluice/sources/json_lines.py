@@ -73,7 +73,10 @@ def parse_json_lines(
 
     ``keep`` lists landing columns carried through in front of the fields.  Date fields in
     ``text_dates`` are read as text and resolved with their :class:`DateRule`; other date
-    fields use ``date_format``.  With ``corrupt=None`` the flag column is left out.
+    fields use ``date_format``.
+
+    Only the fields in ``schema`` are parsed.  The flag covers just those, so jobs that return it
+    pass the whole schema; jobs without it pass the fields they use, and ``corrupt=None``.
     """
     text_dates = dict(text_dates or {})
     unknown = set(text_dates) - set(schema.fieldNames())
@@ -84,7 +87,7 @@ def parse_json_lines(
             T.StructField(f.name, T.StringType()) if f.name in text_dates else f
             for f in schema.fields
         ]
-        + [T.StructField(_RAW_CORRUPT, T.StringType())]
+        + ([T.StructField(_RAW_CORRUPT, T.StringType())] if corrupt else [])
     )
     options = dict(JSON_OPTIONS, dateFormat=date_format)
     carried = list(keep) + ([] if "value" in keep else ["value"])
@@ -105,7 +108,9 @@ def parse_json_lines(
         ],
     )
     one_value = F.col(_ONE_VALUE)
-    failed = F.col(f"{_PARSED}.{_RAW_CORRUPT}").isNotNull() | ~one_value
+    failed = ~one_value
+    if corrupt:
+        failed = failed | F.col(f"{_PARSED}.{_RAW_CORRUPT}").isNotNull()
 
     fields = []
     for f in schema.fields:

@@ -277,14 +277,17 @@ def infer_types(values) -> dict[str, str]:
             if isinstance(v, bool):
                 kinds.add("boolean")
             elif isinstance(v, Num):
-                kinds.add("bigint" if v.is_int and -(2**63) <= int(v.text) < 2**63 else "double")
+                if not v.is_int:
+                    kinds.add("double")
+                else:
+                    kinds.add("bigint" if -(2**63) <= int(v.text) < 2**63 else "wide integer")
             else:
                 kinds.add("string")
     out = {}
     for k, kinds in seen.items():
         if kinds == {"bigint"}:
             out[k] = "bigint"
-        elif kinds and kinds <= {"bigint", "double"}:
+        elif "double" in kinds and kinds <= {"bigint", "double", "wide integer"}:
             out[k] = "double"
         elif kinds == {"boolean"}:
             out[k] = "boolean"

@@ -430,3 +430,16 @@ def test_command_line_runs_a_job(spark, data_dir, tmp_path, capsys):
     assert Counter(tuple(r) for r in stored.collect()) == Counter(
         tuple(r) for r in movies.comedy_total_profit(spark, folder).collect()
     )
+
+
+def test_integers_beyond_64_bits_are_inferred_as_text(spark):
+    from sluice.sources.json_inference import infer_json_lines_schema
+
+    # Numbers made up for the test.
+    lines = [
+        '{"wide":12345678901234567890,"mixed":12345678901234567890,"whole":1.0,"edge":9223372036854775807}',
+        '{"wide":1,"mixed":0.5,"whole":2,"edge":null}',
+    ]
+    schema = infer_json_lines_schema(spark, landed_lines(spark, lines))
+    types = {f.name: f.dataType.simpleString() for f in schema}
+    assert types == {"wide": "string", "mixed": "double", "whole": "double", "edge": "bigint"}

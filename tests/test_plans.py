@@ -52,3 +52,9 @@ def test_distinct_aggregates_before_the_shuffle(spark, folder):
 def test_preview_keeps_top_rows_per_task(spark, folder):
     plan = _plan(cars.european_cars_preview(spark, folder))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_only_needed_fields_are_parsed(spark, folder):
+    origins = _plan(cars.car_origins(spark, folder))
+    assert "Origin" in origins and "Horsepower" not in origins and "_corrupt_record," not in origins
+    assert "Release_Date" not in _plan(movies.comedy_total_profit(spark, folder))
