@@ -92,15 +92,16 @@ def train(docs: DataFrame) -> LanguageModel:
     # An even draw of about twice the needed documents goes before the exact ranking, so that a
     # language with a large share of the corpus is no burden for the task that ranks it.
     picks = stored(labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("pick")), "language_picks")
-    sizes = picks.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = stored(picks.groupBy("lang").agg(F.count("*").alias("n")), "language_sizes")
     drawn = F.pmod("pick", F.lit(1 << 30)) / (1 << 30) * F.col("n") < 2 * DOCS_PER_LANGUAGE
     by_hash = Window.partitionBy("lang").orderBy(F.pmod("pick", F.lit(1 << 30)), "doc_id")
-    chosen = (
+    chosen = stored(
         picks.join(sizes, "lang")
         .where(drawn)
         .withColumn("place", F.row_number().over(by_hash))
         .where(F.col("place") <= DOCS_PER_LANGUAGE)
-        .select("lang", "doc_id")
+        .select("lang", "doc_id"),
+        "language_choice",
     )
     words = stored(
         labelled.join(chosen, ["lang", "doc_id"], "left_semi")
