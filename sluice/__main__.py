@@ -17,9 +17,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluice.plans import cars, lessons, movies, quarantine, stocks, texts
+from sluice.plans import audit, cars, lessons, movies, quarantine, stocks, texts
 
-_MODULES = (cars, movies, stocks, texts, quarantine, lessons)
+_MODULES = (cars, movies, stocks, texts, quarantine, audit, lessons)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -48,17 +48,21 @@ def replace_column(df: DataFrame, name: str, expression: Column) -> DataFrame:
     return df.withColumn(name, expression)
 
 
+def matching_names(names: Sequence[str], pattern: str) -> list[str]:
+    """The names that match ``pattern`` as a whole, case-sensitively; an error if none does."""
+    matched = [name for name in names if re.fullmatch(pattern, name)]
+    if not matched:
+        raise UnknownColumnError(f"no column matches {pattern!r}; available {list(names)}")
+    return matched
+
+
 def select_matching(df: DataFrame, pattern: str, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns, then every other column whose whole name matches ``pattern``.
 
     Matching is case-sensitive and against the whole name, in column order.  A pattern that
     matches no column is an error, not an empty selection.
     """
-    regex = re.compile(pattern)
-    matched = [c for c in df.columns if c not in keep and regex.fullmatch(c)]
-    if not matched:
-        raise UnknownColumnError(f"no column matches {pattern!r}; available {df.columns}")
-    return df.select(*keep, *matched)
+    return df.select(*keep, *matching_names([c for c in df.columns if c not in keep], pattern))
 
 
 def unique_column_names(df: DataFrame) -> DataFrame:

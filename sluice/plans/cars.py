@@ -326,6 +326,25 @@ def cars_output_manifest(spark: SparkSession, folder: str) -> DataFrame:
 CAR_NAMES_BY_ORIGIN_SQL = f"SELECT DISTINCT Origin, Name FROM ({BOTH_CAR_BATCHES_SQL})"
 
 
+# Car records of the second batch that the first one lacks (DuckDB SQL).
+APPENDED_CARS_SQL = f"SELECT {_NINE} FROM ({MORE_CAR_ROWS_SQL}) EXCEPT SELECT {_NINE} FROM ({CAR_ROWS_SQL})"
+
+
+def more_cars_incremental_append(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
+    """Append the second batch's new car records to those stored, and return what was added.
+
+    The batch is sent twice, as after a repeated delivery; the second time adds nothing.
+    """
+    out = out or run_folder(spark, "more_cars_incremental_append")
+    store = f"{out}/cars"
+    files.write_parquet(rows.distinct_rows(parsed_cars(spark, folder), CAR_FIELDS), store, mode="overwrite")
+    batch = parse_cars(landed(spark, folder, "more_car_json"), corrupt=None)
+    added = [files.append_new_records(spark, batch, store, f"{out}/added_{i}") for i in (1, 2)]
+    return added[0].union(added[1])
+
+
 def cars_distinct_names_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct car names of each exact origin value over both batches."""
     return rows.distinct_rows(more_cars_union(spark, folder, ["Origin", "Name"]).select("Origin", "Name"))

@@ -82,6 +82,17 @@ SELECT line_id, s_Release_Date AS release_text,
 FROM ({_MOVIE_PARSE}) WHERE is_object AND t_Release_Date = 'VARCHAR'
 """
 
+# Films, takings and mean rating by genre and release year, with both levels of totals.
+GENRE_YEAR_TOTALS_SQL = f"""
+SELECT CASE grouping(Major_Genre, release_year) WHEN 0 THEN 'year' WHEN 1 THEN 'genre' ELSE 'all' END AS level,
+       Major_Genre, release_year, count(*) AS films,
+       CAST(sum(CAST(coalesce(US_Gross, 0) AS HUGEINT) + coalesce(Worldwide_Gross, 0)
+                + coalesce(US_DVD_Sales, 0)) AS DECIMAL(38, 0)) AS Total_Profit,
+       avg(CAST(IMDB_Rating AS DOUBLE)) AS mean_rating
+FROM (SELECT *, CAST(year(Release_Date) AS INTEGER) AS release_year FROM ({DISTINCT_MOVIES_SQL}))
+GROUP BY ROLLUP (Major_Genre, release_year)
+"""
+
 # Number of film lines that hold anything besides white space (DuckDB SQL).
 MOVIE_LINE_COUNT_SQL = """
 SELECT count(*) AS rows FROM movie_json WHERE NOT regexp_matches(value, '^\\s*$')
@@ -161,8 +172,9 @@ def movies_title_gross(spark: SparkSession, folder: str) -> DataFrame:
 def movies_gross_columns_regex(
     spark: SparkSession, folder: str, pattern: str = ".*Gross"
 ) -> DataFrame:
-    """line_id and the film columns whose whole name matches ``pattern``."""
-    return projection.select_matching(parsed_movies(spark, folder), pattern, keep=["line_id"])
+    """line_id and the film columns whose whole name matches ``pattern``; parses only these."""
+    wanted = projection.matching_names(MOVIE_FIELDS, pattern)
+    return parsed_movies(spark, folder, wanted)
 
 
 def movies_fill_gross_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,6 +214,37 @@ def movies_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
     return rows.distinct_rows(parsed_movies(spark, folder), MOVIE_FIELDS)
 
 
+def movies_genre_year_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Films, total takings and mean rating per genre and release year, per genre, and overall.
+
+    ``level`` (``year``, ``genre``, ``all``) tells a subtotal from a group whose genre or date is
+    null.  Takings add up exactly, missing figures counting as 0.  The subtotals are built from
+    the groups of the finest level, not from the films.
+    """
+    takings = [F.coalesce(F.col(c), F.lit(0)).cast("decimal(20,0)") for c in REVENUE]
+    groups = (
+        movies_distinct_rows(spark, folder)
+        .groupBy("Major_Genre", F.year("Release_Date").alias("release_year"))
+        .agg(
+            F.count("*").alias("films"),
+            F.sum(takings[0] + takings[1] + takings[2]).alias("takings"),
+            F.sum(F.col("IMDB_Rating").cast("double")).alias("ratings"),
+            F.count("IMDB_Rating").alias("rated"),
+        )
+    )
+    level = F.when(F.grouping_id() == 0, "year").when(F.grouping_id() == 1, "genre").otherwise("all")
+    return (
+        groups.rollup("Major_Genre", "release_year")
+        .agg(
+            level.alias("level"),
+            F.sum("films").alias("films"),
+            F.sum("takings").cast("decimal(38,0)").alias("Total_Profit"),
+            F.try_divide(F.sum("ratings"), F.sum("rated")).alias("mean_rating"),
+        )
+        .select("level", "Major_Genre", "release_year", "films", "Total_Profit", "mean_rating")
+    )
+
+
 def movies_json_to_parquet(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parsed films written as a Parquet folder (replacing it) and read back."""
     out = out or run_folder(spark, "movies_json_to_parquet")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators import rows
 from sluice.operators.quality import split_required
-from sluice.plans.common import STOCK_FIELDS, landed, stocks
+from sluice.plans.common import STOCK_FIELDS, landed, parse_stocks, stocks
 from sluice.sources import delimited_lines
 from sluice.sinks import files
 from sluice.workspace import run_folder
@@ -87,9 +87,29 @@ WHERE r.corrupt IS NOT NULL OR r.symbol IS NULL OR r.date IS NULL OR r.price IS
 
 # Latest landed price per symbol and day over the well-formed rows (DuckDB SQL).
 STOCK_CLOSING_PRICES_SQL = f"""
-SELECT symbol, date, arg_max(price, line_id) AS price, max(line_id) AS line_id,
-       count(*) AS statements
-FROM ({STOCK_CLEAN_SQL}) GROUP BY symbol, date
+SELECT symbol, date, arg_max(price, (landed_at, line_id)) AS price,
+       arg_max(line_id, (landed_at, line_id)) AS line_id, count(*) AS statements
+FROM ({STOCK_CLEAN_SQL}) JOIN (SELECT line_id, landed_at FROM stock_csv) USING (line_id)
+GROUP BY symbol, date
+"""
+
+# Latest price of each symbol (DuckDB SQL).
+STOCK_LATEST_PRICES_SQL = f"""
+SELECT symbol, max(date) AS date, arg_max(price, date) AS price, arg_max(line_id, date) AS line_id
+FROM ({STOCK_CLOSING_PRICES_SQL}) GROUP BY symbol
+"""
+
+# Closing prices by month, with the change on the symbol's month before (DuckDB SQL).
+STOCK_MONTHLY_SUMMARY_SQL = f"""
+WITH months AS (
+  SELECT symbol, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS days,
+         min(price) AS low, max(price) AS high, arg_max(price, date) AS close
+  FROM ({STOCK_CLOSING_PRICES_SQL}) GROUP BY ALL
+), placed AS (
+  SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY month) AS previous_close FROM months
+)
+SELECT *, (CAST(close AS DOUBLE) - previous_close) / nullif(CAST(previous_close AS DOUBLE), 0) AS change
+FROM placed
 """
 
 # Relative standard error asked of the distinct-symbol sketch.  The estimate must fall within
@@ -161,25 +181,49 @@ def stocks_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return required_fields_split(spark, folder)[1]
 
 
+def well_formed_prices(lines: DataFrame) -> DataFrame:
+    """Rows of landed price lines that parse and have all three fields, with ``landed_at``."""
+    present = F.col("corrupt").isNull()
+    for name in STOCK_FIELDS:
+        present = present & F.col(name).isNotNull()
+    return parse_stocks(lines, keep=("line_id", "landed_at")).where(present)
+
+
 def stock_closing_prices(spark: SparkSession, folder: str) -> DataFrame:
     """One closing price per symbol and day: the price of the latest landed line.
 
-    Repeated lines and restated prices collapse to one row; lines land in line_id order, so
-    the highest line_id holds the latest statement.  Only well-formed rows with all three
+    Repeated lines and restated prices collapse to one row.  Only well-formed rows with all three
     fields count.  The grouping is by (symbol, date), so a symbol held by a large share of
-    all lines still spreads over many groups, and ``max_by`` aggregates partially in every
+    all lines still spreads over many groups, and the latest row is picked partially in every
     task before the shuffle.
     """
-    present = F.col("corrupt").isNull()
-    for name in STOCK_FIELDS:
-        present = present & F.col(name).isNotNull()
+    landing = F.struct(F.col("landed_at"), F.col("line_id"), F.col("price"))
     return (
-        stocks(spark, folder)
-        .where(present)
+        well_formed_prices(landed(spark, folder, "stock_csv"))
         .groupBy("symbol", "date")
+        .agg(F.max(landing).alias("latest"), F.count(F.lit(1)).alias("statements"))
+        .select("symbol", "date", "latest.price", "latest.line_id", "statements")
+    )
+
+
+def stock_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Low, high and month-end close of each symbol by month, with the change on its last month.
+
+    ``previous_close`` comes from the symbol's nearest earlier month with a price.  The window
+    orders one row per month, so even a very common symbol has few.
+    """
+    months = (
+        stock_closing_prices(spark, folder)
+        .groupBy("symbol", F.trunc("date", "month").alias("month"))
         .agg(
-            F.max_by("price", "line_id").alias("price"),
-            F.max("line_id").alias("line_id"),
-            F.count(F.lit(1)).alias("statements"),
+            F.count("*").alias("days"),
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
+            F.max_by("price", "date").alias("close"),
         )
     )
+    before = F.lag("close").over(Window.partitionBy("symbol").orderBy("month"))
+    close, previous = F.col("close").cast("double"), F.col("previous_close").cast("double")
+    return months.withColumn("previous_close", before).withColumn(
+        "change", F.try_divide(close - previous, previous)
+    )

@@ -193,6 +193,18 @@ class SaveStep:
     rows_after: int
 
 
+def append_new_records(spark: SparkSession, records: DataFrame, store: str, staging: str) -> DataFrame:
+    """Append to the Parquet folder ``store`` the records it lacks, each once, and return them.
+
+    Records are the same when all columns of the store are equal, null equal to null, so sending
+    a batch again adds nothing.  The new records are first written to the new folder ``staging``.
+    """
+    held = spark.read.parquet(store)
+    new = stored(spark, records.select(*held.columns).subtract(held), staging)
+    new.write.mode("append").parquet(store)
+    return new
+
+
 def apply_save_modes(
     spark: SparkSession, df: DataFrame, path: str, modes: Sequence[str]
 ) -> list[SaveStep]:

@@ -20,6 +20,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,6 +98,71 @@ def start_landed_ingest(
     return writer.start()
 
 
-def read_output(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The rows appended so far, without the batch bookkeeping column."""
-    return spark.read.parquet(path).select(*columns)
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
+    """Number of the last batch that the stream with this checkpoint has finished; -1 for none."""
+    try:
+        commits = spark.read.text(f"{checkpoint}/commits")
+    except AnalysisException:  # the stream hasn't finished a batch yet
+        return -1
+    last = commits.agg(F.max(F.col("_metadata.file_name").try_cast("long"))).first()[0]
+    return -1 if last is None else last
+
+
+def read_output(
+    spark: SparkSession, path: str, columns: Sequence[str], checkpoint: str | None = None
+) -> DataFrame:
+    """The rows appended so far, without the batch bookkeeping column.
+
+    With the stream's ``checkpoint`` only finished batches count, so the table can be read while
+    the stream runs or after it was stopped in the middle of a batch.
+    """
+    rows = spark.read.parquet(path)
+    if checkpoint:
+        rows = rows.where(F.col(BATCH) <= last_committed_batch(spark, checkpoint))
+    return rows.select(*columns)
+
+
+@dataclass(frozen=True)
+class LatestRows:
+    """A table that keeps the latest row of each ``key`` among those that ``parse`` returns.
+
+    The latest has the greatest values of the columns ``order``, compared in turn.
+    """
+
+    landing: str
+    output: str
+    checkpoint: str
+    parse: Callable[[DataFrame], DataFrame]
+    key: str
+    order: Sequence[str]
+    columns: Sequence[str]
+    files_per_batch: int = 1
+
+
+def start_latest_rows(spark: SparkSession, job: LatestRows) -> StreamingQuery:
+    """Start (or resume from its checkpoint) the stream that keeps ``job``'s table up to date.
+
+    The stream's state holds one row per key.  Each batch stores the whole table as a version of
+    its own, so a replayed batch replaces its version and readers never see half an update.
+    """
+    lines = (
+        spark.readStream.option("maxFilesPerTrigger", job.files_per_batch)
+        .schema(schemas.LANDED_LINE)
+        .parquet(job.landing)
+    )
+    rest = [c for c in job.columns if c not in (job.key, *job.order)]
+    latest = job.parse(lines).groupBy(job.key).agg(F.max(F.struct(*job.order, *rest)).alias("latest"))
+    table = latest.select(job.key, "latest.*").select(*job.columns)
+    return (
+        table.writeStream.outputMode("complete")
+        .foreachBatch(lambda version, batch_id: _write_batch(version, job.output, batch_id))
+        .option("checkpointLocation", job.checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def read_latest_rows(spark: SparkSession, job: LatestRows) -> DataFrame:
+    """The table as of the last finished batch."""
+    versions = spark.read.parquet(job.output)
+    return versions.where(F.col(BATCH) == last_committed_batch(spark, job.checkpoint)).select(*job.columns)

@@ -17,7 +17,14 @@ from sluice.plans.common import embedded_database, parse_cars, parse_movies, par
 from sluice.plans.employees import employees_db_ingest
 from sluice.sinks import files
 from sluice.sources import jdbc
-from sluice.streaming.landing import LandedIngest, read_output, start_landed_ingest
+from sluice.streaming.landing import (
+    LandedIngest,
+    LatestRows,
+    read_latest_rows,
+    read_output,
+    start_landed_ingest,
+    start_latest_rows,
+)
 
 # Car lines made up for the tests: good, odd and malformed shapes.
 CAR_LINES = [
@@ -229,6 +236,25 @@ def test_stream_quarantine_holds_flagged_lines(spark, scratch):
     assert all(r.value == by_id[r.line_id] for r in held)
 
 
+def test_latest_prices_survive_late_and_restated_rows(spark, scratch):
+    from sluice.plans.stocks import well_formed_prices
+
+    # Price files made up for the test: a restated price, then a late row and a malformed one.
+    _stage(spark, f"{scratch}/landing", [
+        ["symbol,date,price", "A,Jan 5 2000,1.5", "B,Jan 3 2000,2.5"],
+        ["symbol,date,price", "A,Jan 5 2000,1.75", "A,Jan 3 2000,9"],
+        ["symbol,date,price", "B,Jan 2 2000,4", "B,Jan 9 2000,n/a"],
+    ])
+    job = LatestRows(
+        f"{scratch}/landing", f"{scratch}/prices", f"{scratch}/ckpt", well_formed_prices,
+        key="symbol", order=["date", "landed_at", "line_id"], columns=["symbol", "price", "line_id"],
+    )
+    for _ in range(2):  # the second start finds nothing new
+        start_latest_rows(spark, job).awaitTermination()
+        got = sorted(tuple(r) for r in read_latest_rows(spark, job).collect())
+        assert got == [("A", 1.75, 5), ("B", 2.5, 3)]
+
+
 def test_export_fanout_rerun_replaces_every_output(spark, data_dir, scratch):
     from sluice.plans import movies
 

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from sluice.plans import cars, employees, movies, quarantine, stocks, texts
+from sluice.plans import audit, cars, employees, movies, quarantine, stocks, texts
 from sluice.plans.common import embedded_database
 from sluice.sources import jdbc
 
@@ -56,6 +56,7 @@ def test_stock_rows(spark, folder):
     assert _spark(stocks.stocks_required_fields(spark, folder)) == _duck(folder, stocks.STOCK_CLEAN_SQL)
     assert _spark(stocks.stock_closing_prices(spark, folder)) == _duck(folder, stocks.STOCK_CLOSING_PRICES_SQL)
     assert _spark(stocks.stocks_csv_to_parquet(spark, folder)) == _duck(folder, stocks.STOCK_PARSED_SQL)
+    assert _spark(stocks.stock_monthly_summary(spark, folder)) == _duck(folder, stocks.STOCK_MONTHLY_SUMMARY_SQL)
     assert _spark(stocks.stocks_quarantine(spark, folder)) == _duck(folder, stocks.STOCK_QUARANTINE_SQL)
 
 
@@ -100,6 +101,10 @@ JSON_JOBS = [
     (quarantine.json_quarantine, quarantine.QUARANTINED_LINES_SQL),
     (cars.cars_inferred_schema, cars.CAR_INFERRED_SCHEMA_SQL),
     (movies.movies_inferred_schema, movies.MOVIE_INFERRED_SCHEMA_SQL),
+    (audit.landed_file_reconciliation, audit.FILE_RECONCILIATION_SQL),
+    (audit.json_field_profile, audit.FIELD_PROFILE_SQL),
+    (cars.more_cars_incremental_append, cars.APPENDED_CARS_SQL),
+    (movies.movies_genre_year_totals, movies.GENRE_YEAR_TOTALS_SQL),
 ]
 
 
