@@ -88,14 +88,20 @@ def shared_suffixes(text: np.ndarray, wanted: np.ndarray, length: int = MIN_BYTE
     """Which ``wanted`` positions begin a string of ``length`` bytes that begins at another one.
 
     The text counts as a circle; strings from wanted positions must not run over its end.
+    ``length`` is at least 8: common prefixes below 8 bytes are known from the sort's first keys,
+    so the expansion starts there.
     """
     n = len(text)
-    around = np.arange(n)
     key = np.zeros(n, dtype=np.uint64)
     for i in range(8):
         key = (key << np.uint64(8)) | np.roll(text, -i).astype(np.uint64)
     order = np.argsort(key)
     new = np.flatnonzero(np.diff(key[order], prepend=~key[order[0]]))
+    first = key[order[new]] >> np.uint64(8)
+    near = first[1:] == first[:-1]  # neighbours that share seven bytes
+    low, high = new[:-1][near], new[1:][near] - 1
+    together = np.ones(n + 1, dtype=bool)  # a suffix and the one before it
+    together[new] = together[n] = False
     rank = np.empty(n, dtype=np.int64)
     sizes = np.diff(new, append=n)
     rank[order] = np.repeat(new, sizes)
@@ -116,16 +122,15 @@ def shared_suffixes(text: np.ndarray, wanted: np.ndarray, length: int = MIN_BYTE
         sorted_to *= 2
     suffixes = order
     places = np.empty(n, dtype=np.int64)
-    places[suffixes] = around
+    places[suffixes] = np.arange(n)
     initial = text[suffixes]
     # Where the suffix one byte longer lies: the transform's step backwards.
     backward = places[suffixes - 1]
 
-    together = np.ones(n + 1, dtype=bool)  # a suffix and the one before it
-    together[[0, n]] = False
-    low, high = np.array([0]), np.array([n - 1])
     came_from, numbered = np.full(n + 1, -1), 0
-    for _ in range(length):
+    for _ in range(8, length):
+        if not len(low):
+            break
         sizes = high - low + 1
         within = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
         longer = backward[within]
@@ -138,8 +143,6 @@ def shared_suffixes(text: np.ndarray, wanted: np.ndarray, length: int = MIN_BYTE
         fresh = together[high + 1]
         together[high + 1] = False
         low, high = low[fresh], high[fresh]
-        if not len(low):
-            break
     group = np.cumsum(~together[:n]) - 1
     shared = np.bincount(group, weights=wanted[suffixes])[group] > 1
     found = np.empty(n, dtype=bool)
