@@ -1,15 +1,18 @@
 """Main text of web pages from flat text blocks.
 
 A page is cut into blocks of text.  Each block has its number of words, its share of words in
-links, both for the blocks before and after it, and the kind of element that holds it.  A
-decision tree trained on a small labelled table tells the article's blocks from the rest.
+links, both for the blocks before and after it, the longest plain text on either side, and the
+kind of element that holds it.  A decision tree trained on the blocks of small labelled pages tells
+the article's blocks from the rest.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -29,46 +32,79 @@ BLOCKS = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 ASIDE = {"nav", "footer", "header", "aside", "form", "menu", "dialog"}
-ASIDE_NAME = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|breadcrumbs?|footer|header"
-    r"|masthead|cookies?|consent|notices?|popup|modal|newsletter|subscribe|signup|share|sharing|social|related"
-    r"|comments?|disqus|replies|login|search)(?![a-z])"
+# Elements that hold running text.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote"}
+
+# A class, id or role names an aside if all its words are listed here, at least one of them in
+# ``ASIDE_WORDS``: ``site-footer`` does, ``has-sidebar`` and ``share-price`` don't.
+ASIDE_WORDS = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsors sponsored promo promos promotion banner sidebar"
+    " menu nav navbar navigation breadcrumb breadcrumbs footer header masthead cookie cookies consent notice notices"
+    " popup modal newsletter subscribe signup share sharing social related comment comments disqus replies login"
+    " search".split()
+)
+PLACE_WORDS = set(
+    "area article author bar block body bottom box card container content entry fixed form global group inner item"
+    " items left link links list main message meta outer page panel post posts primary right row secondary section side"
+    " site slot story sub text thread title top unit widget widgets wrap wrapper".split()
 )
+# Headers of these belong to the article.
+ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
+NAME_WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
 
-# Made-up blocks as they occur on article pages.  Columns: words, share in links, the same for the
-# block before and the block after, holder (1 article, -1 menu, advert or the like, 0 neither), and
-# whether the block is article text.
-LABELLED_BLOCKS = """
-40 0.0 30 0.0 50 0.0 1 1
-3 0.0 0 0.0 40 0.0 1 1
-1 0.0 25 0.0 30 0.0 1 1
-1 0.0 2 1.0 0 0.0 1 1
-2 1.0 40 0.0 35 0.0 1 1
-8 0.5 12 0.1 3 0.0 1 1
-120 0.1 3 0.0 6 0.2 1 1
-15 0.0 1 1.0 4 0.0 -1 0
-60 0.0 1 1.0 12 0.0 -1 0
-1 1.0 1 1.0 1 1.0 -1 0
-2 1.0 0 0.0 2 1.0 -1 0
-12 0.0 80 0.0 0 0.0 -1 0
-35 0.0 90 0.0 30 0.0 -1 0
-5 0.2 40 0.0 0 0.0 -1 0
-45 0.0 50 0.0 40 0.0 0 1
-25 0.0 8 0.0 60 0.0 0 1
-90 0.1 2 1.0 70 0.0 0 1
-18 0.0 45 0.0 38 0.1 0 1
-7 0.0 1 1.0 55 0.0 0 1
-6 0.0 48 0.0 52 0.0 0 1
-30 0.0 0 0.0 0 0.0 0 1
-50 0.0 40 0.0 1 1.0 0 1
-20 0.0 30 0.0 2 1.0 0 1
-1 1.0 1 1.0 1 1.0 0 0
-2 1.0 1 1.0 3 1.0 0 0
-6 0.9 50 0.0 4 1.0 0 0
-12 0.8 2 1.0 3 1.0 0 0
-3 0.0 1 1.0 2 1.0 0 0
-4 0.0 2 0.9 0 0.0 0 0
-20 0.7 40 0.0 5 1.0 0 0
+# Made-up pages, one a line, as blocks in page order.  A block is written as its place (a: article
+# or main element, x: menu, advert or the like, p: paragraph or heading elsewhere, d: any other
+# element), + if it is article text or else -, its words, and the percentage of them in links.
+LABELLED_PAGES = """
+x-1/100 x-1/100 x-2/100 x-9 a+8 a+40 a+3 a+55 a+1 a+22 x-14 x-6/100 x-30
+x-12 a+60 a+20 a+18 a+90/5 a+4 x-40 x-70 x-25 x-5
+x-3/100 x-45 a+10 a+35 x-35 a+50 x-8/60 a+12/30 a+2/100 a+44 x-3/100 x-120
+a+6 a+5 a+4 a+7 a+3 x-22 x-80 x-33
+x-60 a+1 x-2/100 x-18 x-50
+a+9 a+30 a+25/40 a+16/100 a+48 a+1/100 a+1/100 a+2/100 a+1/100 x-9
+a+7 a+80 a+33 a+6/100 a+8/100 a+7/100 a+5/100 x-20 x-20
+a+1/100 a+1/100 a+2/100 a+8 a+70 a+65 a+2 a+38
+x-1/100 x-33 x-2 d+60 d+20 x-30 x-4/100
+x-2/100 x-40 d+7 d+60 d+20 d+45 d+15 d+3 d+5 d+50 x-19 x-65 x-3
+d-1/100 d-1/100 d-2/100 d+6 d+40 d+4 d+6 d+2 d+35 d+28/10 d-1/100 d-2/100 d-5
+d-2/100 d-1/100 d-3/100 p+8 p+25 p+4 p+3 p+60 p+12 p+18 d-3/100 d-2/100 d-24
+d-1/100 d-1/100 p+5 d+22 d+18 d+21 d+9 d+17 d-1/100 d-1/100 d-1/100 d-18
+x-1/100 x-20 p+9 p+50 p+6/20 p+75/8 p+5 p+30 x-50 x-22 x-8
+x-1/100 p+4 p+14 p+11 p+3 p+13 p+12 x-3/100 x-26
+x-50 d+30 x-25 d+42 x-90 d+5 d+16 d+3 x-60
+d+40 d+50 d-1/100 d-1/100
+d+60 d+20
+d+20 d+60
+d+30
+d+22 d+5 d+7
+p+12
+p+3 p+60
+p+8 p+5 p+4 p+6
+d-1/100 d-2/100 d-1/100 d-3/100 d-2/100
+d-1/100 d-3 d-2/100 d-4 d-1/100 d-6/90
+d-12/80 d-3/100 d-9/75 d-14/85 d-2/100 d-5
+d-2/100 d-20/70 d+55 d+48/12 d-20/70 d-5/100 d-7/90 d-12
+p-2/100 p-3/100 p+7 p+44 p+2 p+90 p-4/100 p-6/85 d-3/100 d-15
+d-3/100 p+10 p+38 d-5/90 p+41 d+6 p+29 p+55/30 d-8/80 d-4/100
+d-1/100 d-4/100 p+6 d+65 d+32/25 d+12 p+3 d+70 p+4 d+19 d+85 d-2/100 d-11/70 d-21
+x-5 x-15 x-55 d+8 d+19 d+130 d+1 d+2 d+1 d+90 x-2 x-150
+d-1/100 d-2/100 d-1/100 p+20
+d-2/100 d-1/100 d+25
+d-1/100 d-1/100 d+6 d+2 d+40 d+30 d-1/100 d-2/100 d-8
+d-3/100 d-1/100 p+5 p+1 p+25 p+2 p+6/100 p+31 p+5/100 p+10
+d-1/100 d-2/100 p+7 d+2 p+14 p+8/100 p+9 p+50 p+4/100 p+2 p+12 d-2/100 d-1/100 d-30
+d-1/100 d-1/100 d+9 d+1 d+3 d+80 d+2 d+26 d-4/100 d-3/100 d-2/100 d-6
+x-2/100 d+4 d+1 d+12 d+60 d+33 d-2/100 d-3/100 d-40
+p+6 p+40 p+9/100 p+35 p+3/100 p+28 p+15
+d-2/100 d-3/100 p+4 p+2 p+1 p+3 p+15 d-1/100 d-2/100 d-4
+a+4/100 a+6/100 a+5/100 a+3 a+20/100 a+1/100
+d+90 d+140 d+12
+p+200 p+15
+d+110 d+3 d+2
+d+50 d-3/100 d+70
+d+90 d+30 d-2/100 d-6/90 d+85
+p-1/100 p-1/100 p-2/100 p+40 p+95 p+6 p-2/100 p-2/100 p-1/100
+p-2/100 p+30 p+5/100 p+12 p+80 p-3/100
 """
 
 
@@ -97,32 +133,74 @@ class DecisionTree:
         return (self.below if row[self.column] <= self.cut else self.above).predict(row)
 
 
+def block_measures(blocks: list[tuple[int, float, int, int]]) -> list[tuple[float, ...]]:
+    """What the tree sees of each block of a page.
+
+    A block is given by its words, its share of words in links, its holder (1 article, -1 menu,
+    advert or the like, 0 neither) and 1 if it is a paragraph or heading.
+    """
+    sizes = [(0, 0.0), *(b[:2] for b in blocks), (0, 0.0)]
+    plain = [0 if holder < 0 else words * (1 - share) for words, share, holder, _ in blocks]
+    before = list(accumulate(plain, max, initial=0))
+    after = list(accumulate(reversed(plain), max, initial=0))[::-1]
+    return [
+        (*sizes[i + 1], *sizes[i], *sizes[i + 2], before[i], after[i + 1], *b[2:]) for i, b in enumerate(blocks)
+    ]
+
+
+@cache
 def trained_tree() -> DecisionTree:
-    """The tree for ``LABELLED_BLOCKS``."""
-    table = np.array([line.split() for line in LABELLED_BLOCKS.strip().splitlines()], dtype=float)
-    return DecisionTree(table[:, :-1], table[:, -1])
+    """The tree for ``LABELLED_PAGES``."""
+    rows, labels = [], []
+    for page in LABELLED_PAGES.strip().splitlines():
+        blocks = []
+        for place, label, words, share in re.findall(r"([axpd])([+-])(\d+)(?:/(\d+))?", page):
+            holder = {"a": 1, "x": -1}.get(place, 0)
+            blocks.append((int(words), int(share or 0) / 100, holder, int(place == "p")))
+            labels.append(label == "+")
+        rows += block_measures(blocks)
+    return DecisionTree(np.array(rows, dtype=float), np.array(labels, dtype=float))
+
+
+def names_aside(name: str, in_article: bool) -> bool:
+    """Whether a class, id or role stands for a menu, advert or the like."""
+    words = {w.lower() for w in NAME_WORD.findall(name)}
+    if "header" in words and (in_article or words & ARTICLE_WORDS):
+        return False
+    return bool(words & ASIDE_WORDS) and words <= ASIDE_WORDS | PLACE_WORDS
+
+
+class _Element:
+    """An open element: its kind (1 article, -1 aside, 0 neither) and the plain words in it."""
+
+    def __init__(self, tag: str, kind: int):
+        self.tag, self.kind, self.words = tag, kind, 0
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, linked words, holder)`` of every block with a word."""
+    """Collects ``(text, linked words, open elements, in a paragraph)`` of every block with a word."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int]] = []
+        self.blocks: list[tuple[str, int, list[_Element], bool]] = []
         self.parts: list[str] = []
-        self.linked = self.links = self.silent = 0
-        self.open: list[tuple[str, int]] = []  # open elements that hold blocks, and their kind
+        self.linked = self.links = 0
+        self.silent: list[str] = []  # open elements without text of the page
+        self.open: list[_Element] = []  # open elements that hold blocks
+        self.articles: list[tuple[_Element, list[_Element]]] = []  # with the elements around each
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            kinds = [kind for _, kind in self.open if kind]
-            self.blocks.append((text, self.linked, -1 if -1 in kinds else 1 if kinds else 0))
+            for element in self.open:
+                element.words += max(0, text.count(" ") + 1 - self.linked)
+            prose = any(e.tag in PROSE for e in self.open[-2:])
+            self.blocks.append((text, self.linked, self.open.copy(), prose))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SILENT:
-            self.silent += 1
+            self.silent.append(tag)
             return
         if tag in BLOCKS:
             self.end_block()
@@ -132,26 +210,40 @@ class _Blocks(HTMLParser):
             return
         if tag == "a":
             self.links += 1
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        kind = -1 if tag in ASIDE or names and ASIDE_NAME.search(names) else int(tag in ("article", "main"))
-        if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
+        if tag in ("p", "li") and self.open and self.open[-1].tag == tag:
             self.open.pop()  # a new paragraph or item ends the one before
+        kind = self.kind_of(tag, attrs)
         if tag in BLOCKS or kind:
-            self.open.append((tag, kind))
+            self.open.append(_Element(tag, kind))
+            if kind > 0:
+                self.articles.append((self.open[-1], self.open[:-1]))
+
+    def kind_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        if tag in ("html", "body"):
+            return 0
+        in_article = any(e.kind > 0 for e in self.open)
+        names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()]
+        if tag in ASIDE and not (tag == "header" and in_article) or any(names_aside(n, in_article) for n in names):
+            return -1
+        return int(tag in ("article", "main"))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # HTML ignores the closing slash
+        # HTML ignores the closing slash, except in drawings.
+        if tag != "svg" and "svg" not in self.silent:
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in SILENT:
-            self.silent = max(0, self.silent - 1)
+            if tag in self.silent:
+                while self.silent.pop() != tag:
+                    pass
             return
         if tag in BLOCKS:
             self.end_block()
         if tag == "a":
             self.links = max(0, self.links - 1)
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
 
@@ -161,6 +253,12 @@ class _Blocks(HTMLParser):
             if self.links:
                 self.linked += len(data.split())
 
+    def unmark_wrappers(self) -> None:
+        """Elements around the page's longest article are no asides, whatever their names."""
+        if self.articles:
+            for element in max(self.articles, key=lambda x: x[0].words)[1]:
+                element.kind = max(element.kind, 0)
+
 
 def main_text(html: str | None, tree: DecisionTree) -> str:
     """The article's blocks in page order, one per line; empty if there are none."""
@@ -168,16 +266,13 @@ def main_text(html: str | None, tree: DecisionTree) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    sizes = [(0.0, 0.0)]
-    for text, linked, _ in parser.blocks:
+    parser.unmark_wrappers()
+    blocks = []
+    for text, linked, around, prose in parser.blocks:
         words = text.count(" ") + 1
-        sizes.append((words, min(1.0, linked / words)))
-    sizes.append((0.0, 0.0))
-    return "\n".join(
-        text
-        for i, (text, _, holder) in enumerate(parser.blocks, 1)
-        if tree.predict((*sizes[i], *sizes[i - 1], *sizes[i + 1], holder))
-    )
+        kinds = {e.kind for e in around}
+        blocks.append((words, min(1.0, linked / words), -1 if -1 in kinds else int(1 in kinds), int(prose)))
+    return "\n".join(b[0] for b, row in zip(parser.blocks, block_measures(blocks)) if tree.predict(row))
 
 
 def _main_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

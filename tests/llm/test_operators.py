@@ -145,6 +145,38 @@ def test_page_text():
     assert html_text.main_text(loose, tree) == words(40, 5) + "\n" + words(50, 6)
 
 
+def test_page_text_of_unseen_pages():
+    tree = html_text.trained_tree()
+    p = {n: words(n, n) for n in (1, 2, 4, 11, 17, 20, 23, 37, 41, 60, 64)}
+    menu = "<ul><li><a href=a>Home</a><li><a href=b>About us</a><li><a href=c>Shop</a></ul>"
+
+    def text(body: str) -> list[int]:
+        """Sizes of the paragraphs kept."""
+        found = html_text.main_text(body, tree).split("\n")
+        assert not set(found) - set(p.values()) - {""}, found
+        return [len(x.split()) for x in found if x]
+
+    def divs(*sizes: int) -> str:
+        return "".join(f"<div>{p[n]}</div>" for n in sizes)
+
+    assert text(divs(60, 20)) == [60, 20]
+    assert text(menu + divs(60, 64, 41, 4)) == [60, 64, 41, 4]
+    assert text(menu + divs(4, 2, 60, 20, 4, 2, 11, 37) + menu) == [4, 2, 60, 20, 4, 2, 11, 37]
+    assert text(menu + f"<h1>{p[4]}</h1><p>{p[23]}<p>{p[2]}<p><a href=x>{p[4]}</a><p>{p[17]}") == [4, 23, 2, 4, 17]
+    assert text(menu + f"<p>{p[17]}") == [17]
+    assert text(divs(41, 37) + menu + divs(64)) == [41, 37, 64]
+    # Asides right before and after long paragraphs.
+    notice = '<div class="cookie-notice">We use cookies here</div><aside>' + "Buy this now " * 9 + "</aside>"
+    assert text(notice + divs(64, 41) + notice + divs(37) + "<footer>" + "All rights reserved " * 8 + "</footer>") == [64, 41, 37]
+    assert text(f"<article><p>{p[41]}</article><div id=comments><div class=comment-body>{'I liked it ' * 20}</div></div>") == [41]
+    # Names that only mention an aside, and asides' names on wrappers of the article.
+    assert text(f"<body class='has-sidebar search'><article><header><h1>{p[4]}</h1></header><p>{p[20]}</article>") == [4, 20]
+    assert text(f"<div class='share-price'>{p[41]}</div><div class='with-sidebar'>{p[20]}</div>") == [41, 20]
+    assert text(f"<form><div class=sidebar><main><p>{p[11]}<p>{p[1]}</main></div></form>") == [11, 1]
+    # A drawing closed by its own slash hides nothing.
+    assert text(f"<article><p>{p[11]}<svg/><p>{p[20]}<svg><title/><path/></svg><p>{p[2]}</article>") == [11, 20, 2]
+
+
 def test_near_duplicate_groups(spark, odd_texts, docs):
     for text in odd_texts:
         found = (text or "").encode().lower().split()
