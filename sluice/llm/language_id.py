@@ -88,23 +88,25 @@ def train(docs: DataFrame) -> LanguageModel:
     ``MODEL_WORDS`` words and ``MODEL_GRAMS`` n-grams.  Without labelled rows the model knows no
     language and predicts ``und``.
     """
-    labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
+    # The hash covers the text, so rows that lack or share an id are drawn like all others.
+    labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").withColumn("pick", F.xxhash64("doc_id", "text"))
     # An even draw of about twice the needed documents goes before the exact ranking, so that a
     # language with a large share of the corpus is no burden for the task that ranks it.
-    picks = stored(labelled.select("lang", "doc_id", F.xxhash64("doc_id").alias("pick")), "language_picks")
+    picks = stored(labelled.select("lang", "pick").distinct(), "language_picks")
     sizes = stored(picks.groupBy("lang").agg(F.count("*").alias("n")), "language_sizes")
     drawn = F.pmod("pick", F.lit(1 << 30)) / (1 << 30) * F.col("n") < 2 * DOCS_PER_LANGUAGE
-    by_hash = Window.partitionBy("lang").orderBy(F.pmod("pick", F.lit(1 << 30)), "doc_id")
+    by_hash = Window.partitionBy("lang").orderBy(F.pmod("pick", F.lit(1 << 30)), "pick")
     chosen = stored(
         picks.join(sizes, "lang")
         .where(drawn)
         .withColumn("place", F.row_number().over(by_hash))
         .where(F.col("place") <= DOCS_PER_LANGUAGE)
-        .select("lang", "doc_id"),
+        .select("lang", "pick"),
         "language_choice",
     )
     words = stored(
-        labelled.join(chosen, ["lang", "doc_id"], "left_semi")
+        labelled.join(chosen, ["lang", "pick"], "left_semi")
+        .dropDuplicates(["lang", "pick"])
         .select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("item"))
         .groupBy("lang", "item")
         .agg(F.count("*").alias("n")),

@@ -105,6 +105,14 @@ def test_languages(spark):
     assert language_id.train(spark.createDataFrame([], DOCS)).predict("mono") == ("und", 0.0)
 
 
+def test_languages_of_rows_without_id(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "DOCS_PER_LANGUAGE", 20)
+    rows = [(None, f"mono kata {words(3, i)}", "aa", "s", 0) for i in range(60)]
+    rows += [(i, "grund wurz", "bb", "s", 0) for i in range(60)] + [(None, "lima", "bb", "s", 0)] * 60
+    model = language_id.train(spark.createDataFrame(rows, DOCS))
+    assert [model.predict(t)[0] for t in ("kata mono", "wurz")] == ["aa", "bb"]
+
+
 def test_secrets(spark):
     # Invented credentials.
     text = 'é Password = "hunter22" token:abc AKIA' + "Q7Z2" * 4 + " " + "0af3" * 6 + " key x9Kq2LmZ8vTr4WbN7cYp3HdF end"
