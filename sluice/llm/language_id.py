@@ -2,7 +2,7 @@
 
 A known word scores by its log frequency in each language.  An unseen word falls back to its
 longest known character n-grams, from ``MAX_GRAM`` characters down to one.  The model is learned
-from labelled documents and is small: its numbers of words and n-grams are bounded.
+from labelled documents; its numbers of words and n-grams are bounded for each language.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from sluice.llm.tables import corpus_table, stored
 
 # Training reads at most this many labelled documents of each language, chosen by a hash.
 DOCS_PER_LANGUAGE = 1000
-# The most frequent words, and n-grams, that the model keeps.
+# About the most words, and n-grams, that the model keeps of each language: the most frequent ones.
 MODEL_WORDS = 100_000
 MODEL_GRAMS = 100_000
 MAX_GRAM = 5
@@ -28,22 +28,41 @@ MAX_GRAM = 5
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+class _Frequencies:
+    """Log frequencies of items per language, held only where an item occurs.
+
+    They are relative to that of an absent item, which is the same in all languages: otherwise
+    a language with few training words would win every text of unknown words.
+    """
+
+    def __init__(self, counts: pd.DataFrame, languages: list[str]):
+        counts = counts.sort_values(["item", "lang"])
+        codes, items = pd.factorize(counts["item"])
+        self.rows = {item: row for row, item in enumerate(items)}
+        self.lang = counts["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(dtype=np.int32)
+        self.first = np.searchsorted(codes, np.arange(len(items) + 1))
+        n = counts["n"].to_numpy(dtype=float)
+        totals = np.bincount(self.lang, n, len(languages)) + 0.5 * len(items)
+        absent = 0.5 / totals.max(initial=1)
+        self.gain = np.log(n / totals[self.lang] + absent) - np.log(absent)
+        self.languages = len(languages)
+
+    def score(self, rows: list[int], times: list[float]) -> np.ndarray:
+        """Sum of the items' log frequencies, each taken ``times`` times, per language."""
+        at, weights = np.array(rows, dtype=int), np.array(times, dtype=float)
+        sizes = self.first[at + 1] - self.first[at]
+        entries = np.arange(sizes.sum()) + np.repeat(self.first[at] - np.cumsum(sizes) + sizes, sizes)
+        gains = np.repeat(weights, sizes) * self.gain[entries]
+        return np.bincount(self.lang[entries], gains, self.languages)
+
+
 class LanguageModel:
     """Log frequencies of words and n-grams per language."""
 
     def __init__(self, words: pd.DataFrame, grams: pd.DataFrame):
         """Both tables hold ``item``, ``lang`` and ``n``."""
         self.languages = sorted(set(words["lang"]))
-        self.words, word_rows = self._table(words)
-        self.grams, gram_rows = self._table(grams)
-        self.word_rows, self.gram_rows = word_rows, gram_rows
-
-    def _table(self, counts: pd.DataFrame) -> tuple[dict[str, int], np.ndarray]:
-        items = {item: row for row, item in enumerate(sorted(set(counts["item"])))}
-        n = np.full((len(items), len(self.languages)), 0.5)
-        lang = counts["lang"].map({x: i for i, x in enumerate(self.languages)})
-        n[counts["item"].map(items).to_numpy(dtype=int), lang.to_numpy(dtype=int)] += counts["n"]
-        return items, np.log(n / np.maximum(n.sum(axis=0), 1))
+        self.words, self.grams = _Frequencies(words, self.languages), _Frequencies(grams, self.languages)
 
     def longest_known(self, word: str) -> list[int]:
         """Rows of the word's longest known n-grams; empty if it has none."""
@@ -52,7 +71,7 @@ class LanguageModel:
             known = [
                 row
                 for i in range(len(padded) - size + 1)
-                if (row := self.grams.get(padded[i : i + size])) is not None
+                if (row := self.grams.rows.get(padded[i : i + size])) is not None
             ]
             if known:
                 return known
@@ -68,15 +87,14 @@ class LanguageModel:
             return "und", 0.0
         rows, times, gram_rows, gram_times = [], [], [], []
         for word, n in words.items():
-            row = self.words.get(word)
+            row = self.words.rows.get(word)
             if row is not None:
                 rows.append(row)
                 times.append(n)
             elif known := self.longest_known(word):
                 gram_rows += known
                 gram_times += [n / len(known)] * len(known)
-        total = np.array(times, dtype=float) @ self.word_rows[np.array(rows, dtype=int)]
-        total += np.array(gram_times, dtype=float) @ self.gram_rows[np.array(gram_rows, dtype=int)]
+        total = self.words.score(rows, times) + self.grams.score(gram_rows, gram_times)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -84,8 +102,8 @@ class LanguageModel:
 def train(docs: DataFrame) -> LanguageModel:
     """Learn from ``docs`` (``doc_id``, ``text``, ``lang``); rows without text or lang don't count.
 
-    Reads at most ``DOCS_PER_LANGUAGE`` documents of each language and collects at most
-    ``MODEL_WORDS`` words and ``MODEL_GRAMS`` n-grams.  Without labelled rows the model knows no
+    Reads at most ``DOCS_PER_LANGUAGE`` documents of each language and collects about
+    ``MODEL_WORDS`` words and ``MODEL_GRAMS`` n-grams of each at most.  Without labelled rows the model knows no
     language and predicts ``und``.
     """
     # The hash covers the text, so rows that lack or share an id are drawn like all others.
@@ -116,16 +134,30 @@ def train(docs: DataFrame) -> LanguageModel:
         "lang", "n", F.concat(F.lit(" "), "item", F.lit(" ")).alias("padded")
     ).withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(MAX_GRAM), F.char_length("padded")))))
     starts = F.sequence(F.lit(1), F.char_length("padded") - F.col("size") + 1)
-    gram_counts = (
+    grams = stored(
         sized.withColumn("start", F.explode(starts))
         .groupBy("lang", F.substring("padded", F.col("start"), F.col("size")).alias("item"))
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n")),
+        "language_grams",
     )
+    return LanguageModel(most_frequent(words, MODEL_WORDS).toPandas(), most_frequent(grams, MODEL_GRAMS).toPandas())
+
 
-    def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
-        return counts.orderBy(F.desc("n"), "item", "lang").limit(limit).toPandas()
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """About ``limit`` rows of each ``lang`` with the highest ``n``; a hash of the item decides ties.
 
-    return LanguageModel(most_frequent(words, MODEL_WORDS), most_frequent(gram_counts, MODEL_GRAMS))
+    Ranks the few different values of ``n`` instead of all items.
+    """
+    higher = Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = (
+        counts.groupBy("lang", "n")
+        .agg(F.count("*").alias("alike"))
+        .withColumn("room", limit - F.coalesce(F.sum("alike").over(higher), F.lit(0)))
+        .where("room > 0")
+    )
+    draw = F.pmod(F.xxhash64("item"), F.lit(1 << 30)) / (1 << 30)
+    kept = counts.join(F.broadcast(levels), ["lang", "n"]).where(draw * F.col("alike") < F.col("room"))
+    return kept.select("item", "lang", "n")
 
 
 def predicted_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:

@@ -113,6 +113,15 @@ def test_languages_of_rows_without_id(spark, monkeypatch):
     assert [model.predict(t)[0] for t in ("kata mono", "wurz")] == ["aa", "bb"]
 
 
+def test_small_languages_stay_in_the_model(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MODEL_WORDS", 50)
+    monkeypatch.setattr(language_id, "MODEL_GRAMS", 400)
+    rows = [(i, words(40, i % 30), "aa", "s", 0) for i in range(200)] + [(900, "юшка мышка юшка", "zz", "s", 0)]
+    model = language_id.train(spark.createDataFrame(rows, DOCS))
+    assert model.languages == ["aa", "zz"]
+    assert [model.predict(t)[0] for t in (words(30, 4), "юшка", "мышкам")] == ["aa", "zz", "zz"]
+
+
 def test_secrets(spark):
     # Invented credentials.
     text = 'é Password = "hunter22" token:abc AKIA' + "Q7Z2" * 4 + " " + "0af3" * 6 + " key x9Kq2LmZ8vTr4WbN7cYp3HdF end"
