@@ -4,8 +4,8 @@ Three patterns name secrets of known form.  Every other long run of key characte
 a battery of randomness tests for its inferred encoding: uniform use of the alphabet
 (chi-squared), runs above and below the alphabet's middle, and serial correlation.  Ordinary text
 fails them, the more surely the longer it is, so each run gets the probability that ordinary text
-of its length would look as random, and the runs of a document are reported under control of the
-false-discovery rate.
+of its length would look as random, and the tested runs of a document are reported under control of
+the false-discovery rate.  Keys may be part of a path or a name, so parts of runs are tested too.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 KEY_RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+LETTER_BY_DIGIT = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]")
 
 # Order of the kinds where spans start together.
 KINDS = ("assign", "access", "hex", "random")
@@ -57,15 +58,33 @@ def _below(z: float) -> float:
     return 0.5 * math.erfc(-z / math.sqrt(2))
 
 
-def looks_ordinary(run: str) -> float:
-    """Probability that ordinary text of this length looks as random as ``run``; 1 if the
-    battery rejects it or its characters fit no encoding."""
-    letters, digits = sum(c.isalpha() for c in run), sum(c.isdigit() for c in run)
-    if not letters or not digits:  # words and numbers carry no encoding
-        return 1.0
-    alphabet = next((a for a in ENCODINGS if set(run) <= set(a)), None)
-    if alphabet is None:
-        return 1.0
+def encoding_of(run: str) -> str | None:
+    """The alphabet that ``run`` may be written in; null if its characters fit none."""
+    if not LETTER_BY_DIGIT.search(run):
+        return None  # words and numbers carry no encoding, also when joined by hyphens or slashes
+    return next((a for a in ENCODINGS if set(run) <= set(a)), None)
+
+
+def possible_keys(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and alphabet of each long run that fits an encoding, and of its long parts.
+
+    Parts lie between slashes or, where the whole run fits no encoding, between hyphens and underscores.
+    """
+    for m in KEY_RUN.finditer(text):
+        run, spans = m[0], {m.span()}
+        marks = ["/"] if "/" in run else []
+        if ("/" in run or "+" in run) and ("-" in run or "_" in run):
+            marks.append("_-")
+        for mark in marks:
+            spans.update((m.start() + x.start(), m.start() + x.end()) for x in re.finditer(f"[^{mark}]{{20,}}", run))
+        for start, end in sorted(spans):
+            if alphabet := encoding_of(text[start:end]):
+                yield start, end, alphabet
+
+
+def looks_ordinary(run: str, alphabet: str) -> float:
+    """Probability that ordinary text of this length looks as random in ``alphabet`` as ``run``;
+    1 if the battery rejects it."""
     n, size = len(run), len(alphabet)
     values = np.array([alphabet.index(c) for c in run], dtype=float)
     expected = n / size
@@ -101,16 +120,18 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
 
-    ranked = []
-    for m in KEY_RUN.finditer(text):
-        if not any(start < m.end() and m.start() < end for _, start, end in spans):
-            ranked.append((looks_ordinary(m[0]), *m.span()))
-    ranked.sort()
+    ranked = sorted(
+        (looks_ordinary(text[start:end], alphabet), start, end)
+        for start, end, alphabet in possible_keys(text)
+        if not any(a < end and start < b for _, a, b in spans)
+    )
     # Benjamini-Hochberg: the largest k whose k-th probability is small enough for k reports.
     reported = max(
         (k for k, x in enumerate(ranked, 1) if x[0] <= FALSE_DISCOVERIES * k / len(ranked)), default=0
     )
-    spans += [("random", start, end) for _, start, end in ranked[:reported]]
+    for _, start, end in sorted(ranked[:reported], key=lambda x: (x[1] - x[2], x[1])):
+        if not any(a < end and start < b for _, a, b in spans):  # not a part of a longer one
+            spans.append(("random", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -136,6 +136,19 @@ def test_secrets(spark):
     assert got == [None, "[SECRET]", "plain"]
 
 
+def test_short_keys_in_long_documents():
+    # Invented keys.
+    pick = random.Random(8)
+    slugs = " ".join(f"posts/{words(3, i).replace(' ', '-')}/a-page-of-the-year-{i}" for i in range(100))
+    found = {"beside": 0, "path": 0}
+    for _ in range(100):
+        key = "".join(pick.choices("0123456789ABCDEF", k=32))
+        for where, text in (("beside", f"{slugs} {key} end"), ("path", f"{slugs} my-files/of_mine/{key}/read-me end")):
+            found[where] += "[SECRET]" in secret_scan.redact(text) and key not in secret_scan.redact(text)
+    assert min(found.values()) >= 90, found
+    assert secret_scan.find_secrets(slugs) == []
+
+
 def test_archives_read_back(spark, tmp_path):
     pages = [(1, "http://a/b?c", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (2, None, None), (3, "http://a", ""), (5, "u", "same"), (4, "v", "same"), (5, "u", "same")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
