@@ -1,9 +1,9 @@
 """Find benchmark items in documents by SimHash over windows of each item's own length.
 
 A window of a document with as many words as an item gets a SimHash fingerprint.  The item's
-fingerprint is cut into byte blocks, one more than half the search radius, so a fingerprint
-within the radius agrees with it in at least one block up to one bit; looking up all blocks
-therefore misses none within the radius.  The weighted shingles of the window and the item are
+fingerprint is cut into eight byte blocks.  A fingerprint within the search radius of 23 bits agrees
+with it in at least one block up to two bits, so looking up all blocks misses none within the
+radius.  The weighted shingles of the window and the item are
 then compared exactly.
 
 Windows that hold no shingle of an item can't be similar to it and get no fingerprint.
@@ -24,16 +24,16 @@ from sluice.llm.tables import corpus_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Bits in which the fingerprints of a window and an item may differ.  Eight blocks with one
-# differing bit each guarantee 15.
-MAX_DISTANCE = 15
+# Bits in which the fingerprints of a window and an item may differ.  Eight blocks with up to two
+# differing bits each guarantee 23, which windows of the wanted similarity hardly ever exceed.
+MAX_DISTANCE = 23
 BLOCKS = 8
 
 # Items that one search holds; a larger benchmark is searched in several blocks.
 ITEMS_PER_SEARCH = 5000
 
-# All bytes within one bit of each byte.
-NEAR = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None]) <= 1
+# All bytes within two bits of each byte.
+NEAR = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None]) <= 2
 
 
 def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:

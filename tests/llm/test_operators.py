@@ -243,6 +243,16 @@ def test_benchmark_matches(spark):
     assert got == {0: [(1, 90)], 1: [], 2: [(1, 0)], 3: [(2, 1)], 4: [], 5: []}
 
 
+def test_changed_benchmark_items():
+    missed = 0
+    for i in range(1500):
+        item = words(49, i).split()
+        index = decontamination.ItemIndex([(1, " ".join(item))])
+        item[:4] = ["other"] * 4  # 41 of 45 shingles stay, a similarity of 0.84
+        missed += not index.search(" ".join(item))
+    assert missed == 0
+
+
 @pytest.mark.parametrize("most", [1000, 1])
 def test_repeated_passages(docs, odd_texts, most, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SEARCH_SEGMENTS", most)
