@@ -13,8 +13,9 @@ each link up; the pair stored at its number tells whether it is the one meant.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,9 @@ INDEXED = 4_000_000
 SLICE = 65_536
 FAN = 32
 # Characters of text that are aligned at once.
-BLOCK_CHARS = 20_000_000
+BLOCK_CHARS = 4_000_000
+# Words that are encoded at once.
+ENCODED_WORDS = 5_000
 # A pair is held as id of the first tokenizer times this plus id of the second.
 PAIR = 1 << 32
 
@@ -88,39 +91,46 @@ class AlignedWords:
 
     def __init__(self, words: list[str], tokenizers: tuple[bytes, bytes]):
         first, second = byte_tokenizer(tokenizers[0]), piece_tokenizer(tokenizers[1])
-        self.number = {word: i for i, word in enumerate(words)}
-        a, b = first.encode(words), second.encode(words)
+        self.size = len(words)
         # Words whose tokens don't give their bytes back have no alignment.
-        self.broken = set()
-        for i, word in enumerate(words):
-            data = word.encode("utf-8", "surrogatepass")
-            if b"".join([first.bytes[x] for x in a[i]]) != data or b"".join([second.bytes[x] for x in b[i]]) != data:
-                self.broken.add(word)
-                a[i], b[i] = [], []
-        self.n_a, self.n_b = (np.fromiter(map(len, x), np.int64, len(words)) for x in (a, b))
-        self.a, self.b = (np.fromiter((i for ids in x for i in ids), np.int64) for x in (a, b))
-        self.a_ends = np.cumsum(np.array(list(map(len, first.bytes)))[self.a])
-        self.b_ends = np.cumsum(np.array(list(map(len, second.bytes)))[self.b])
-        # Each stretch between neighbouring ends belongs to one token on either side: a link.
-        ends = np.union1d(self.a_ends, self.b_ends)
-        at_a, at_b = np.searchsorted(self.a_ends, ends), np.searchsorted(self.b_ends, ends)
-        self.pairs = self.a[at_a] * PAIR + self.b[at_b]
-        self.word_of_link = np.repeat(np.arange(len(words)), self.n_a)[at_a]
-        self.n_links = self.per_word(np.ones(len(ends), dtype=np.int64))
-        self.whole = np.intersect1d(self.a_ends, self.b_ends)  # where groups end
-        self.n_groups = self.per_word(np.isin(ends, self.whole).astype(np.int64))
+        self.broken = np.zeros(len(words), dtype=bool)
+        sides: tuple[list, list, list, list] = ([], [], [], [])
+        for at in range(0, max(1, len(words)), ENCODED_WORDS):
+            part = words[at : at + ENCODED_WORDS]
+            a, b = first.encode(part), second.encode(part)
+            for i, word in enumerate(part):
+                data = word.encode("utf-8", "surrogatepass")
+                if b"".join([first.bytes[x] for x in a[i]]) != data or b"".join([second.bytes[x] for x in b[i]]) != data:
+                    self.broken[at + i] = True
+                    a[i], b[i] = [], []
+            for side, ids in ((0, a), (1, b)):
+                sides[side].append(np.fromiter(chain.from_iterable(ids), np.int32))
+                sides[2 + side].append(np.fromiter(map(len, ids), np.int32, len(ids)))
+        self.a, self.b, self.n_a, self.n_b = map(np.concatenate, sides)
+        # Each stretch between neighbouring ends of tokens belongs to one token on either side: a link.
+        a_ends, b_ends = (np.cumsum(np.array(list(map(len, x.bytes)))[ids]) for x, ids in ((first, self.a), (second, self.b)))
+        ending = np.zeros(a_ends[-1] + 1 if len(a_ends) else 1, dtype=np.int8)
+        ending[a_ends] += 1
+        ending[b_ends] += 2
+        ending = ending[ending > 0]
+        of_a, of_b = ending & 1, ending >> 1
+        self.at_a, self.at_b = np.cumsum(of_a) - of_a, np.cumsum(of_b) - of_b
+        self.pairs = self.a[self.at_a] * np.int64(PAIR) + self.b[self.at_b]
+        self.whole = ending == 3  # the links that end a group
+        self.first_links = np.searchsorted(self.at_a, np.append(0, np.cumsum(self.n_a)))
+        self.n_links = np.diff(self.first_links)
+        self.n_groups = self.per_word(self.whole)
 
     def per_word(self, link_values: np.ndarray) -> np.ndarray:
         """The sum of the links' values for each word."""
-        sums = np.concatenate([[0], np.cumsum(link_values)])
-        edges = np.searchsorted(self.word_of_link, np.arange(len(self.number) + 1))
-        return sums[edges[1:]] - sums[edges[:-1]]
+        sums = np.append(0, np.cumsum(link_values, dtype=np.int64))
+        return np.diff(sums[self.first_links])
 
     def group_texts(self) -> list[str]:
         """The groups of each word, written as ``a1,a2|b1;a3|b2,b3``."""
-        a, b = list(map(str, self.a.tolist())), list(map(str, self.b.tolist()))
-        to_a = (np.searchsorted(self.a_ends, self.whole) + 1).tolist()
-        to_b = (np.searchsorted(self.b_ends, self.whole) + 1).tolist()
+        names = list(map(str, range(max(self.a.max(initial=0), self.b.max(initial=0)) + 1)))
+        a, b = ([names[i] for i in ids.tolist()] for ids in (self.a, self.b))
+        to_a, to_b = ((x[self.whole] + 1).tolist() for x in (self.at_a, self.at_b))
         groups = [
             ",".join(a[i:j]) + "|" + ",".join(b[k:n]) for i, j, k, n in zip([0, *to_a], to_a, [0, *to_b], to_b)
         ]
@@ -128,34 +138,36 @@ class AlignedWords:
         return [";".join(groups[i:j]) for i, j in zip(edges, edges[1:])]
 
 
-def _blocks(batches: Iterator[pd.Series]) -> Iterator[list[list[str]]]:
-    """The words of each text, for as many texts as are aligned at once."""
+def _blocks(batches: Iterator[pd.Series]) -> Iterator[tuple[list[str], list[np.ndarray]]]:
+    """The distinct words of as many texts as are aligned at once, and each text as numbers of words."""
+    number: defaultdict = defaultdict()
+    number.default_factory = number.__len__
     block, size = [], 0
     for texts in batches:
         for text in texts:
-            block.append(WORD.findall(" " + text) if text else [])
+            block.append(np.fromiter(map(number.__getitem__, WORD.findall(" " + text) if text else ()), np.int32))
             size += len(text or "")
             if size > BLOCK_CHARS:
-                yield block
+                yield list(number), block
+                number.clear()
                 block, size = [], 0
     if block:
-        yield block
+        yield list(number), block
 
 
 def pair_counts(texts: DataFrame, tokenizers: tuple[bytes, bytes]) -> DataFrame:
     """``pair`` and ``n``: linked ids with their number of links in a part of ``texts`` (``text``)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in _blocks(batch["text"] for batch in batches):
-            aligned = AlignedWords(list(set().union(*block)), tokenizers)
-            times: Counter = Counter()
-            for words in block:
-                if aligned.broken.isdisjoint(words):
-                    times.update(words)
-            weights = np.array([times[w] for w in aligned.number], dtype=np.int64)
+        for words, block in _blocks(batch["text"] for batch in batches):
+            aligned = AlignedWords(words, tokenizers)
+            weights = np.zeros(len(words), dtype=np.int64)
+            for text in block:
+                if not aligned.broken[text].any():
+                    np.add.at(weights, text, 1)
             pairs, place = np.unique(aligned.pairs, return_inverse=True)
             n = np.zeros(len(pairs), dtype=np.int64)
-            np.add.at(n, place, weights[aligned.word_of_link])
+            np.add.at(n, place, np.repeat(weights, aligned.n_links))
             yield pd.DataFrame({"pair": pairs[n > 0], "n": n[n > 0]})
 
     return texts.select("text").mapInPandas(count, "pair long, n long")
@@ -223,30 +235,30 @@ def align_documents(docs: DataFrame, byte_vocabulary: bytes, piece_model: bytes)
 
     def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.concat([rows_of(block) for block in _blocks([texts])])
+            yield pd.concat([rows_of(*block) for block in _blocks([texts])])
 
-    def rows_of(block: list[list[str]]) -> pd.DataFrame:
+    def rows_of(words: list[str], block: list[np.ndarray]) -> pd.DataFrame:
         index, totals, is_best = shared.value
-        aligned = AlignedWords(list(set().union(*block)), tokenizers)
+        aligned = AlignedWords(words, tokenizers)
         at = index.lookup(aligned.pairs)
         known, groups = at >= 0, aligned.group_texts()
         values = np.column_stack([
             aligned.n_a, aligned.n_b, aligned.n_groups, aligned.n_links,
-            aligned.per_word(np.where(known, np.append(is_best, False)[at], False).astype(np.int64)),
-            aligned.per_word(np.where(known, np.append(totals, 0)[at], 0)),
+            aligned.per_word(np.append(is_best, False)[at]),
+            aligned.per_word(np.append(totals, 0)[at]),
         ])
         unknown: dict[int, list[int]] = {}
-        for word, pair in zip(aligned.word_of_link[~known].tolist(), aligned.pairs[~known].tolist()):
+        for word, pair in zip(np.repeat(np.arange(len(words)), aligned.n_links)[~known].tolist(), aligned.pairs[~known].tolist()):
             unknown.setdefault(word, []).append(pair)
         rows = []
-        for words in block:
-            if not words or not aligned.broken.isdisjoint(words):
+        for text in block:
+            if not len(text) or aligned.broken[text].any():
                 rows.append((0, 0, 0, 0, 0, 0, "", []))
                 continue
-            numbers = [aligned.number[w] for w in words]
+            numbers = text.tolist()
             digest = hashlib.sha256(";".join([groups[i] for i in numbers]).encode()).hexdigest()
             rest = Counter(p for i in numbers for p in unknown.get(i, ())) if unknown else {}
-            rows.append((*values[numbers].sum(axis=0).tolist(), digest, [{"pair": p, "times": n} for p, n in rest.items()]))
+            rows.append((*values[text].sum(axis=0).tolist(), digest, [{"pair": p, "times": n} for p, n in rest.items()]))
         return pd.DataFrame(rows, columns=[*MEASURES, "groups_sha256", "rest"])
 
     align.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
