@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.subwords import WORD, byte_tokenizer, piece_tokenizer, vocabulary
+from sluice.llm.subwords import WORD, ByteTokenizer, PieceTokenizer, byte_tokenizer, piece_tokenizer, vocabulary
 from sluice.llm.tables import corpus_table, stored
 
 # Pairs that the hash numbers at most: those found in most places.  With their counts they take
@@ -33,7 +33,7 @@ INDEXED = 4_000_000
 SLICE = 65_536
 FAN = 32
 # Characters of text that are aligned at once.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 12_000_000
 # Words that are encoded at once.
 ENCODED_WORDS = 5_000
 # A pair is held as id of the first tokenizer times this plus id of the second.
@@ -98,9 +98,10 @@ class AlignedWords:
         for at in range(0, max(1, len(words)), ENCODED_WORDS):
             part = words[at : at + ENCODED_WORDS]
             a, b = first.encode(part), second.encode(part)
-            for i, word in enumerate(part):
+            same = [self._bytes(x, ids) == "".join(part).encode("utf-8", "surrogatepass") for x, ids in ((first, a), (second, b))]
+            for i, word in enumerate([] if all(same) else part):
                 data = word.encode("utf-8", "surrogatepass")
-                if b"".join([first.bytes[x] for x in a[i]]) != data or b"".join([second.bytes[x] for x in b[i]]) != data:
+                if self._bytes(first, a[i : i + 1]) != data or self._bytes(second, b[i : i + 1]) != data:
                     self.broken[at + i] = True
                     a[i], b[i] = [], []
             for side, ids in ((0, a), (1, b)):
@@ -121,6 +122,10 @@ class AlignedWords:
         self.n_links = np.diff(self.first_links)
         self.n_groups = self.per_word(self.whole)
 
+    @staticmethod
+    def _bytes(tokenizer: ByteTokenizer | PieceTokenizer, words: list[list[int]]) -> bytes:
+        return b"".join([tokenizer.bytes[i] for i in chain.from_iterable(words)])
+
     def per_word(self, link_values: np.ndarray) -> np.ndarray:
         """The sum of the links' values for each word."""
         sums = np.append(0, np.cumsum(link_values, dtype=np.int64))
