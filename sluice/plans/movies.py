@@ -7,6 +7,7 @@ the parsed films.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -300,6 +301,10 @@ def movies_db_roundtrip(
     return jdbc.read_table_in_ranges(spark, target, table, "line_id", schema=df.schema)
 
 
+# Figures that split the exported films into parts to read back: most films have one of them.
+EXPORT_RANGES = ["IMDB_Votes", "Worldwide_Gross", "US_Gross", "Production_Budget", "Running_Time_min"]
+
+
 def export_fanout(
     spark: SparkSession,
     parsed: DataFrame,
@@ -318,8 +323,10 @@ def export_fanout(
     stored = spark.read.parquet(parquet_path)
     files.write_delimited(stored, tsv_path, files.LEGACY_TSV, mode="overwrite")
     jdbc.write_table(stored, target, table, mode="overwrite")
-    # The films have no key; rows without votes are read with the first range.
-    return jdbc.read_table_in_ranges(spark, target, table, "IMDB_Votes", schema=schemas.MOVIE)
+    # The films have no key, and few of them have most of the votes and takings.
+    ranges = max(jdbc.MIN_RANGES, math.ceil(stored.count() / jdbc.ROWS_PER_RANGE))
+    parts = jdbc.balanced_predicates(stored, EXPORT_RANGES, ranges)
+    return jdbc.read_table_in_parts(spark, target, table, parts, schema=schemas.MOVIE)
 
 
 def movies_export_fanout(

@@ -5,7 +5,7 @@ carriage return is not part of a line; lines that are then empty are skipped.  O
 are split at the separator by Spark's CSV parser, where a field wrapped in double quotes
 loses the quotes and may hold separators.  An empty or missing field is null.  Typed fields
 convert strictly: dates must match the pattern as real calendar dates, numbers must be plain
-decimal numbers.  ``corrupt`` holds the line when it has another number of fields than the
+decimal numbers within the type's range.  ``corrupt`` holds the line when it has another number of fields than the
 schema, or when a non-empty field fails to convert (that field is then null).
 
 The split runs once per line with ``from_csv`` into text fields; conversions are built-in
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.dates import PATTERN_SHAPES
-from sluice.sources.json_lines import parsed_once
+from sluice.sources.json_lines import finite, parsed_once
 from sluice.sources.landed import without_trailing_cr
 
 CORRUPT = "corrupt"
@@ -43,7 +43,9 @@ def _convert(text: Column, data_type: T.DataType, date_format: str) -> Column:
         return F.when(text.rlike(shape), parsed) if shape else parsed
     if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return F.when(text.rlike(INTEGER_NUMBER), text.try_cast(data_type))
-    if isinstance(data_type, (T.FloatType, T.DoubleType, T.DecimalType)):
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast(data_type)))
+    if isinstance(data_type, T.DecimalType):
         return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast(data_type))
     return text.try_cast(data_type)
 

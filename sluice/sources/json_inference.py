@@ -3,9 +3,8 @@
 Only lines that are exactly one JSON object (single-quoted strings allowed) contribute.  A
 column is ``bigint`` when every non-null value is a 64-bit integer, ``double`` when all are
 numbers and one has a fraction, ``boolean`` when all are booleans and ``string`` otherwise or
-when every value is null; date-like text stays text.  Whole numbers of over 38 digits count as
-fractions.  Columns are sorted by name in
-code-point order.  A ``_corrupt_record`` column is added when any non-blank line is not one
+when every value is null; date-like text stays text.  An integer beyond 64 bits, however long, makes
+the column ``string`` unless it also has fractions.  Columns are sorted by name in code-point order.  A ``_corrupt_record`` column is added when any non-blank line is not one
 object.
 
 The pass is one aggregation: each line is read into a map of key to ``variant`` value with
@@ -40,19 +39,17 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FRACTION_PREFIXES = ("DECIMAL", "DOUBLE", "FLOAT")
 
 
-def inferred_type(variant_type: str, has_wide_integer: bool = False) -> T.DataType:
+def inferred_type(variant_type: str, has_wide_integer: bool = False, has_fraction: bool = True) -> T.DataType:
     """The column type for a merged variant type name.
 
     ``has_wide_integer`` tells of a whole number beyond 64 bits, which only a double column can
     hold, and only beside fractions.
     """
     name = variant_type.upper()
-    if has_wide_integer and name.startswith("DECIMAL") and name.endswith(",0)"):
-        return T.StringType()
     if name in _INTEGER_TYPES:
         return T.LongType()
     if name.startswith(_FRACTION_PREFIXES):
-        return T.DoubleType()
+        return T.StringType() if has_wide_integer and not has_fraction else T.DoubleType()
     if name == "BOOLEAN":
         return T.BooleanType()
     return T.StringType()
@@ -73,13 +70,21 @@ def infer_json_lines_schema(spark: SparkSession, lines: DataFrame) -> T.StructTy
     placeholder = F.create_map(F.lit(""), F.lit(None).cast("variant"))
     parsed = F.from_json(value, "map<string,variant>", _READ_OPTIONS)
     entries = F.when(is_object, F.coalesce(parsed, F.create_map())).otherwise(placeholder)
-    pairs = non_blank_lines(lines).select(
-        is_object.alias("is_object"), F.explode(entries).alias("key", "v")
+    # Spark holds integers of over 38 digits as doubles, so the few lines with that many digits in a
+    # row are also read as text.
+    as_text = F.when(value.rlike("[0-9]{39}"), F.from_json(value, "map<string,string>", _READ_OPTIONS))
+    pairs = (
+        non_blank_lines(lines)
+        .select(is_object.alias("is_object"), as_text.alias("texts"), F.explode(entries).alias("key", "v"))
+        .withColumn("kind", F.schema_of_variant("v"))
     )
-    beyond_64_bits = F.schema_of_variant("v").startswith("DECIMAL") & F.try_variant_get("v", "$", "bigint").isNull()
+    long_integer = F.col("kind").startswith("DOUBLE") & F.coalesce(F.col("texts")[F.col("key")].rlike(r"^-?[0-9]+$"), F.lit(False))
+    beyond_64_bits = F.col("kind").startswith("DECIMAL") & F.try_variant_get("v", "$", "bigint").isNull()
+    whole_decimal = F.col("kind").startswith("DECIMAL") & F.col("kind").endswith(",0)")
     merged = pairs.groupBy("is_object", "key").agg(
         F.expr("schema_of_variant_agg(v)").alias("variant_type"),
-        (F.count_if(beyond_64_bits) > 0).alias("has_wide_integer"),
+        (F.count_if(beyond_64_bits | long_integer) > 0).alias("has_wide_integer"),
+        (F.count_if(F.col("kind").rlike("^(DECIMAL|DOUBLE|FLOAT)") & ~whole_decimal & ~long_integer) > 0).alias("has_fraction"),
     )
     fields = {}
     other_lines = False
@@ -88,7 +93,8 @@ def infer_json_lines_schema(spark: SparkSession, lines: DataFrame) -> T.StructTy
         if not row["is_object"]:
             other_lines = True
             continue
-        fields[row["key"]] = T.StructField(row["key"], inferred_type(row["variant_type"], row["has_wide_integer"]))
+        found = inferred_type(row["variant_type"], row["has_wide_integer"], row["has_fraction"])
+        fields[row["key"]] = T.StructField(row["key"], found)
     if other_lines:
         fields.setdefault(CORRUPT_RECORD, T.StructField(CORRUPT_RECORD, T.StringType()))
     return T.StructType([fields[name] for name in sorted(fields)])

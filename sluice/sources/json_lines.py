@@ -3,7 +3,9 @@
 Each non-blank landed line must be exactly one JSON object.  Strings may use double or
 single quotes; key names must be quoted and are matched exactly; unknown keys are ignored.
 A field is null when it is absent, null or does not convert to its declared type (a quoted
-number, a fraction for an integer type, an integer out of range, a date in another form).
+number, a fraction for an integer type, a number out of the type's range, a date in another form).
+A string field takes any value: text as it is, anything else as JSON text, with fractions written
+as Spark writes doubles.
 The ``corrupt`` column holds the raw line when the line is not one object or any present
 non-null field failed to convert.  A line that is not one object has every field null; a
 failed field alone is null and the other fields keep their values.
@@ -55,6 +57,11 @@ def single_json_value(value: Column) -> Column:
     return F.coalesce(alone & (~F.contains(value, F.lit("]")) | followed), F.lit(False))
 
 
+def finite(number: Column) -> Column:
+    """The floating-point number, or null if it is infinite."""
+    return F.when(F.abs(number) != float("inf"), number)
+
+
 def lines_parsed(lines: DataFrame) -> DataFrame:
     """The landed lines the parser turns into rows: every non-blank line, one row each."""
     return non_blank_lines(lines)
@@ -119,6 +126,10 @@ def parse_json_lines(
             resolved = F.col(f"_date_{f.name}")
             failed = failed | (raw.isNotNull() & resolved.isNull())
             raw = resolved
+        elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            # The reader turns a number out of range into infinity.
+            failed = failed | F.coalesce(F.abs(raw) == float("inf"), F.lit(False))
+            raw = finite(raw)
         fields.append(F.when(one_value, raw).cast(f.dataType).alias(f.name))
 
     out = [*[F.col(k) for k in keep], *fields]

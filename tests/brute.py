@@ -165,6 +165,10 @@ def _float32(text: str) -> float:
     return float(np.float32(float(text)))
 
 
+def _in_range(number: float):
+    return (None, True) if abs(number) == float("inf") else (number, False)
+
+
 def convert(value, kind: str):
     """(converted, failed) of one present JSON value under a declared kind."""
     if value is None:
@@ -172,7 +176,9 @@ def convert(value, kind: str):
     if kind == "string":
         if isinstance(value, str):
             return value, False
-        raise NotImplementedError("non-string value in a string field")
+        if isinstance(value, bool):
+            return str(value).lower(), False
+        return (value.text if value.is_int else value), False  # a fraction may be written in another way
     if kind in ("bigint", "int"):
         if isinstance(value, Num) and value.is_int:
             n = int(value.text)
@@ -181,9 +187,9 @@ def convert(value, kind: str):
                 return n, False
         return None, True
     if kind == "double":
-        return (float(value.text), False) if isinstance(value, Num) else (None, True)
+        return _in_range(float(value.text)) if isinstance(value, Num) else (None, True)
     if kind == "float":
-        return (_float32(value.text), False) if isinstance(value, Num) else (None, True)
+        return _in_range(_float32(value.text)) if isinstance(value, Num) else (None, True)
     if kind == "date":
         d = _iso_date(value) if isinstance(value, str) else None
         return (d, d is None)
@@ -248,7 +254,8 @@ def parse_stock_line(line_no: int, value: str):
     price = None
     if price_text is not None:
         if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", price_text):
-            price = _float32(price_text)
+            price, overflow = _in_range(_float32(price_text))
+            failed |= overflow
         else:
             failed = True
     return {"symbol": symbol, "date": date, "price": price, "corrupt": line if failed else None}

@@ -292,6 +292,34 @@ def test_balanced_jdbc_ranges_split_dense_keys_evenly(spark):
     assert jdbc.range_predicates("k", [5, 3, 5]) == ['"k" < 3 OR "k" IS NULL', '"k" >= 3 AND "k" < 5', '"k" >= 5']
 
 
+def test_exported_films_are_read_back_in_even_parts(spark, scratch):
+    from sluice.plans import movies
+
+    # Made-up films: few have most of the votes, and a third have none.
+    rows = [(f"f{i}", 10_000_000 if i % 50 == 0 else i % 7 * i if i % 3 else None, i * i if i % 2 else None) for i in range(2000)]
+    films = spark.createDataFrame(rows, "Title string, IMDB_Votes int, Worldwide_Gross long")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.MOVIE if f.name not in films.columns]
+    films = films.select("*", *missing).select(*schemas.MOVIE.fieldNames())
+    back = movies.export_fanout(spark, films, scratch, embedded_database("even_parts"), table="films")
+    sizes = back.rdd.glom().map(len).collect()
+    assert sum(sizes) == 2000 and max(sizes) <= 2 * 2000 / 4, sizes
+    assert sorted(r.Title for r in back.collect()) == sorted(r[0] for r in rows)
+
+
+def test_repeated_tasks_write_no_row_twice(spark):
+    target = embedded_database("repeated_tasks")
+    rows = spark.range(0, 100, 1, 4).selectExpr("id", "concat('n', id) AS name")
+    jdbc.write_table(rows.limit(0), target, "once", mode="overwrite")
+    jdbc.stage_rows(rows, target, "staged", {})
+    # Two tasks run again after their commit.
+    jdbc.stage_rows(rows.where("id < 50"), target, "staged", {})
+    jdbc.move_staged_rows(spark, target, "staged", "once", rows.columns)
+    jdbc.write_table(rows, target, "once", mode="ignore")
+    assert sorted(r.id for r in jdbc.read_table(spark, target, "once").collect()) == list(range(100))
+    jdbc.write_table(rows, target, "once", mode="append")
+    assert jdbc.read_table(spark, target, "once").count() == 200
+
+
 def test_release_dates_take_only_string_values(spark):
     from sluice.plans import movies
 
@@ -462,10 +490,30 @@ def test_integers_beyond_64_bits_are_inferred_as_text(spark):
     from sluice.sources.json_inference import infer_json_lines_schema
 
     # Numbers made up for the test.
+    long = "9" * 60
     lines = [
         '{"wide":12345678901234567890,"mixed":12345678901234567890,"whole":1.0,"edge":9223372036854775807}',
         '{"wide":1,"mixed":0.5,"whole":2,"edge":null}',
+        f'{{"long":-{long},"long and fraction":{long},"long fraction":{long}.5,"text":"{long}"}}',
+        '{"long":1,"long and fraction":0.5,"long fraction":1,"text":"x"}',
     ]
     schema = infer_json_lines_schema(spark, landed_lines(spark, lines))
     types = {f.name: f.dataType.simpleString() for f in schema}
-    assert types == {"wide": "string", "mixed": "double", "whole": "double", "edge": "bigint"}
+    assert types == {
+        "wide": "string", "mixed": "double", "whole": "double", "edge": "bigint",
+        "long": "string", "long and fraction": "double", "long fraction": "double", "text": "string",
+    }
+
+
+def test_numbers_out_of_range_are_flagged(spark):
+    from sluice.plans.common import parse_cars, parse_stocks
+
+    # Lines made up for the test.
+    lines = ['{"Name": 5, "Acceleration": 1e400}', '{"Name": {"a": [1]}, "Displacement": -1e400}', '{"Acceleration": 1e300}']
+    got = parse_cars(landed_lines(spark, lines)).orderBy("line_id").collect()
+    assert [(r.Name, r.Acceleration, r.Displacement, r.corrupt) for r in got] == [
+        ("5", None, None, lines[0]), ('{"a":[1]}', None, None, lines[1]), (None, 1e300, None, None),
+    ]
+    prices = ["symbol,date,price", "A,Jan 3 2000," + "9" * 50, "A,Jan 3 2000,1" + "0" * 38]
+    got = parse_stocks(landed_lines(spark, prices)).orderBy("line_id").collect()
+    assert [(r.price is None, r.corrupt) for r in got] == [(True, prices[1]), (False, None)]

@@ -89,25 +89,16 @@ car_lines = st.builds(
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return a == b or (math.isnan(a) and math.isnan(b))
+    if isinstance(b, brute.Num):
+        return float(a) == float(b.text)
     return a == b
 
 
 @SETTINGS
 @given(st.lists(car_lines, min_size=1, max_size=200))
 def test_car_lines_follow_the_rules(spark, lines):
-    # Values other than strings in a string field convert to their text in Spark; the rules
-    # leave that case open, so such lines are not generated for string fields.
-    usable = []
-    for line in lines:
-        try:
-            obj = brute.one_object(line)
-        except brute.Bad:
-            usable.append(line)
-            continue
-        if all(isinstance(obj.get(k), (str, type(None))) for k in ("Name", "Origin")):
-            usable.append(line)
-    got = {r.line_id: r.asDict() for r in parse_cars(landed_lines(spark, usable)).collect()}
-    for i, line in enumerate(usable, start=1):
+    got = {r.line_id: r.asDict() for r in parse_cars(landed_lines(spark, lines)).collect()}
+    for i, line in enumerate(lines, start=1):
         expected = brute.parse_json_line(line, brute.CAR_KINDS)
         if expected is None:
             assert i not in got
@@ -117,8 +108,11 @@ def test_car_lines_follow_the_rules(spark, lines):
 
 
 plain_fields = st.text(alphabet="ABCkv .;$/-0123456789", max_size=12)
+quoted_fields = st.text(alphabet='A1 ,."\\\\', max_size=8).map(lambda f: '"' + f.replace('"', '""') + '"')
 stock_fields = st.one_of(
     plain_fields,
+    quoted_fields,
+    st.sampled_from(["9" * 50, "-" + "9" * 39 + ".5", "1" + "0" * 38]),  # beyond and within a float's range
     plain_fields.map(lambda f: f'"{f}"'),
     st.builds(lambda a, b: f'"{a},{b}"', plain_fields, plain_fields),
     st.builds(
@@ -154,19 +148,11 @@ movie_values = st.one_of(
     st.none(), st.integers(-(2**33), 2**33), float_values, st.booleans(), date_texts,
     st.text(alphabet="abcXYZ '\"", max_size=6),
 )
-def _text_in_string_fields(fields: dict) -> dict:
-    kinds = brute.MOVIE_KINDS
-    return {
-        k: str(v) if kinds.get(k) == "string" and v is not None and not isinstance(v, str) else v
-        for k, v in fields.items()
-    }
 
 
 movie_lines = st.builds(
     _line,
-    st.dictionaries(st.sampled_from(list(brute.MOVIE_KINDS)), movie_values, max_size=8).map(
-        _text_in_string_fields
-    ),
+    st.dictionaries(st.sampled_from(list(brute.MOVIE_KINDS)), movie_values, max_size=8),
     st.sampled_from(["double", "single"]),
     st.sampled_from(["", "", "", "}", "]", ","]),
 )
