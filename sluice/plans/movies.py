@@ -19,6 +19,7 @@ from sluice.functions.dates import parse_date_text
 from sluice.functions.totals import null_safe_total, strict_total
 from sluice.operators import projection, rows
 from sluice.operators.quality import require_well_formed
+from sluice.operators.similar import one_edit_pairs
 from sluice.plans.common import MOVIE_FIELDS, RELEASE_DATES, jdbc_target, landed, movies, parse_movies
 from sluice.plans.statements import (
     MOVIE_KINDS,
@@ -253,6 +254,22 @@ def movies_json_to_parquet(spark: SparkSession, folder: str, out: str | None = N
     return spark.read.parquet(out)
 
 
+def movies_title_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Film titles that differ by one character, with the number of different films under each.
+
+    ``digits_differ`` marks titles that differ in their number, as parts of a series do.
+    """
+    films = movies_distinct_rows(spark, folder).where("Title IS NOT NULL")
+    counts = films.groupBy("Title").agg(F.count("*").alias("films"))
+    pairs = one_edit_pairs(counts, "Title")
+    for side in "ab":
+        pairs = pairs.join(counts.select(F.col("Title").alias(side), F.col("films").alias(f"films_{side}")), side)
+    digits = [F.regexp_replace(side, "[^0-9]", "") for side in "ab"]
+    return pairs.select(
+        F.col("a").alias("title_a"), F.col("b").alias("title_b"), "films_a", "films_b", (digits[0] != digits[1]).alias("digits_differ")
+    )
+
+
 def movies_iso_json_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parsed films written as JSON with ISO dates and read back with the declared schema."""
     out = out or run_folder(spark, "movies_iso_json_export")

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from sluice.plans import audit, cars, employees, movies, quarantine, stocks, texts
+from sluice.plans import audit, cars, employees, movies, price_history, quarantine, stocks, texts
 from sluice.plans.common import embedded_database
 from sluice.sources import jdbc
 
@@ -60,6 +60,19 @@ def test_stock_rows(spark, folder):
     assert _spark(stocks.stocks_quarantine(spark, folder)) == _duck(folder, stocks.STOCK_QUARANTINE_SQL)
 
 
+HISTORY_JOBS = [
+    (price_history.stock_price_versions, price_history.PRICE_VERSIONS_SQL),
+    (price_history.stock_trading_gaps, price_history.TRADING_GAPS_SQL),
+    (price_history.stock_price_outliers, price_history.PRICE_OUTLIERS_SQL),
+    (employees.employees_rehired, employees.REHIRED_STAFF_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", HISTORY_JOBS, ids=[j.__name__ for j, _ in HISTORY_JOBS])
+def test_history_jobs(spark, folder, job, sql):
+    assert _spark(job(spark, folder)) == _duck(folder, sql)
+
+
 JSON_JOBS = [
     (cars.cars_json_ingest, cars.CAR_ROWS_SQL),
     (cars.cars_drop_malformed, cars.WELL_FORMED_CARS_SQL),
