@@ -9,6 +9,7 @@ the article's blocks from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -30,6 +31,15 @@ BLOCKS = {
     "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "td", "th",
     "tr", "ul",
 }
+# Controls hold no blocks, so a block ends one that lacks its end tag.
+CONTROLS = {"button", "select"}
+# Elements that end an open one of the second group, unless one of the third is open within.
+IMPLIED_ENDS = [
+    ({"li"}, {"li"}, {"ul", "ol", "menu"}),
+    ({"dt", "dd"}, {"dt", "dd"}, {"dl"}),
+    ({"td", "th"}, {"td", "th"}, {"table"}),
+    ({"tr"}, {"tr"}, {"table"}),
+]
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 ASIDE = {"nav", "footer", "header", "aside", "form", "menu", "dialog"}
 # Elements that hold running text.
@@ -171,34 +181,56 @@ def names_aside(name: str, in_article: bool) -> bool:
 
 
 class _Element:
-    """An open element: its kind (1 article, -1 aside, 0 neither) and the plain words in it."""
+    """An element that holds blocks: its kind (1 article, -1 aside, 0 neither) and the plain words in it."""
 
-    def __init__(self, tag: str, kind: int):
-        self.tag, self.kind, self.words = tag, kind, 0
+    def __init__(self, tag: str, kind: int, parent: _Element | None, words_before: int):
+        self.tag, self.kind, self.parent, self.words = tag, kind, parent, -words_before
+        self.in_article = kind > 0 or parent is not None and parent.in_article
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(text, linked words, open elements, in a paragraph)`` of every block with a word."""
+    """Collects ``(text, linked words, innermost element, in a paragraph)`` of every block with a word."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, list[_Element], bool]] = []
+        self.blocks: list[tuple[str, int, _Element | None, bool]] = []
         self.parts: list[str] = []
-        self.linked = self.links = 0
+        self.linked = self.links = self.words = 0
         self.silent: list[str] = []  # open elements without text of the page
         self.open: list[_Element] = []  # open elements that hold blocks
-        self.articles: list[tuple[_Element, list[_Element]]] = []  # with the elements around each
+        self.opened: Counter = Counter()  # how many of each tag are open
+        self.elements: list[_Element] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            for element in self.open:
-                element.words += max(0, text.count(" ") + 1 - self.linked)
+            self.words += max(0, text.count(" ") + 1 - self.linked)
             prose = any(e.tag in PROSE for e in self.open[-2:])
-            self.blocks.append((text, self.linked, self.open.copy(), prose))
+            self.blocks.append((text, self.linked, self.open[-1] if self.open else None, prose))
         self.parts, self.linked = [], 0
 
+    def close_to(self, depth: int) -> None:
+        """End the open elements from ``depth`` on."""
+        while len(self.open) > depth:
+            element = self.open.pop()
+            element.words += self.words
+            self.opened[element.tag] -= 1
+
+    def close_implied(self, tag: str) -> None:
+        """End the elements that HTML ends when ``tag`` begins."""
+        if tag in ("p", "li") and self.open and self.open[-1].tag == tag:
+            self.close_to(len(self.open) - 1)
+        for starts, ended, limits in IMPLIED_ENDS:
+            if tag in starts and any(self.opened[x] for x in ended):
+                depth = len(self.open) - 1
+                while depth >= 0 and self.open[depth].tag not in ended | limits:
+                    depth -= 1
+                if depth >= 0 and self.open[depth].tag in ended:
+                    self.close_to(depth)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in BLOCKS:
+            self.end_controls()
         if tag in SILENT:
             self.silent.append(tag)
             return
@@ -210,18 +242,21 @@ class _Blocks(HTMLParser):
             return
         if tag == "a":
             self.links += 1
-        if tag in ("p", "li") and self.open and self.open[-1].tag == tag:
-            self.open.pop()  # a new paragraph or item ends the one before
+        self.close_implied(tag)
         kind = self.kind_of(tag, attrs)
         if tag in BLOCKS or kind:
-            self.open.append(_Element(tag, kind))
-            if kind > 0:
-                self.articles.append((self.open[-1], self.open[:-1]))
+            self.elements.append(_Element(tag, kind, self.open[-1] if self.open else None, self.words))
+            self.open.append(self.elements[-1])
+            self.opened[tag] += 1
+
+    def end_controls(self) -> None:
+        while self.silent and self.silent[-1] in CONTROLS:
+            self.silent.pop()
 
     def kind_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         if tag in ("html", "body"):
             return 0
-        in_article = any(e.kind > 0 for e in self.open)
+        in_article = bool(self.open) and self.open[-1].in_article
         names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()]
         if tag in ASIDE and not (tag == "header" and in_article) or any(names_aside(n, in_article) for n in names):
             return -1
@@ -233,6 +268,8 @@ class _Blocks(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in BLOCKS:
+            self.end_controls()
         if tag in SILENT:
             if tag in self.silent:
                 while self.silent.pop() != tag:
@@ -242,10 +279,11 @@ class _Blocks(HTMLParser):
             self.end_block()
         if tag == "a":
             self.links = max(0, self.links - 1)
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                break
+        if self.opened[tag]:
+            depth = len(self.open) - 1
+            while self.open[depth].tag != tag:
+                depth -= 1
+            self.close_to(depth)
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
@@ -253,25 +291,36 @@ class _Blocks(HTMLParser):
             if self.links:
                 self.linked += len(data.split())
 
-    def unmark_wrappers(self) -> None:
-        """Elements around the page's longest article are no asides, whatever their names."""
-        if self.articles:
-            for element in max(self.articles, key=lambda x: x[0].words)[1]:
-                element.kind = max(element.kind, 0)
+    def finish(self) -> None:
+        """End the page, and let each element's kind cover all in it; asides count before articles.
+
+        Elements around the page's longest article are no asides, whatever their names.
+        """
+        self.close()
+        self.end_block()
+        self.close_to(0)
+        longest = max((e for e in self.elements if e.kind > 0), key=lambda e: e.words, default=None)
+        around = longest.parent if longest else None
+        while around:
+            around.kind, around = max(around.kind, 0), around.parent
+        for element in self.elements:  # parents come first
+            outer = element.parent.kind if element.parent else 0
+            element.kind = -1 if -1 in (element.kind, outer) else max(element.kind, outer)
 
 
 def main_text(html: str | None, tree: DecisionTree) -> str:
-    """The article's blocks in page order, one per line; empty if there are none."""
+    """The article's blocks in page order, one per line; empty if there are none.
+
+    Broken markup is read as browsers do: end tags may be missing or too many.  Time grows in
+    proportion to the page.
+    """
     parser = _Blocks()
     parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    parser.unmark_wrappers()
+    parser.finish()
     blocks = []
-    for text, linked, around, prose in parser.blocks:
+    for text, linked, holder, prose in parser.blocks:
         words = text.count(" ") + 1
-        kinds = {e.kind for e in around}
-        blocks.append((words, min(1.0, linked / words), -1 if -1 in kinds else int(1 in kinds), int(prose)))
+        blocks.append((words, min(1.0, linked / words), holder.kind if holder else 0, int(prose)))
     return "\n".join(b[0] for b, row in zip(parser.blocks, block_measures(blocks)) if tree.predict(row))
 
 

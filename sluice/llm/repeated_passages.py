@@ -158,18 +158,26 @@ def _runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _find_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["gram", "segment", "start", "n"]
+
+    def rows() -> pd.DataFrame:
+        sizes = [len(x[0]) for x in found]
+        return pd.DataFrame(
+            dict(zip(columns, map(np.concatenate, zip(*found)))) | {"key": np.repeat(keys, sizes), "rows": np.repeat(copies, sizes)}
+        )
+
     for batch in batches:
-        found, keys, size = [], [], 0
-        for key, text in zip(batch["key"], batch["text"]):
+        found, keys, copies, size = [], [], [], 0
+        for key, text, n in zip(batch["key"], batch["text"], batch["rows"]):
             for segments in segments_of(text.encode("utf-8", "surrogatepass")):
                 found.append(segments)
-                keys.append(np.full(len(segments[0]), key))
+                keys.append(key)
+                copies.append(n)
                 size += len(segments[0])
             if size > ROWS_OUT:
-                yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))) | {"key": np.concatenate(keys)})
-                found, keys, size = [], [], 0
+                yield rows()
+                found, keys, copies, size = [], [], [], 0
         if found:
-            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))) | {"key": np.concatenate(keys)})
+            yield rows()
 
 
 def _cut_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -249,15 +257,17 @@ def _remove(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataF
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``key``, ``start``, ``n``: runs of windows of ``docs`` (``key``, ``text``) that also start
-    elsewhere.  Rows with equal keys must have equal texts."""
-    texts = docs.where(F.octet_length("text") >= MIN_BYTES)
+    """``key``, ``start``, ``n``: runs of windows of ``docs`` that also start elsewhere.
+
+    ``docs`` has a ``text`` of at least ``MIN_BYTES`` for each distinct ``key``, and the number of ``rows`` it stands for.
+    """
+    texts = docs
     segments = stored(
-        texts.mapInPandas(_find_segments, "key long, gram long, segment long, start int, n int"), "segments"
+        texts.mapInPandas(_find_segments, "key long, gram long, segment long, start int, n int, rows long"), "segments"
     )
     distinct = stored(
         segments.groupBy("gram", "segment").agg(
-            F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("at")
+            F.sum("rows").alias("copies"), F.min(F.struct("key", "start", "n")).alias("at")
         ),
         "distinct_segments",
     )
@@ -300,14 +310,26 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     ``n_bytes`` is the text's size in UTF-8, ``n_removed`` the removed bytes, ``n_spans`` the
     number of removed runs and ``kept_sha256`` the hash of the remaining bytes.  Passages don't
     cross texts; they are judged on the input and may overlap.  A null text is empty.  Repeated
-    rows repeat each other's passages.
+    rows repeat each other's passages.  Other columns stay as they are, but for those with the names
+    of the four results, which are replaced.  An empty table gives no row.
     """
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    spans = repeated_windows(keyed.select("key", "text")).groupBy("key").agg(
+    results = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in results]).alias("row")
+    keyed = docs.select(row, "text", F.xxhash64("doc_id", "text").alias("key"))
+    # Of rows that repeat each other as a whole one is searched, and nothing remains of any.
+    long = keyed.where(F.octet_length("text") >= MIN_BYTES).select("key", "text")
+    repeated = stored(long.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1"), "repeated_rows")
+    single = long.join(repeated, "key", "left_anti").withColumn("rows", F.lit(1).cast("long"))
+    first = long.join(repeated, "key").dropDuplicates(["key"])
+    spans = repeated_windows(single.unionByName(first)).groupBy("key").agg(
         F.collect_list(F.struct("start", "n")).alias("spans")
     )
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.octet_length("text") - MIN_BYTES + 1).alias("n")))
+    found = keyed.join(repeated, "key", "left_anti").join(spans, "key", "left").select("row", "text", "spans").unionByName(
+        keyed.join(repeated, "key", "left_semi").select("row", "text", whole.alias("spans"))
+    )
     result = F.pandas_udf(_remove, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")("text", "spans")
-    return keyed.join(spans, "key", "left").select(*docs.columns, result.alias("result")).select(*docs.columns, "result.*")
+    return found.select("row", result.alias("result")).select("row.*", "result.*")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

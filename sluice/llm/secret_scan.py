@@ -44,9 +44,13 @@ ENCODINGS = (
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz-_",
 )
+# The alphabet of runs of letters alone.  Those in one case are words far too often to be tested.
+BOTH_CASES = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 # Chi-squared distance per character of ordinary text and identifiers from a uniform alphabet.
 TEXT_DISTANCE = 1.5
+# The same for joined words of letters alone, as in ``valueOfTheFirstRow``, from ``BOTH_CASES``.
+WORDS_DISTANCE = 1.3
 # Randomness tests reject a run below this p-value.
 NOT_RANDOM = 0.001
 # Share of reported random runs in a document that may be ordinary text.
@@ -61,7 +65,8 @@ def _below(z: float) -> float:
 def encoding_of(run: str) -> str | None:
     """The alphabet that ``run`` may be written in; null if its characters fit none."""
     if not LETTER_BY_DIGIT.search(run):
-        return None  # words and numbers carry no encoding, also when joined by hyphens or slashes
+        # Words and numbers carry no encoding, also when joined by hyphens or slashes.
+        return BOTH_CASES if run.isalpha() and not run.islower() and not run.isupper() else None
     return next((a for a in ENCODINGS if set(run) <= set(a)), None)
 
 
@@ -106,12 +111,15 @@ def looks_ordinary(run: str, alphabet: str) -> float:
     if min(uniform, runs, correlation) < NOT_RANDOM / 3:  # the least of three tests
         return 1.0
     # Ordinary text has a chi-squared value that grows with its length.
-    ordinary = free + n * TEXT_DISTANCE * size / 16
+    ordinary = free + n * (WORDS_DISTANCE if alphabet == BOTH_CASES else TEXT_DISTANCE * size / 16)
     return _below((chi - ordinary) / math.sqrt(2 * (free + 2 * (ordinary - free))))
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    """Spans ``(kind, start, end)`` in code points, end exclusive, by start and then kind."""
+    """Spans ``(kind, start, end)`` in code points, end exclusive, by start and then kind.
+
+    Null and empty texts have none.  Time grows in proportion to the text.
+    """
     text = text or ""
     spans = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6] if (
         "=" in text or ":" in text
@@ -120,17 +128,21 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         spans += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
 
+    taken = bytearray(len(text))  # characters that belong to a span
+    for _, start, end in spans:
+        taken[start:end] = b"\x01" * (end - start)
     ranked = sorted(
         (looks_ordinary(text[start:end], alphabet), start, end)
         for start, end, alphabet in possible_keys(text)
-        if not any(a < end and start < b for _, a, b in spans)
+        if taken.find(1, start, end) < 0
     )
     # Benjamini-Hochberg: the largest k whose k-th probability is small enough for k reports.
     reported = max(
         (k for k, x in enumerate(ranked, 1) if x[0] <= FALSE_DISCOVERIES * k / len(ranked)), default=0
     )
     for _, start, end in sorted(ranked[:reported], key=lambda x: (x[1] - x[2], x[1])):
-        if not any(a < end and start < b for _, a, b in spans):  # not a part of a longer one
+        if taken.find(1, start, end) < 0:  # not a part of a longer one
+            taken[start:end] = b"\x01" * (end - start)
             spans.append(("random", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

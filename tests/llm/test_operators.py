@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -270,3 +271,56 @@ def test_repeated_passages(docs, odd_texts, most, monkeypatch):
         runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
         r = got[i]
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (len(b), gone.sum(), runs, hashlib.sha256(kept).hexdigest())
+
+
+def test_repeated_rows_lose_everything(spark):
+    # Made-up rows: many equal ones, and columns with names that the search uses.
+    passage = words(60, 31)
+    long = words(2000, 30) + "!" + passage
+    rows = [(1, long, 7, "k", 5)] * 3000 + [(2, words(90, 32) + "?" + passage + words(40, 33), 8, None, 6), (3, "short", 9, "k", 7), (3, "short", 9, "k", 7)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, key long, result string, spans int")
+    found = repeated_passages.remove_repeated_passages(frame.withColumn("n_bytes", F.lit("clash")))
+    got = Counter((r.doc_id, r.n_bytes - r.n_removed, r.n_spans, r.key, r.result, r.spans) for r in found.drop("text").collect())
+    kept = len(words(90, 32) + "?" + words(40, 33))
+    assert len(passage) > 200 and got == {(1, 0, 1, 7, "k", 5): 3000, (2, kept, 1, 8, None, 6): 1, (3, 5, 0, 9, "k", 7): 2}
+    assert repeated_passages.remove_repeated_passages(frame.limit(0)).count() == 0
+
+
+def fastest(find, text: str) -> float:
+    times = []
+    for _ in range(3):
+        start = time.perf_counter()
+        find(text)
+        times.append(time.perf_counter() - start)
+    return min(times)
+
+
+def test_time_grows_with_the_text():
+    # Made-up pages without end tags, and a list of invented keys.
+    tree = html_text.trained_tree()
+    pick = random.Random(6)
+    keys = ["password=hunter%04d %s" % (i, "".join(pick.choices("0123456789ABCDEF", k=32))) for i in range(4000)]
+    for find, parts in (
+        (lambda t: html_text.main_text(t, tree), ["<tr><td>one cell<td>another<dt>x<dd>y"] * 6000),
+        (lambda t: html_text.main_text(t, tree), ["<div>deeper <b>and</b> deeper"] * 6000),
+        (secret_scan.find_secrets, keys),
+    ):
+        assert fastest(find, " ".join(parts)) < 6 * fastest(find, " ".join(parts[: len(parts) // 4])) + 0.05
+
+
+def test_missing_end_tags():
+    tree = html_text.trained_tree()
+    a, b, c = words(30, 40), words(45, 41), words(25, 42)
+    page = f"<article><p>{a}<button>Share<p>{b}<select><option>x<div>{c}</div></article>"
+    assert html_text.main_text(page, tree) == "\n".join([a, b, c])
+    table = f"<article><table><tr><td>{a}<td>{b}<tr><td>{c}</table></article>"
+    assert html_text.main_text(table, tree) == "\n".join([a, b, c])
+
+
+def test_keys_of_letters_alone():
+    # Invented keys, and joined words that look like names in programs.
+    pick = random.Random(12)
+    letters = secret_scan.BOTH_CASES
+    found = [bool(secret_scan.find_secrets("key " + "".join(pick.choices(letters, k=48)))) for _ in range(100)]
+    names = ["".join(w.capitalize() for w in words(7, i).split()) for i in range(300)]
+    assert sum(found) > 90 and sum(bool(secret_scan.find_secrets(f"a {n} b")) for n in names) <= 3
