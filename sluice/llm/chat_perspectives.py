@@ -15,7 +15,8 @@ from sluice.llm.tables import corpus_table
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 
-# Dialogues longer than this many turns are rendered as consecutive parts.
+# Dialogues longer than this many turns are rendered as consecutive parts, each headed by the system
+# turns before it.
 PART_TURNS = 512
 
 
@@ -34,7 +35,8 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     System turns stay system turns and are nobody's perspective, so a dialogue of system turns
     alone gives no row.  A null role is the speaker ``unknown``, a null text is empty, turns
     without a number follow the numbered ones of part 0, ties are ordered by speaker and text,
-    repeated turns are all rendered, and turns without ``conv_id`` belong to no dialogue.
+    repeated turns are all rendered, and turns without ``conv_id`` belong to no dialogue.  Other columns
+    are ignored, and an empty table gives no row.
     """
     said = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
@@ -43,6 +45,9 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
         _plain(F.col("text")).alias("said"),
         F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).cast("long").alias("part"),
     )
+    later = said.where("part > 0").select("conv_id", F.col("part").alias("later")).distinct()
+    instructions = said.where("speaker = 'system'").join(later, "conv_id").where("later > part")
+    said = said.unionByName(instructions.withColumn("part", F.col("later")).drop("later"))
     speakers = (
         said.where(F.col("speaker") != "system")
         .select("conv_id", F.col("speaker").alias("perspective"))

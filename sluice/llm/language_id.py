@@ -83,7 +83,8 @@ class LanguageModel:
         An unseen word scores by the mean of its longest known n-grams.
         """
         words = Counter(LETTERS.findall((text or "").lower()))
-        if not words or not self.languages:
+        # Signs such as a half or a raised two count as parts of words but are no letters.
+        if not self.languages or not any(c.isalpha() for word in words for c in word):
             return "und", 0.0
         rows, times, gram_rows, gram_times = [], [], [], []
         for word, n in words.items():

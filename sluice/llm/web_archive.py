@@ -11,6 +11,8 @@ are the separator, so the part files are plain WARC files.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -25,6 +27,9 @@ RECORD_END = "\r\n\r\n"
 # Captures in one archive file at most; an archive is read by one task.
 CAPTURES_PER_FILE = 2000
 
+# What a revisit record has in common with the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -38,7 +43,8 @@ def sha1_base32(value: Column) -> Column:
 
 def _record(kind: str | Column, record_id: Column, headers: list[tuple[str, Column]], block: Column) -> Column:
     """One WARC record without its final blank lines; headers with a null value are left out."""
-    lines = [("WARC-Type", F.lit(kind) if isinstance(kind, str) else kind), ("WARC-Record-ID", record_id), *headers]
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    lines = [("WARC-Type", F.lit(kind) if isinstance(kind, str) else kind), ("WARC-Record-ID", record_id), ("WARC-Date", now), *headers]
     lines.append(("Content-Length", F.octet_length(block).cast("string")))
     text = F.concat_ws("\r\n", F.lit("WARC/1.1"), *[F.concat(F.lit(f"{name}: "), value) for name, value in lines])
     return F.concat(text, F.lit(RECORD_END), block)
@@ -50,8 +56,8 @@ def write_archives(pages: DataFrame, folder: str, min_shared_bytes: int = 0) ->
     Of captures with the same payload of at least ``min_shared_bytes`` bytes, the one with the
     largest ``page_id`` is the response and the others revisit it.  A null payload is empty, a
     null url is left out.  Repeated rows are captures of their own; those that share the largest
-    id are all responses.  ``WARC-Refers-To`` names the page of the response, which starts the
-    response's record id.
+    id are all responses.  ``pages`` must give the same rows in the same order each time, as stored data
+    does, since record ids number them.  An empty table gives archives without a record.
     """
     captures = pages.select(
         F.monotonically_increasing_id().alias("capture"),
@@ -62,14 +68,19 @@ def write_archives(pages: DataFrame, folder: str, min_shared_bytes: int = 0) ->
     shared = stored(
         captures.where(F.col("bytes") >= min_shared_bytes)
         .groupBy("digest")
-        .agg(F.max("page_id").alias("first_page"), F.count("*").alias("n"))
+        .agg(F.max(F.struct("page_id", "capture")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n"),
         "shared_payloads",
     )
-    first = F.when(F.col("page_id") < F.col("first_page"), F.col("first_page"))
-    page = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")))
-    name = F.concat(page, F.lit(":"), F.col("capture").cast("string"))
+
+    def named(page: str, capture: str) -> Column:
+        number = F.coalesce(F.col(page).cast("string"), F.lit("none"))
+        return F.concat(F.lit("<urn:page:"), number, F.lit(":"), F.col(capture).cast("string"))
+
+    earlier = F.coalesce(F.col("page_id") < F.col("first.page_id"), F.col("first.page_id").isNotNull())
+    first = F.when(earlier, F.concat(named("first.page_id", "first.capture"), F.lit(">")))
+    name = named("page_id", "capture")
     main = F.concat(name, F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes").cast("string"), F.lit(RECORD_END))
     path = F.coalesce(F.regexp_extract("url", r"^[a-z]+://[^/]*(/[^#\s]*)", 1), F.lit(""))
@@ -81,7 +92,8 @@ def write_archives(pages: DataFrame, folder: str, min_shared_bytes: int = 0) ->
         [
             target,
             ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
-            ("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("refers_to").cast("string"), F.lit(">"))),
+            ("WARC-Refers-To", F.col("refers_to")),
+            ("WARC-Profile", F.when(F.col("refers_to").isNotNull(), F.lit(SAME_PAYLOAD))),
             ("Content-Type", F.lit("application/http; msgtype=response")),
         ],
         F.concat(http, F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(""))),
@@ -114,23 +126,29 @@ HEADER = re.compile(rb"([!-9;-~]+):[ \t]*([^\r\n]*)")
 
 
 def parse_archive(content: bytes, with_payload: bool = True) -> Iterator[tuple]:
-    """The records of one WARC file, framed by their ``Content-Length`` alone."""
+    """The records of one WARC file, framed by their ``Content-Length`` alone.
+
+    A response's size and digest are those of the payload found, a revisit's those it states.
+    """
     at = 0
     while at < len(content):
         body = content.index(b"\r\n\r\n", at) + 4
         head = {k.lower(): v.decode() for k, v in HEADER.findall(content, at, body)}
         end = body + int(head[b"content-length"])
         kind, size, payload, page = head[b"warc-type"], None, None, None
+        digest = head.get(b"warc-payload-digest", "").removeprefix("sha1:") or None
         if kind in ("response", "revisit"):
             start = content.index(b"\r\n\r\n", body, end) + 4
-            size = int(dict((k.lower(), v) for k, v in HEADER.findall(content, body, start))[b"content-length"])
-            payload = content[start:end] if with_payload and kind == "response" else None
+            if kind == "response":
+                payload = content[start:end]
+                size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+            else:
+                size = int(dict((k.lower(), v) for k, v in HEADER.findall(content, body, start))[b"content-length"])
         elif kind == "metadata":
             page = dict(HEADER.findall(content, body, end)).get(b"page", b"").decode() or None
         yield (
             kind, head[b"warc-record-id"], head.get(b"warc-concurrent-to"), head.get(b"warc-refers-to"),
-            head.get(b"warc-target-uri"), head.get(b"warc-payload-digest", "").removeprefix("sha1:") or None,
-            page, size, payload,
+            head.get(b"warc-target-uri"), digest, page, size, payload if with_payload else None,
         )
         at = end + 4
 
@@ -175,6 +193,6 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "response.payload_bytes",
         "response.payload_digest",
         F.col("response.type").alias("record_type"),
-        F.regexp_extract("response.refers_to", r"(\d+)>$", 1).try_cast("long").alias("refers_to"),
+        F.regexp_extract("response.refers_to", r":(-?\d+):\d+>$", 1).try_cast("long").alias("refers_to"),
         "response.url",
     )

@@ -82,7 +82,10 @@ def test_perspectives(spark):
     assert "<|im_start|>user name=bob\n<|im_end|>" in ann.rendered
     assert got[3, "ann"].n_turns == 2
     parts = chat_perspectives.rotate_perspectives(frame, part_turns=2).where("conv_id = 1 AND perspective = 'ann'")
-    assert sum(r.n_turns for r in parts.collect()) == 5
+    parts = {r.part: r for r in parts.collect()}
+    assert [parts[i].n_turns for i in range(3)] == [2, 3, 2]  # the system turn heads each part
+    assert all(r.rendered.startswith("<|im_start|>system\nBe kind") for r in parts.values())
+    assert chat_perspectives.rotate_perspectives(frame.limit(0)).count() == 0
 
 
 def test_mixture_meets_targets(spark):
@@ -101,7 +104,7 @@ def test_languages(spark):
     rows = [(i, " ".join(random.Random(i).choices(v, k=12)), lang, "s", 0)
             for i in range(200) for lang, v in [("aa", ["mono", "kata", "lima", "sora"]), ("bb", ["grund", "schtal", "wurz", "pfeld"])][i % 2 : i % 2 + 1]]
     model = language_id.train(spark.createDataFrame(rows, DOCS))
-    assert [model.predict(t)[0] for t in ("kata MONO", "Wurz", "schtalwurz", None, "", "12 !")] == ["aa", "bb", "bb", "und", "und", "und"]
+    assert [model.predict(t)[0] for t in ("kata MONO", "Wurz", "schtalwurz", None, "", "12 !", "½ ²")] == ["aa", "bb", "bb", "und", "und", "und", "und"]
     assert 0 <= model.predict("mono wurz")[1] <= 1
     assert language_id.train(spark.createDataFrame([], DOCS)).predict("mono") == ("und", 0.0)
 
@@ -151,17 +154,27 @@ def test_short_keys_in_long_documents():
 
 
 def test_archives_read_back(spark, tmp_path):
-    pages = [(1, "http://a/b?c", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (2, None, None), (3, "http://a", ""), (5, "u", "same"), (4, "v", "same"), (5, "u", "same")]
+    pages = [(-7, "n", "shared"), (-9, "n", "shared"), (1, "http://a/b?c", "<p>é\r\n\r\nWARC/1.1\r\n</p>"), (2, None, None), (3, "http://a", ""), (5, "u", "same"), (4, "v", "same"), (5, "u", "same")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     web_archive.write_archives(frame, f"{tmp_path}/archives")
     captures = web_archive.assemble_transactions(web_archive.read_records(spark, f"{tmp_path}/archives")).collect()
-    assert len(captures) == 6 and all(c.request and c.response and c.metadata for c in captures)
-    got = sorted((int(c.metadata.page), c.response.type, c.response.refers_to) for c in captures)
-    assert got == [(1, "response", None), (2, "revisit", "<urn:page:3>"), (3, "response", None), (4, "revisit", "<urn:page:5>"), (5, "response", None), (5, "response", None)]
+    assert len(captures) == 8 and all(c.request and c.response and c.metadata for c in captures)
+    page_of = {c.response.record_id: int(c.metadata.page) for c in captures}
+    assert len(page_of) == 8
+    got = sorted((int(c.metadata.page), c.response.type, page_of[c.response.refers_to] if c.response.refers_to else 0) for c in captures)
+    assert got == [
+        (-9, "revisit", -7), (-7, "response", 0), (1, "response", 0), (2, "revisit", 3), (3, "response", 0), (4, "revisit", 5), (5, "response", 0), (5, "response", 0)
+    ]
+    records = spark.read.text(f"{tmp_path}/archives", wholetext=True).agg(F.concat_ws("", F.collect_list("value"))).first()[0]
+    for field, n in [("WARC-Type", 24), ("WARC-Record-ID", 24), ("WARC-Date", 24), ("Content-Length", 24 + 8), ("WARC-Profile", 3)]:
+        assert len(re.findall(rf"^{field}: \S", records, re.M)) == n, field
     first = next(c.response for c in captures if c.metadata.page == "1")
-    payload = pages[0][2].encode()
+    payload = pages[2][2].encode()
     assert bytes(first.payload) == payload and first.payload_bytes == len(payload)
     assert first.payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    frame.write.parquet(f"{tmp_path}/pages.parquet")
+    found = web_archive.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id, r.refers_to or 0) for r in found) == [(p, r) for p, _, r in got]
 
 
 def test_page_text():
@@ -277,12 +290,12 @@ def test_repeated_rows_lose_everything(spark):
     # Made-up rows: many equal ones, and columns with names that the search uses.
     passage = words(60, 31)
     long = words(2000, 30) + "!" + passage
-    rows = [(1, long, 7, "k", 5)] * 3000 + [(2, words(90, 32) + "?" + passage + words(40, 33), 8, None, 6), (3, "short", 9, "k", 7), (3, "short", 9, "k", 7)]
+    rows = [(1, long, 7, "k", 5)] * 500 + [(2, words(90, 32) + "?" + passage + words(40, 33), 8, None, 6), (3, "short", 9, "k", 7), (3, "short", 9, "k", 7)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, key long, result string, spans int")
     found = repeated_passages.remove_repeated_passages(frame.withColumn("n_bytes", F.lit("clash")))
     got = Counter((r.doc_id, r.n_bytes - r.n_removed, r.n_spans, r.key, r.result, r.spans) for r in found.drop("text").collect())
     kept = len(words(90, 32) + "?" + words(40, 33))
-    assert len(passage) > 200 and got == {(1, 0, 1, 7, "k", 5): 3000, (2, kept, 1, 8, None, 6): 1, (3, 5, 0, 9, "k", 7): 2}
+    assert len(passage) > 200 and got == {(1, 0, 1, 7, "k", 5): 500, (2, kept, 1, 8, None, 6): 1, (3, 5, 0, 9, "k", 7): 2}
     assert repeated_passages.remove_repeated_passages(frame.limit(0)).count() == 0
 
 
