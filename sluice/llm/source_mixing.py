@@ -8,6 +8,8 @@ fitting, so its cost depends on their number and not on the documents.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,15 @@ def tempered_shares(cells: DataFrame, column: str, power: float) -> DataFrame:
     return totals.join(F.broadcast(whole)).select(column, (F.col("mass") / F.col("whole")).alias("share"))
 
 
+def given_shares(cells: DataFrame, column: str, weights: dict[str, float]) -> DataFrame:
+    """Target shares (``column``, ``share``) proportional to ``weights``, over the values that the cells have."""
+    spark = cells.sparkSession
+    wanted = spark.createDataFrame([(v, float(w)) for v, w in weights.items() if w > 0], f"{column} string, mass double")
+    present = cells.select(column).distinct().join(F.broadcast(wanted), column)
+    whole = present.agg(F.sum("mass").alias("whole"))
+    return present.join(F.broadcast(whole)).select(column, (F.col("mass") / F.col("whole")).alias("share"))
+
+
 def rake(
     cells: DataFrame,
     shares: dict[str, DataFrame],
@@ -49,7 +60,7 @@ def rake(
 
     Each step scales the weights of one dimension to its targets.  Targets that no weights can
     meet together, because cells are missing, end after ``max_sweeps`` with the last dimension
-    met.  Weights sum to 1.
+    met and a warning.  Weights sum to 1.  Cells whose value has no target share are left out.
     """
     names = cells.columns
     fitted = stored(cells.withColumn("weight", F.col("tokens").cast("double")), "raking")
@@ -66,14 +77,24 @@ def rake(
         furthest = fitted.agg(F.max("off")).first()[0]
         if furthest is None or furthest <= tolerance:
             break
+    else:
+        warnings.warn(f"a share is still {furthest:.1%} off its target after {max_sweeps} sweeps", stacklevel=2)
     return fitted.select(*names, "weight")
 
 
 def sample_mixture(
-    docs: DataFrame, powers: dict[str, float] = SHARE_POWERS, seed: int = 17
+    docs: DataFrame,
+    powers: dict[str, float] = SHARE_POWERS,
+    seed: int = 17,
+    targets: dict[str, dict[str, float]] | None = None,
+    topic: Column | None = None,
 ) -> DataFrame:
     """Sample ``docs`` (``doc_id``, ``text``, ``source``, ``lang``) to the target shares.
 
+    ``targets`` gives weights for the values of ``source``, ``lang`` or ``topic``; values without one
+    are left out.  Other dimensions get shares proportional to their tokens to a power of ``powers``.
+    ``topic`` is the documents' topic; by default it is derived from the text.
+
     The sample has about as many tokens as the input.  ``rate`` is the calibrated expected number
     of uses of a document and ``copies`` the drawn one: its whole part, and one more with the
     probability of the rest.  Documents drawn zero times are left out; the others keep all their
@@ -81,7 +102,7 @@ def sample_mixture(
 
     The draw depends on the document's id, text and the seed alone, so repeated rows share it and
     a rerun gives the same sample.  A null source or language is the value ``unknown`` in the
-    shares.  A document without a word weighs one token.
+    shares.  A document without a word weighs one token.  An empty table gives no row.
     """
     added = ["topic", "tokens", "rate", "copies"]
     text = F.coalesce("text", F.lit(""))
@@ -89,7 +110,7 @@ def sample_mixture(
     counted = docs.select(
         *[F.col(f"`{c}`") for c in docs.columns if c not in added],
         *known,
-        topic_of(text).alias("topic"),
+        F.coalesce(topic_of(text) if topic is None else topic, F.lit("unknown")).alias("topic"),
         F.greatest(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(1)).cast("long").alias("tokens"),
     )
     cells = stored(
@@ -97,7 +118,10 @@ def sample_mixture(
         .agg(F.sum("tokens").alias("tokens")),
         "mixture_cells",
     )
-    shares = {c: stored(tempered_shares(cells, c, power), "shares") for c, power in powers.items()}
+    targets = targets or {}
+    shares = {c: tempered_shares(cells, c, power) for c, power in powers.items() if c not in targets}
+    shares |= {c: given_shares(cells, c, weights) for c, weights in targets.items()}
+    shares = {c: stored(share, "shares") for c, share in shares.items()}
     whole = cells.agg(F.sum("tokens").alias("whole"))
     rates = stored(
         rake(cells, shares)

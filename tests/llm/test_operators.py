@@ -100,6 +100,22 @@ def test_mixture_meets_targets(spark):
     assert source_mixing.sample_mixture(frame.limit(0)).count() == 0
 
 
+def test_mixture_meets_given_targets(spark):
+    rows = [(i, words(20 + i % 7, i), ["en", "de", "fr"][i * i % 11 % 3], ["a", "b"][i % 7 < 2], 0) for i in range(3000)]
+    frame = spark.createDataFrame(rows, DOCS).withColumn("subject", F.concat(F.lit("t"), F.col("doc_id") % 3))
+    targets = {"source": {"a": 1, "b": 1}, "lang": {"en": 2, "de": 5, "fr": 3, "xx": 9}, "topic": {"t0": 0.6, "t1": 0.4}}
+    sample = source_mixing.sample_mixture(frame, targets=targets, topic=F.col("subject")).toPandas()
+    sample["used"] = sample["tokens"] * sample["copies"]
+    for column, shares in [("source", [0.5, 0.5]), ("lang", [0.5, 0.2, 0.3]), ("topic", [0.6, 0.4])]:
+        found = sample.groupby(column)["used"].sum() / sample["used"].sum()
+        names = {"source": ["a", "b"], "lang": ["de", "en", "fr"], "topic": ["t0", "t1"]}[column]
+        assert list(found.index) == names and np.allclose(found, shares, atol=0.04), found
+    impossible = spark.createDataFrame([("a", "x", 1), ("b", "y", 1)], "source string, lang string, tokens long")
+    shares = {"source": {"a": 1, "b": 1}, "lang": {"x": 1, "y": 9}}
+    with pytest.warns(UserWarning, match="off its target"):
+        source_mixing.rake(impossible, {c: source_mixing.given_shares(impossible, c, w) for c, w in shares.items()}, max_sweeps=2)
+
+
 def test_languages(spark):
     rows = [(i, " ".join(random.Random(i).choices(v, k=12)), lang, "s", 0)
             for i in range(200) for lang, v in [("aa", ["mono", "kata", "lima", "sora"]), ("bb", ["grund", "schtal", "wurz", "pfeld"])][i % 2 : i % 2 + 1]]
