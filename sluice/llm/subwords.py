@@ -7,12 +7,14 @@ with a task; the file itself is read by the driver alone.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
 from pathlib import Path
 
 import sentencepiece
+import tiktoken
 import tokenizers
 
 # Letters: word characters but digits, the underscore and superscript digits.
@@ -22,6 +24,11 @@ PRETOKEN = re.compile(rf" *(?:{LETTER}+|(?:[^\w ]+|[\d_²³¹]+)+)| +")
 # Words with the white space before them.  A carriage return doesn't end a word, since pieces may end with one.
 WORD = re.compile(r"\s*\S+(?:\r\s*\S*)*|\s+")
 
+# How byte-level vocabularies split a text before they merge bytes.
+BYTE_LEVEL_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Characters up to which a word takes the faster of two equal encoders.
+SHORT_WORD = 200
+
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
     """The vocabulary file ``name`` in ``folder``, or in the folder that ``TOKENIZER_DIR`` names."""
@@ -72,10 +79,19 @@ class ByteTokenizer:
         self.bytes = [b""] * self.model.get_vocab_size()
         for token, i in self.model.get_vocab().items():
             self.bytes[i] = bytes(byte_of[c] for c in token) if set(token) <= byte_of.keys() else token.encode()
+        plain = json.loads(vocabulary)["model"]
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in plain["merges"]]
+        if [plain["vocab"][m] for m in merged] != list(range(256, 256 + len(merged))):
+            raise ValueError("the vocabulary's ids don't follow the order of its merges")
+        ranks = {self.bytes[i]: i for i in plain["vocab"].values() if i < 256 + len(merged)}
+        self.short = tiktoken.Encoding("short words", pat_str=BYTE_LEVEL_PARTS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, parts: list[str]) -> list[list[int]]:
         """Token ids of words of texts, as ``WORD`` finds them."""
-        return [x.ids for x in self.model.encode_batch_fast(parts, add_special_tokens=False)]
+        return [
+            self.short.encode_ordinary(p) if len(p) <= SHORT_WORD else self.model.encode(p, add_special_tokens=False).ids
+            for p in parts
+        ]
 
 
 @lru_cache(maxsize=4)
