@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice import schemas
-from sluice.plans.common import landed, parse_cars, parse_movies, parse_stocks
+from sluice.plans.common import CAR_FIELDS, MOVIE_FIELDS, landed, parse_cars, parse_movies, parse_stocks
 from sluice.plans.statements import CAR_KINDS, MOVIE_KINDS, json_lines_sql
 from sluice.plans.stocks import STOCK_ROWS_SQL
 from sluice.plans.texts import text_lines
-from sluice.sources.json_inference import is_one_object
+from sluice.sources.json_inference import READ_OPTIONS, is_one_object
 from sluice.sources.json_lines import CORRUPT, JSON_OPTIONS
 
 _INGESTED = " UNION ALL ".join(
@@ -148,3 +148,41 @@ def json_field_profile(spark: SparkSession, folder: str) -> DataFrame:
         profile = profile_fields(lines, parse(lines, keep=("value",), corrupt=None), schema)
         parts.append(profile.select(F.lit(source).alias("source"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def key_types(lines: DataFrame) -> DataFrame:
+    """Every top-level ``field`` and value ``type`` in landed JSON ``lines``, with how often and since when it came.
+
+    Only lines that are exactly one object count.  A number is an ``integer`` when written without
+    decimal point and exponent.
+    """
+    value = F.col("value")
+    one = lines.where(is_one_object(value))
+    texts = F.from_json(value, "map<string,string>", READ_OPTIONS)
+    found = one.select(
+        "line_id", "file_name", "landed_at", texts.alias("texts"),
+        F.explode(F.from_json(value, "map<string,variant>", READ_OPTIONS)).alias("field", "v"),
+    ).withColumn("kind", F.schema_of_variant("v"))
+    kind = F.coalesce("kind", F.lit("VOID"))
+    written_whole = F.col("texts")[F.col("field")].rlike("^-?[0-9]+$")
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    type_name = F.when(F.lit(False), "")
+    for start, name in names.items():
+        type_name = type_name.when(kind.startswith(start), name)
+    type_name = type_name.when(written_whole, "integer").otherwise("fraction")
+    landing = F.struct("landed_at", "line_id", "file_name")
+    return (
+        found.groupBy("field", type_name.alias("type"))
+        .agg(F.count("*").alias("lines"), F.min(landing).alias("first"), F.max("landed_at").alias("last_landed_at"))
+        .select("field", "type", "lines", F.col("first.file_name").alias("first_file"), F.col("first.landed_at").alias("first_landed_at"), "last_landed_at")
+    )
+
+
+def json_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key and value type that the landed JSON files brought, and which file brought it first."""
+    sources = {"car_json": CAR_FIELDS, "more_car_json": CAR_FIELDS, "movie_json": MOVIE_FIELDS}
+    found = [
+        key_types(landed(spark, folder, table)).select(F.lit(table).alias("source"), "*", F.col("field").isin(fields).alias("declared"))
+        for table, fields in sources.items()
+    ]
+    return found[0].unionByName(found[1]).unionByName(found[2])

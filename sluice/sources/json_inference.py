@@ -27,7 +27,8 @@ from sluice.sources.landed import non_blank_lines
 
 CORRUPT_RECORD = "_corrupt_record"
 
-_READ_OPTIONS = {
+# How JSON lines are read before their types are known.
+READ_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "false",
     "allowNumericLeadingZeros": "false",
@@ -68,11 +69,11 @@ def infer_json_lines_schema(spark: SparkSession, lines: DataFrame) -> T.StructTy
     value = F.col("value")
     is_object = is_one_object(value)
     placeholder = F.create_map(F.lit(""), F.lit(None).cast("variant"))
-    parsed = F.from_json(value, "map<string,variant>", _READ_OPTIONS)
+    parsed = F.from_json(value, "map<string,variant>", READ_OPTIONS)
     entries = F.when(is_object, F.coalesce(parsed, F.create_map())).otherwise(placeholder)
     # Spark holds integers of over 38 digits as doubles, so the few lines with that many digits in a
     # row are also read as text.
-    as_text = F.when(value.rlike("[0-9]{39}"), F.from_json(value, "map<string,string>", _READ_OPTIONS))
+    as_text = F.when(value.rlike("[0-9]{39}"), F.from_json(value, "map<string,string>", READ_OPTIONS))
     pairs = (
         non_blank_lines(lines)
         .select(is_object.alias("is_object"), as_text.alias("texts"), F.explode(entries).alias("key", "v"))

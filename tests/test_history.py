@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import brute
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators.similar import one_edit_pairs
-from sluice.plans import movies, price_history, stocks
+from sluice.plans import audit, film_records, movies, price_history, stocks
+from sluice.plans.common import landed
 
 
 def test_prices_known_in_the_past(spark):
@@ -68,3 +70,34 @@ def test_title_variants(spark, data_dir, name):
     }
     got = movies.movies_title_variants(spark, str(data_dir / name)).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_films_merged_in_several_runs(spark, data_dir, scratch):
+    lines = landed(spark, str(data_dir / "sf0.001"), "movie_json")
+    middle = lines.approxQuantile("line_id", [0.5], 0.01)[0]
+    film_records.merge_films(lines.where(F.col("line_id") <= middle), f"{scratch}/first")
+    film_records.merge_films(lines.where(F.col("line_id") > middle), f"{scratch}/second", f"{scratch}/first")
+    again = film_records.merge_films(lines, f"{scratch}/third", f"{scratch}/second")
+    once = film_records.merge_films(lines, f"{scratch}/once")
+    assert sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
+    assert spark.read.parquet(f"{scratch}/once_review").where("Title IS NOT NULL AND Release_Date IS NOT NULL").count() == 0
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_key_types(spark, data_dir, name):
+    def type_of(value) -> str:
+        if isinstance(value, brute.Num):
+            return "integer" if value.is_int else "fraction"
+        return {str: "string", bool: "boolean", dict: "object", list: "array", type(None): "null"}[type(value)]
+
+    want: dict[tuple, list] = {}
+    for table in ("car_json", "more_car_json", "movie_json"):
+        for r in landed(spark, str(data_dir / name), table).collect():
+            try:
+                fields = brute.one_object(r.value or "")
+            except brute.Bad:
+                continue
+            for field, value in fields.items():
+                want.setdefault((table, field, type_of(value)), []).append((r.landed_at, r.line_id, r.file_name))
+    got = {(r.source, r.field, r.type): (r.lines, r.first_file, r.last_landed_at) for r in audit.json_schema_drift(spark, str(data_dir / name)).collect()}
+    assert got == {k: (len(v), min(v)[2], max(v)[0]) for k, v in want.items()}

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from sluice.plans import audit, cars, employees, movies, price_history, quarantine, stocks, texts
+from sluice.plans import audit, cars, employees, film_records, movies, price_history, quarantine, stocks, texts
 from sluice.plans.common import embedded_database
 from sluice.sources import jdbc
 
@@ -64,6 +64,7 @@ HISTORY_JOBS = [
     (price_history.stock_price_versions, price_history.PRICE_VERSIONS_SQL),
     (price_history.stock_trading_gaps, price_history.TRADING_GAPS_SQL),
     (price_history.stock_price_outliers, price_history.PRICE_OUTLIERS_SQL),
+    (film_records.movies_current_records, film_records.CURRENT_FILMS_SQL),
     (employees.employees_rehired, employees.REHIRED_STAFF_SQL),
 ]
 
