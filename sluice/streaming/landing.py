@@ -29,6 +29,10 @@ from sluice import schemas
 from sluice.sources.text_files import BATCH_ID_STRIDE, file_columns, number_lines
 
 BATCH = "batch_id"
+# Versions of a table that are kept while a stream replaces it batch by batch: readers of a
+# version have the time of this many batches to finish.
+VERSIONS = 4
+SLOT = "slot"
 
 
 @dataclass(frozen=True)
@@ -46,28 +50,45 @@ class LandedIngest:
     landing_format: str = "lines"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition: str = BATCH) -> None:
+    """Store what one batch adds to the table at ``path``; a replayed batch replaces its rows."""
     (
-        df.withColumn(BATCH, F.lit(batch_id))
+        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(partition)
         .parquet(path)
     )
 
 
+def write_version(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store the whole table as of one batch in place of the version ``VERSIONS`` batches ago."""
+    write_batch(df.withColumn(SLOT, F.lit(batch_id % VERSIONS)), path, batch_id, SLOT)
+
+
+def read_version(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The table that :func:`write_version` stored for ``batch_id``, with the columns of ``schema``.
+
+    An empty table writes nothing, so its slot may still hold an older version; the stored batch
+    number tells them apart.
+    """
+    stored = spark.read.schema(f"{schema}, {BATCH} long, {SLOT} int").parquet(path)
+    version = stored.where((F.col(SLOT) == batch_id % VERSIONS) & (F.col(BATCH) == batch_id))
+    return version.drop(BATCH, SLOT)
+
+
 def _batch_writer(job: LandedIngest) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         if job.landing_format == "text":
             batch = number_lines(batch, job.landing, id_base=batch_id * BATCH_ID_STRIDE)
         parsed = job.parse(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _write_batch(parsed.select(*job.columns), job.output, batch_id)
+            write_batch(parsed.select(*job.columns), job.output, batch_id)
             if job.quarantine:
                 bad = parsed.where(F.col("corrupt").isNotNull()).select(
                     F.lit(job.source).alias("source"), "line_id", "file_name", "line_no", "value"
                 )
-                _write_batch(bad, job.quarantine, batch_id)
+                write_batch(bad, job.quarantine, batch_id)
         finally:
             parsed.unpersist()
 
@@ -139,23 +160,26 @@ class LatestRows:
     files_per_batch: int = 1
 
 
+def landed_stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+    """Landed lines as a stream of whole files, oldest file first."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(schemas.LANDED_LINE).parquet(landing)
+
+
 def start_latest_rows(spark: SparkSession, job: LatestRows) -> StreamingQuery:
     """Start (or resume from its checkpoint) the stream that keeps ``job``'s table up to date.
 
     The stream's state holds one row per key.  Each batch stores the whole table as a version of
-    its own, so a replayed batch replaces its version and readers never see half an update.
+    its own, so a replayed batch replaces its version and readers never see half an update.  The
+    last ``VERSIONS`` versions are kept.
     """
-    lines = (
-        spark.readStream.option("maxFilesPerTrigger", job.files_per_batch)
-        .schema(schemas.LANDED_LINE)
-        .parquet(job.landing)
-    )
+    lines = landed_stream(spark, job.landing, job.files_per_batch)
     rest = [c for c in job.columns if c not in (job.key, *job.order)]
     latest = job.parse(lines).groupBy(job.key).agg(F.max(F.struct(*job.order, *rest)).alias("latest"))
     table = latest.select(job.key, "latest.*").select(*job.columns)
     return (
         table.writeStream.outputMode("complete")
-        .foreachBatch(lambda version, batch_id: _write_batch(version, job.output, batch_id))
+        .foreachBatch(lambda version, batch_id: write_version(version, job.output, batch_id))
         .option("checkpointLocation", job.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -164,5 +188,6 @@ def start_latest_rows(spark: SparkSession, job: LatestRows) -> StreamingQuery:
 
 def read_latest_rows(spark: SparkSession, job: LatestRows) -> DataFrame:
     """The table as of the last finished batch."""
+    last = last_committed_batch(spark, job.checkpoint)
     versions = spark.read.parquet(job.output)
-    return versions.where(F.col(BATCH) == last_committed_batch(spark, job.checkpoint)).select(*job.columns)
+    return versions.where((F.col(SLOT) == last % VERSIONS) & (F.col(BATCH) == last)).select(*job.columns)
