@@ -17,6 +17,7 @@ from sluice.functions.dates import format_date
 from sluice.functions.totals import pounds_to_kg, pounds_to_kg_decimal
 from sluice.operators import projection, rows
 from sluice.operators.compare import compare_copies
+from sluice.operators.estimate import estimate_from_others
 from sluice.operators.quality import require_well_formed
 from sluice.plans.common import CAR_FIELDS, cars, landed, more_cars, parse_cars
 from sluice.plans.statements import CAR_KINDS, inferred_schema_sql, json_lines_sql
@@ -168,6 +169,18 @@ def powerful_american_cars(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cars_fuel_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each car's miles per gallon beside what its other figures suggest.
+
+    Fills in missing figures and shows implausible ones.  Origins are compared exactly.
+    """
+    numbers = ["Cylinders", "Displacement", "Horsepower", "Weight_in_lbs", "Acceleration", "built"]
+    table = parsed_cars(spark, folder, [*numbers[:-1], "Miles_per_Gallon", "Year", "Origin"])
+    days = table.withColumn("built", F.unix_date("Year"))
+    estimates = estimate_from_others(days, "Miles_per_Gallon", numbers, {"Origin": ["USA", "Japan", "Europe"]})
+    return estimates.select("line_id", "Miles_per_Gallon", "estimate")
+
+
 def european_cars_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """First ``n`` European cars by Name (code-point order, nulls last), then line_id."""
     return rows.first_rows(
