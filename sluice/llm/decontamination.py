@@ -1,12 +1,11 @@
 """Find benchmark items in documents by SimHash over windows of each item's own length.
 
-A window of a document with as many words as an item gets a SimHash fingerprint.  The item's
-fingerprint is cut into eight byte blocks.  A fingerprint within the search radius of 23 bits agrees
-with it in at least one block up to two bits, so looking up all blocks misses none within the
-radius.  The weighted shingles of the window and the item are
-then compared exactly.
+Every window of a document with as many words as an item gets a SimHash fingerprint.  Fingerprints
+are cut into four blocks of 16 bits.  One within the search radius of 23 bits of an item's agrees with it
+in at least one block up to five bits, so looking up all blocks misses none within the radius.  The
+weighted shingles of the windows found and of the item are then compared exactly.
 
-Windows that hold no shingle of an item can't be similar to it and get no fingerprint.
+Windows of many texts are looked up at once, in runs of bounded length.
 """
 
 from __future__ import annotations
@@ -24,16 +23,18 @@ from sluice.llm.tables import corpus_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Bits in which the fingerprints of a window and an item may differ.  Eight blocks with up to two
+# Bits in which the fingerprints of a window and an item may differ.  Four blocks with up to five
 # differing bits each guarantee 23, which windows of the wanted similarity hardly ever exceed.
 MAX_DISTANCE = 23
-BLOCKS = 8
+BLOCKS = 4
+BLOCK_DISTANCE = MAX_DISTANCE // BLOCKS
+BLOCK_VALUES = np.arange(1 << 16, dtype=np.uint16)
 
-# Items that one search holds; a larger benchmark is searched in several blocks.
+# Items, and bytes of their texts, that one search holds; a larger benchmark is searched in parts.
 ITEMS_PER_SEARCH = 5000
-
-# All bytes within two bits of each byte.
-NEAR = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)[None]) <= 2
+BYTES_PER_SEARCH = 32 << 20
+# Windows that are looked up at once.
+RUN = 1 << 15
 
 
 def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
@@ -48,84 +49,157 @@ def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(joined[a:b]) for a, b in zip(starts, stops)), np.uint64, n)
 
 
-def window_fingerprints(hashes: np.ndarray, size: int) -> np.ndarray:
-    """SimHash bytes, one row each, of all windows of ``size`` consecutive shingles."""
-    bits = np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(bits) + 1, 64), dtype=np.int32)
-    np.cumsum(bits, axis=0, out=sums[1:])
-    return np.packbits(2 * (sums[size:] - sums[:-size]) > size, axis=1)
+def bit_sums(hashes: np.ndarray, longest: int) -> np.ndarray:
+    """How often each of the 64 bits is set before each hash and at the end.
+
+    The sums may wrap around; their differences are right for up to ``longest`` hashes.
+    """
+    kind = np.uint8 if longest < 1 << 8 else np.uint32
+    sums = np.zeros((len(hashes) + 1, 64), dtype=kind)
+    np.cumsum(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), axis=0, dtype=kind, out=sums[1:])
+    return sums
+
+
+def fingerprints(before: np.ndarray, after: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """SimHashes of windows of ``size`` hashes, given the bit sums before and after each."""
+    half = np.asarray(size // 2, dtype=before.dtype)
+    return np.packbits(after - before > half, axis=1).view(np.uint64).ravel()
 
 
 def _words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").split()
 
 
+class SameLength:
+    """Up to eight items of one length, with a bit for each in tables of fingerprint blocks."""
+
+    def __init__(self, length: int, numbers: list[int], targets: list[int]):
+        self.length, self.numbers, self.targets = length, numbers, np.array(targets, dtype=np.uint64)
+        self.near = np.zeros((BLOCKS, len(BLOCK_VALUES)), dtype=np.uint8)
+        for i, blocks in enumerate(self.targets.view(np.uint16).reshape(-1, BLOCKS)):
+            for table, block in zip(self.near, blocks):
+                table |= (np.bitwise_count(BLOCK_VALUES ^ block) <= BLOCK_DISTANCE).astype(np.uint8) << i
+
+    def lookup(self, prints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item's number with the places of all fingerprints within the radius."""
+        blocks = prints.view(np.uint16).reshape(-1, BLOCKS)
+        near = self.near[0][blocks[:, 0]]
+        for i in range(1, BLOCKS):
+            near |= self.near[i][blocks[:, i]]
+        for i, (number, target) in enumerate(zip(self.numbers, self.targets)):
+            at = np.flatnonzero(near & np.uint8(1 << i))
+            yield number, at[np.bitwise_count(prints[at] ^ target) <= MAX_DISTANCE]
+
+
 class ItemIndex:
-    """Benchmark items by number of words, with their shingles and fingerprint blocks."""
+    """Benchmark items by number of shingles, with their shingles and fingerprint blocks."""
 
     def __init__(self, items: list[tuple[int, str]], shingle_words: int = SHINGLE_WORDS):
-        self.shingle_words = shingle_words
-        self.items = []  # id, number of words, shingle size, shingle counts, fingerprint
-        holders: dict[int, dict[int, set[int]]] = {}
+        self.items = []  # id, shingle counts
+        self.holders: dict[int, dict[int, list[int]]] = {}
+        alike: dict[int, dict[int, list[tuple[int, int]]]] = {}
         for item_id, text in items:
             words = _words(text)
             if not words:
                 continue
             size = min(shingle_words, len(words))
-            hashes = shingle_hashes(words, size)
+            hashes, number = shingle_hashes(words, size), len(self.items)
             for h in set(hashes.tolist()):
-                holders.setdefault(size, {}).setdefault(h, set()).add(len(self.items))
-            self.items.append((item_id, len(words), size, Counter(hashes.tolist()), window_fingerprints(hashes, len(hashes))[0]))
-        self.holders = holders
-        self.known = {size: np.sort(np.array(list(x), dtype=np.uint64)) for size, x in holders.items()}
-
-    def search(self, text: str | None, similarity: float = SIMILARITY) -> list[tuple[int, int, float]]:
-        """``(item_id, position, similarity)`` of the best window for each item in the text."""
-        words, found = _words(text), []
-        for size, known in self.known.items():
-            if len(words) < size:
-                continue
-            hashes = shingle_hashes(words, size)
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            hits: dict[int, list[int]] = {}
-            for i in np.flatnonzero(known[place] == hashes).tolist():
-                for number in self.holders[size][int(hashes[i])]:
-                    hits.setdefault(number, []).append(i)
-            for number, at in hits.items():
-                best = self._best_window(number, hashes, at, similarity)
-                if best:
-                    found.append((self.items[number][0], *best))
-        return sorted(found, key=lambda x: (x[0] is None, x[0] or 0, x[1]))
-
-    def _best_window(self, number: int, hashes: np.ndarray, at: list[int], similarity: float) -> tuple[int, float] | None:
-        _, n_words, size, wanted, target = self.items[number]
-        length = n_words - size + 1
-        # Enough of the item's shingles must lie in one window; the others need no fingerprint.
-        hit = np.zeros(len(hashes) + 1, dtype=np.int64)
-        hit[np.asarray(at) + 1] = 1
-        hit = np.cumsum(hit)
-        length = min(length, len(hashes))
-        shared = hit[length:] - hit[:-length]
-        starts = np.flatnonzero(shared >= similarity * sum(wanted.values()) - 1e-9)
-        best = None
-        for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []:
-            prints = window_fingerprints(hashes[run[0] : run[-1] + length], length)
-            close = NEAR[prints, target].any(axis=1)  # the block lookup
-            close &= np.bitwise_count(prints ^ target).sum(axis=1) <= MAX_DISTANCE
-            for start in run[close].tolist():
-                window = Counter(hashes[start : start + length].tolist())
-                same = (window & wanted).total()
-                score = same / (length + sum(wanted.values()) - same)
-                if score >= similarity and (best is None or score > best[1]):
-                    best = (start, score)
+                self.holders.setdefault(size, {}).setdefault(h, []).append(number)
+            sums = bit_sums(hashes, len(hashes))
+            target = int(fingerprints(sums[:1], sums[-1:], len(hashes))[0])
+            alike.setdefault(size, {}).setdefault(len(hashes), []).append((number, target))
+            self.items.append((item_id, Counter(hashes.tolist())))
+        self.groups = {
+            size: [SameLength(n, *map(list, zip(*x[i : i + 8]))) for n, x in sorted(lengths.items()) for i in range(0, len(x), 8)]
+            for size, lengths in alike.items()
+        }
+        self.known = {size: np.sort(np.array(list(x), dtype=np.uint64)) for size, x in self.holders.items()}
+
+    def search(self, texts: list[str | None], similarity: float = SIMILARITY) -> list[list[tuple[int, int, float]]]:
+        """``(item_id, position, similarity)`` of the best window for each item in each text.
+
+        A text shorter than an item is one window.
+        """
+        found: list[list[tuple[int, int, float]]] = [[] for _ in texts]
+        long_enough: dict[int, tuple[list[int], list[np.ndarray]]] = {size: ([], []) for size in self.groups}
+        for i, text in enumerate(texts):
+            words = _words(text)
+            for size, (numbers, parts) in long_enough.items():
+                if len(words) >= size:
+                    numbers.append(i)
+                    parts.append(shingle_hashes(words, size))
+        for size, (numbers, parts) in long_enough.items():
+            if numbers:
+                ends = np.cumsum([len(p) for p in parts])
+                for (text, item), (start, score) in self._best(size, np.concatenate(parts), ends, similarity).items():
+                    place = start - int(ends[text]) + len(parts[text])
+                    found[numbers[text]].append((self.items[item][0], place, score))
+        return [sorted(f, key=lambda x: (x[0] is None, x[0] or 0, x[1])) for f in found]
+
+    def _best(self, size: int, hashes: np.ndarray, ends: np.ndarray, similarity: float) -> dict[tuple[int, int], tuple[int, float]]:
+        """The best window's start and similarity for each text and item."""
+        shared = self._shared_places(size, hashes)
+        best: dict[tuple[int, int], tuple[int, float]] = {}
+        for item, starts, stops in self._near_windows(size, hashes, ends, similarity):
+            wanted, at = self.items[item][1], shared.get(item)
+            if at is None:
+                continue  # not one shingle in common
+            # Few windows hold enough of the item's shingles; these are compared in full.
+            total = wanted.total()
+            enough = np.searchsorted(at, stops) - np.searchsorted(at, starts) >= similarity * total - 1e-9
+            for start, stop in zip(starts[enough].tolist(), stops[enough].tolist()):
+                text = int(np.searchsorted(ends, start, "right"))
+                if stop > ends[text]:
+                    continue  # reaches into the next text
+                same = (Counter(hashes[start:stop].tolist()) & wanted).total()
+                score = same / (stop - start + total - same)
+                if score >= similarity and ((text, item) not in best or (-score, start) < (-best[text, item][1], best[text, item][0])):
+                    best[text, item] = start, score
         return best
 
+    def _shared_places(self, size: int, hashes: np.ndarray) -> dict[int, list[int]]:
+        """Where shingles of each item lie."""
+        known, places = self.known[size], {}
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        for i in np.flatnonzero(known[at] == hashes).tolist():
+            for item in self.holders[size][int(hashes[i])]:
+                places.setdefault(item, []).append(i)
+        return places
+
+    def _near_windows(
+        self, size: int, hashes: np.ndarray, ends: np.ndarray, similarity: float
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Items with the starts and stops of all windows whose fingerprints lie within the radius."""
+        groups = self.groups[size]
+        longest = groups[-1].length
+        begins = np.concatenate([[0], ends[:-1]])
+        for first in range(0, len(hashes), RUN):
+            sums = bit_sums(hashes[first : first + RUN + longest - 1], longest)
+            here = np.flatnonzero((begins >= first) & (begins < first + RUN) & (ends - begins < longest))
+            begin, end = begins[here], ends[here]
+            length = 0
+            for group in groups:
+                if group.length != length:
+                    length = group.length
+                    n = max(0, min(RUN, len(sums) - length))
+                    prints = fingerprints(sums[:n], sums[length : length + n], length)
+                    whole = (end - begin < length) & (end - begin >= similarity * length - 1e-9)
+                    starts, stops = begin[whole], end[whole]
+                    short = fingerprints(sums[starts - first], sums[stops - first], (stops - starts)[:, None])
+                for item, at in group.lookup(prints):
+                    yield item, at + first, at + (first + length)
+                for item, at in group.lookup(short):
+                    yield item, starts[at], stops[at]
+
 
 def benchmark_matches(spark: SparkSession, text: Column, items: DataFrame) -> Column:
     """Array of ``item_id``, ``position`` (word, from 0) and ``similarity`` for each whole text.
 
     ``items`` has ``item_id`` and ``text``; null or wordless items and texts match nothing.  The
-    items are read in blocks of ``ITEMS_PER_SEARCH``, each sent to all tasks.
+    items are read in parts of at most ``ITEMS_PER_SEARCH`` items and about ``BYTES_PER_SEARCH`` bytes,
+    each sent to all tasks.  Repeated items and texts are each reported; of equally similar windows the
+    first is.  No items, or no texts, give no matches.
     """
 
     def matches_of(block: list[tuple[int, str]]) -> Column:
@@ -134,20 +208,19 @@ def benchmark_matches(spark: SparkSession, text: Column, items: DataFrame) -> Co
         def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             index = ItemIndex(shared.value)
             for texts in batches:
-                yield pd.Series(
-                    [[{"item_id": i, "position": p, "similarity": s} for i, p, s in index.search(t)] for t in texts],
-                    dtype=object,
-                )
+                found = index.search(texts.tolist())
+                yield pd.Series([[{"item_id": i, "position": p, "similarity": s} for i, p, s in f] for f in found], dtype=object)
 
         find.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
         return F.pandas_udf(find, "array<struct<item_id long, position int, similarity double>>")(text)
 
-    blocks, block = [], []
+    blocks, block, size = [], [], 0
     for row in items.select("item_id", "text").toLocalIterator():
         block.append((row[0], row[1]))
-        if len(block) == ITEMS_PER_SEARCH:
+        size += len(row[1] or "")
+        if len(block) == ITEMS_PER_SEARCH or size > BYTES_PER_SEARCH:
             blocks.append(matches_of(block))
-            block = []
+            block, size = [], 0
     blocks.append(matches_of(block))
     return F.concat(*blocks)
 

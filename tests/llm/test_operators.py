@@ -279,10 +279,55 @@ def test_changed_benchmark_items():
         item = words(49, i).split()
         index = decontamination.ItemIndex([(1, " ".join(item))])
         item[:4] = ["other"] * 4  # 41 of 45 shingles stay, a similarity of 0.84
-        missed += not index.search(" ".join(item))
+        missed += not index.search([" ".join(item)])[0]
     assert missed == 0
 
 
+@pytest.mark.parametrize("run", [decontamination.RUN, 50])
+def test_benchmark_search_equals_all_windows(run, monkeypatch):
+    monkeypatch.setattr(decontamination, "RUN", run)
+    pick = random.Random(8)  # texts and items made up for the test
+    items = [words(n, 100 + n) for n in (5, 12, 12, 13, 30, 30, 60, 300)] + ["two words", "", None] + [words(20, i) for i in range(9)]
+    texts = [None, "", "two words", *items[:8], words(3000, 5)]
+    for _ in range(60):
+        parts = [words(pick.randint(0, 50), pick.random())]
+        for item in pick.sample(items[:8] + items[11:], 2):
+            changed = item.split()
+            for _ in range(pick.randint(0, 2)):
+                changed[pick.randrange(len(changed))] = "other"
+            parts += [" ".join(changed[pick.randint(0, 2) :]), words(pick.choice([0, 3, 40]), pick.random())]
+        texts.append(" ".join(parts))
+
+    def shingles(text, size):
+        found = (text or "").lower().split()
+        return [tuple(found[i : i + size]) for i in range(len(found) - size + 1)]
+
+    got = decontamination.ItemIndex(list(enumerate(items))).search(texts)
+    assert sum(map(len, got)) > 40
+    for text, found in zip(texts, got):
+        want = []
+        for number, item in enumerate(items):
+            size = min(5, len((item or "").split()))
+            target, all_of_text = Counter(shingles(item, size) if size else []), shingles(text, size) if size else []
+            best = (0.0, 0)
+            for i in range(max(1, len(all_of_text) - target.total() + 1)):
+                window = Counter(all_of_text[i : i + target.total()])
+                score = (window & target).total() / max(1, (window | target).total())
+                best = max(best, (score, -i))
+            if best[0] >= 0.8:
+                want.append((number, -best[1], best[0]))
+        assert found == want
+
+
+def test_benchmark_fingerprints_within_the_radius():
+    pick = random.Random(2)
+    items = [pick.getrandbits(64) for _ in range(8)]
+    prints = [items[i % 8] ^ sum(1 << b for b in pick.sample(range(64), i % 30)) for i in range(3000)]
+    found = decontamination.SameLength(9, list(range(8)), items).lookup(np.array(prints, dtype=np.uint64))
+    for number, at in found:
+        assert at.tolist() == [i for i, p in enumerate(prints) if (p ^ items[number]).bit_count() <= 23]
+
+
 @pytest.mark.parametrize("most", [1000, 1])
 def test_repeated_passages(docs, odd_texts, most, monkeypatch):
     monkeypatch.setattr(repeated_passages, "SEARCH_SEGMENTS", most)
