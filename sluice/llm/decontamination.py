@@ -60,10 +60,14 @@ def bit_sums(hashes: np.ndarray, longest: int) -> np.ndarray:
     return sums
 
 
-def fingerprints(before: np.ndarray, after: np.ndarray, size: np.ndarray | int) -> np.ndarray:
-    """SimHashes of windows of ``size`` hashes, given the bit sums before and after each."""
-    half = np.asarray(size // 2, dtype=before.dtype)
-    return np.packbits(after - before > half, axis=1).view(np.uint64).ravel()
+def fingerprints(before: np.ndarray, after: np.ndarray, size: np.ndarray | int, space: tuple = (None, None)) -> np.ndarray:
+    """SimHashes of windows of ``size`` hashes, given the bit sums before and after each.
+
+    ``space`` may hold arrays to work in, for sums and for truth values.
+    """
+    counts, over = (x if x is None else x[: len(before)] for x in space)
+    over = np.greater(np.subtract(after, before, out=counts), np.asarray(size // 2, dtype=before.dtype), out=over)
+    return np.packbits(over.ravel()).view(np.uint64)
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -82,13 +86,14 @@ class SameLength:
 
     def lookup(self, prints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each item's number with the places of all fingerprints within the radius."""
-        blocks = prints.view(np.uint16).reshape(-1, BLOCKS)
-        near = self.near[0][blocks[:, 0]]
-        for i in range(1, BLOCKS):
-            near |= self.near[i][blocks[:, i]]
+        # Blocks are always valid places, so take() needn't check them (mode "clip").
+        blocks = prints.view(np.uint16).reshape(-1, BLOCKS).T.astype(np.intp)
+        near = self.near[0].take(blocks[0], mode="clip")
+        for table, block in zip(self.near[1:], blocks[1:]):
+            near |= table.take(block, mode="clip")
         for i, (number, target) in enumerate(zip(self.numbers, self.targets)):
-            at = np.flatnonzero(near & np.uint8(1 << i))
-            yield number, at[np.bitwise_count(prints[at] ^ target) <= MAX_DISTANCE]
+            (at,) = (near >> i & 1).view(bool).nonzero()
+            yield number, at[np.bitwise_count(prints.take(at, mode="clip") ^ target) <= MAX_DISTANCE]
 
 
 class ItemIndex:
@@ -174,8 +179,10 @@ class ItemIndex:
         groups = self.groups[size]
         longest = groups[-1].length
         begins = np.concatenate([[0], ends[:-1]])
+        space = None
         for first in range(0, len(hashes), RUN):
             sums = bit_sums(hashes[first : first + RUN + longest - 1], longest)
+            space = space or (np.empty((min(RUN, len(sums)), 64), dtype=sums.dtype), np.empty((min(RUN, len(sums)), 64), dtype=bool))
             here = np.flatnonzero((begins >= first) & (begins < first + RUN) & (ends - begins < longest))
             begin, end = begins[here], ends[here]
             length = 0
@@ -183,7 +190,7 @@ class ItemIndex:
                 if group.length != length:
                     length = group.length
                     n = max(0, min(RUN, len(sums) - length))
-                    prints = fingerprints(sums[:n], sums[length : length + n], length)
+                    prints = fingerprints(sums[:n], sums[length : length + n], length, space)
                     whole = (end - begin < length) & (end - begin >= similarity * length - 1e-9)
                     starts, stops = begin[whole], end[whole]
                     short = fingerprints(sums[starts - first], sums[stops - first], (stops - starts)[:, None])
