@@ -1,9 +1,9 @@
 """Find benchmark items in documents by SimHash over windows of each item's own length.
 
-Every window of a document with as many words as an item gets a SimHash fingerprint.  Fingerprints
-are cut into four blocks of 16 bits.  One within the search radius of 23 bits of an item's agrees with it
-in at least one block up to five bits, so looking up all blocks misses none within the radius.  The
-weighted shingles of the windows found and of the item are then compared exactly.
+Every window of a document with as many words as an item gets a SimHash fingerprint.  An index holds, for
+every value of each block of eight bits, how far it is from that block of up to eight items' fingerprints.
+Looking up a window's eight blocks and adding what they give finds all items within the search radius of
+23 bits.  The weighted shingles of the windows found and of the item are then compared exactly.
 
 Windows of many texts are looked up at once, in runs of bounded length.
 """
@@ -23,12 +23,16 @@ from sluice.llm.tables import corpus_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Bits in which the fingerprints of a window and an item may differ.  Four blocks with up to five
-# differing bits each guarantee 23, which windows of the wanted similarity hardly ever exceed.
+# Bits in which the fingerprints of a window and an item may differ.  Windows of the wanted similarity
+# hardly ever exceed them.
 MAX_DISTANCE = 23
-BLOCKS = 4
-BLOCK_DISTANCE = MAX_DISTANCE // BLOCKS
-BLOCK_VALUES = np.arange(1 << 16, dtype=np.uint16)
+BLOCKS = 8
+BLOCK_VALUES = np.arange(1 << 8, dtype=np.uint8)
+# Distances of up to eight items are added at once, a byte each.  They start so high that those beyond
+# the radius, and only those, reach the byte's highest bit.
+FAR = 1 << 7
+START = FAR - 1 - MAX_DISTANCE
+ALL_FAR = np.full(8, FAR, dtype=np.uint8).view(np.uint64)[0]
 
 # Items, and bytes of their texts, that one search holds; a larger benchmark is searched in parts.
 ITEMS_PER_SEARCH = 5000
@@ -52,11 +56,13 @@ def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
 def bit_sums(hashes: np.ndarray, longest: int) -> np.ndarray:
     """How often each of the 64 bits is set before each hash and at the end.
 
-    The sums may wrap around; their differences are right for up to ``longest`` hashes.
+    Each number holds the sums of eight bits, or of two if ``longest`` needs more than a byte.  The sums
+    may run over into each other; differences of the numbers are right for up to ``longest`` hashes.
     """
-    kind = np.uint8 if longest < 1 << 8 else np.uint32
-    sums = np.zeros((len(hashes) + 1, 64), dtype=kind)
-    np.cumsum(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), axis=0, dtype=kind, out=sums[1:])
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+    bits = (bits if longest < 1 << 8 else bits.astype(np.uint32)).view(np.uint64)
+    sums = np.zeros((len(bits) + 1, bits.shape[1]), dtype=np.uint64)
+    np.cumsum(bits, axis=0, out=sums[1:])
     return sums
 
 
@@ -66,7 +72,8 @@ def fingerprints(before: np.ndarray, after: np.ndarray, size: np.ndarray | int,
     ``space`` may hold arrays to work in, for sums and for truth values.
     """
     counts, over = (x if x is None else x[: len(before)] for x in space)
-    over = np.greater(np.subtract(after, before, out=counts), np.asarray(size // 2, dtype=before.dtype), out=over)
+    counts = np.subtract(after, before, out=counts).view(np.uint8 if before.shape[1] == 8 else np.uint32)
+    over = np.greater(counts, np.asarray(size // 2, dtype=counts.dtype), out=over)
     return np.packbits(over.ravel()).view(np.uint64)
 
 
@@ -75,25 +82,28 @@ def _words(text: str | None) -> list[bytes]:
 
 
 class SameLength:
-    """Up to eight items of one length, with a bit for each in tables of fingerprint blocks."""
+    """Up to eight items of one length, with their distances from every value of each fingerprint block."""
 
     def __init__(self, length: int, numbers: list[int], targets: list[int]):
-        self.length, self.numbers, self.targets = length, numbers, np.array(targets, dtype=np.uint64)
-        self.near = np.zeros((BLOCKS, len(BLOCK_VALUES)), dtype=np.uint8)
-        for i, blocks in enumerate(self.targets.view(np.uint16).reshape(-1, BLOCKS)):
-            for table, block in zip(self.near, blocks):
-                table |= (np.bitwise_count(BLOCK_VALUES ^ block) <= BLOCK_DISTANCE).astype(np.uint8) << i
+        self.length, self.numbers = length, numbers
+        blocks = np.array(targets, dtype=np.uint64).view(np.uint8).reshape(-1, BLOCKS)
+        distances = np.zeros((BLOCKS, len(BLOCK_VALUES), 8), dtype=np.uint8)
+        distances[:, :, : len(targets)] = np.bitwise_count(BLOCK_VALUES[:, None] ^ blocks.T[:, None, :])
+        distances[0] += START
+        distances[0, :, len(targets) :] = FAR
+        self.distances = distances.view(np.uint64)[:, :, 0]
 
     def lookup(self, prints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each item's number with the places of all fingerprints within the radius."""
         # Blocks are always valid places, so take() needn't check them (mode "clip").
-        blocks = prints.view(np.uint16).reshape(-1, BLOCKS).T.astype(np.intp)
-        near = self.near[0].take(blocks[0], mode="clip")
-        for table, block in zip(self.near[1:], blocks[1:]):
-            near |= table.take(block, mode="clip")
-        for i, (number, target) in enumerate(zip(self.numbers, self.targets)):
-            (at,) = (near >> i & 1).view(bool).nonzero()
-            yield number, at[np.bitwise_count(prints.take(at, mode="clip") ^ target) <= MAX_DISTANCE]
+        blocks = prints.view(np.uint8).reshape(-1, BLOCKS).T.astype(np.intp, order="C")
+        total = self.distances[0].take(blocks[0], mode="clip")
+        for table, block in zip(self.distances[1:], blocks[1:]):
+            total += table.take(block, mode="clip")
+        at = np.flatnonzero(total & ALL_FAR != ALL_FAR)
+        near = total[at].view(np.uint8).reshape(-1, 8) < FAR
+        for i, number in enumerate(self.numbers):
+            yield number, at[near[:, i]]
 
 
 class ItemIndex:
@@ -182,7 +192,7 @@ class ItemIndex:
         space = None
         for first in range(0, len(hashes), RUN):
             sums = bit_sums(hashes[first : first + RUN + longest - 1], longest)
-            space = space or (np.empty((min(RUN, len(sums)), 64), dtype=sums.dtype), np.empty((min(RUN, len(sums)), 64), dtype=bool))
+            space = space or (np.empty_like(sums[:RUN]), np.empty((min(RUN, len(sums)), 64), dtype=bool))
             here = np.flatnonzero((begins >= first) & (begins < first + RUN) & (ends - begins < longest))
             begin, end = begins[here], ends[here]
             length = 0
