@@ -1,8 +1,8 @@
 """Find benchmark items in documents by SimHash over windows of each item's own length.
 
 Every window of a document with as many words as an item gets a SimHash fingerprint.  An index holds, for
-every value of each block of eight bits, how far it is from that block of up to eight items' fingerprints.
-Looking up a window's eight blocks and adding what they give finds all items within the search radius of
+every value of each block of eleven bits, how far it is from that block of up to eight items' fingerprints.
+Looking up a window's six blocks and adding what they give finds all items within the search radius of
 23 bits.  The weighted shingles of the windows found and of the item are then compared exactly.
 
 Windows of many texts are looked up at once, in runs of bounded length.
@@ -10,8 +10,9 @@ Windows of many texts are looked up at once, in runs of bounded length.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,8 +27,10 @@ SIMILARITY = 0.8
 # Bits in which the fingerprints of a window and an item may differ.  Windows of the wanted similarity
 # hardly ever exceed them.
 MAX_DISTANCE = 23
-BLOCKS = 8
-BLOCK_VALUES = np.arange(1 << 8, dtype=np.uint8)
+# Fingerprints are cut into blocks of eleven bits; the last one is shorter.
+BLOCK_BITS = 11
+BLOCK_STARTS = np.arange(0, 64, BLOCK_BITS, dtype=np.uint64)
+BLOCK_VALUES = np.arange(1 << BLOCK_BITS, dtype=np.uint64)
 # Distances of up to eight items are added at once, a byte each.  They start so high that those beyond
 # the radius, and only those, reach the byte's highest bit.
 FAR = 1 << 7
@@ -39,46 +42,75 @@ ITEMS_PER_SEARCH = 5000
 BYTES_PER_SEARCH = 32 << 20
 # Windows that are looked up at once.
 RUN = 1 << 15
+# Rows over which eight bits are added up at once, a byte each, without one running over.
+SUM_ROWS = 128
+# An odd number with irregular bits, to spread hashes.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """Hashes of the word shingles, repeats included; of all words if they are fewer."""
-    if not words:
-        return np.empty(0, dtype=np.uint64)
-    n = max(1, len(words) - size + 1)
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words])
-    starts = [0, *ends[: n - 1].tolist()]
-    stops = (ends[min(size, len(words)) - 1 :] - 1).tolist()
-    return np.fromiter((xxhash.xxh64_intdigest(joined[a:b]) for a, b in zip(starts, stops)), np.uint64, n)
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hashes of the text's words, in lower case."""
+    words = (text or "").lower().encode("utf-8", "surrogatepass").split()
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), dtype=">u8").astype(np.uint64)
 
 
-def bit_sums(hashes: np.ndarray, longest: int) -> np.ndarray:
-    """How often each of the 64 bits is set before each hash and at the end.
-
-    Each number holds the sums of eight bits, or of two if ``longest`` needs more than a byte.  The sums
-    may run over into each other; differences of the numbers are right for up to ``longest`` hashes.
-    """
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    bits = (bits if longest < 1 << 8 else bits.astype(np.uint32)).view(np.uint64)
-    sums = np.zeros((len(bits) + 1, bits.shape[1]), dtype=np.uint64)
-    np.cumsum(bits, axis=0, out=sums[1:])
-    return sums
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the shingles of ``size`` words, given the words' hashes; repeats are included."""
+    n = max(0, len(words) - size + 1)
+    hashes = words[:n].copy()
+    for i in range(1, size):
+        hashes *= SPREAD
+        hashes += words[i : i + n]
+    # Each bit of a sum depends only on lower bits, so the higher ones are mixed in.
+    for _ in range(2):
+        hashes ^= hashes >> 32
+        hashes *= SPREAD
+    hashes ^= hashes >> 32
+    return hashes
 
 
-def fingerprints(before: np.ndarray, after: np.ndarray, size: np.ndarray | int, space: tuple = (None, None)) -> np.ndarray:
-    """SimHashes of windows of ``size`` hashes, given the bit sums before and after each.
+def digits_for(length: int) -> int:
+    """Binary digits that tell whether a sum grows over ``length`` hashes."""
+    return length.bit_length() + 1
 
-    ``space`` may hold arrays to work in, for sums and for truth values.
-    """
-    counts, over = (x if x is None else x[: len(before)] for x in space)
-    counts = np.subtract(after, before, out=counts).view(np.uint8 if before.shape[1] == 8 else np.uint32)
-    over = np.greater(counts, np.asarray(size // 2, dtype=counts.dtype), out=over)
-    return np.packbits(over.ravel()).view(np.uint64)
 
+def bit_sums(hashes: np.ndarray, longest: int) -> np.ndarray:
+    """For each of the 64 bits, how much oftener it is set than not, before each hash and at the end.
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "surrogatepass").split()
+    Row ``j`` holds binary digit ``j`` of these 64 sums, as a number for each place.  The digits
+    suffice for windows of up to ``longest`` hashes.
+    """
+    digits = digits_for(longest)
+    kind = np.uint8 if digits <= 8 else np.uint32
+    rows = np.zeros(-(-(len(hashes) + 1) // SUM_ROWS) * SUM_ROWS, dtype=np.uint64)
+    rows[1 : len(hashes) + 1] = hashes
+    bits = np.unpackbits(rows.view(np.uint8).reshape(-1, 8), axis=1).view(np.uint64).reshape(-1, SUM_ROWS, 8)
+    sums = np.cumsum(bits, axis=1).view(np.uint8).astype(kind, copy=False)
+    sums[1:] += np.cumsum(sums[:-1, -1], axis=0, dtype=kind)[:, None]
+    sums = sums.reshape(-1, 64)[: len(hashes) + 1]
+    sums += sums
+    sums -= np.arange(len(sums)).astype(kind)[:, None]
+    return np.array([np.packbits(sums & kind(1 << j)) for j in range(digits)]).view(np.uint64)
+
+
+def fingerprints(before: np.ndarray, after: np.ndarray, space: np.ndarray | None = None) -> np.ndarray:
+    """SimHashes of windows, given the bit sums before and after each: the bits whose sums grow.
+
+    ``space`` may hold three rows to work in; the first is returned.
+    """
+    grown, differ, change = np.empty((3, before.shape[1]), np.uint64) if space is None else space[:, : before.shape[1]]
+    np.bitwise_xor(before[0], after[0], out=differ)
+    np.bitwise_and(differ, after[0], out=grown)
+    for low, high in zip(before[1:-1], after[1:-1]):
+        # The highest digit that differs decides.
+        np.bitwise_xor(low, high, out=differ)
+        np.bitwise_xor(grown, high, out=change)
+        change &= differ
+        grown ^= change
+    # Sums are kept without their higher digits, so the last one tells the sign of the difference.
+    grown ^= before[-1]
+    grown ^= after[-1]
+    return grown
 
 
 class SameLength:
@@ -86,24 +118,34 @@ class SameLength:
 
     def __init__(self, length: int, numbers: list[int], targets: list[int]):
         self.length, self.numbers = length, numbers
-        blocks = np.array(targets, dtype=np.uint64).view(np.uint8).reshape(-1, BLOCKS)
-        distances = np.zeros((BLOCKS, len(BLOCK_VALUES), 8), dtype=np.uint8)
-        distances[:, :, : len(targets)] = np.bitwise_count(BLOCK_VALUES[:, None] ^ blocks.T[:, None, :])
+        blocks = np.array(targets, dtype=np.uint64) >> BLOCK_STARTS[:, None] & BLOCK_VALUES[-1]
+        distances = np.zeros((len(blocks), len(BLOCK_VALUES), 8), dtype=np.uint8)
+        distances[:, :, : len(targets)] = np.bitwise_count(BLOCK_VALUES[:, None] ^ blocks[:, None, :])
         distances[0] += START
         distances[0, :, len(targets) :] = FAR
         self.distances = distances.view(np.uint64)[:, :, 0]
 
-    def lookup(self, prints: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each item's number with the places of all fingerprints within the radius."""
+    def lookup(
+        self, prints: np.ndarray, space: np.ndarray | None = None, wanted: Container[int] | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item's number with the places of all fingerprints within the radius.
+
+        ``space`` may hold three rows to work in.  ``wanted`` are the items to report, all if None.
+        """
+        total, block, distance = np.empty((3, len(prints)), np.uint64) if space is None else space[:, : len(prints)]
         # Blocks are always valid places, so take() needn't check them (mode "clip").
-        blocks = prints.view(np.uint8).reshape(-1, BLOCKS).T.astype(np.intp, order="C")
-        total = self.distances[0].take(blocks[0], mode="clip")
-        for table, block in zip(self.distances[1:], blocks[1:]):
-            total += table.take(block, mode="clip")
-        at = np.flatnonzero(total & ALL_FAR != ALL_FAR)
+        np.bitwise_and(prints, BLOCK_VALUES[-1], out=block)
+        self.distances[0].take(block.view(np.int64), mode="clip", out=total)
+        for table, start in zip(self.distances[1:], BLOCK_STARTS[1:]):
+            np.right_shift(prints, start, out=block)
+            if start < 64 - BLOCK_BITS:
+                block &= BLOCK_VALUES[-1]
+            total += table.take(block.view(np.int64), mode="clip", out=distance)
+        at = np.flatnonzero(np.bitwise_and(total, ALL_FAR, out=block) != ALL_FAR)
         near = total[at].view(np.uint8).reshape(-1, 8) < FAR
         for i, number in enumerate(self.numbers):
-            yield number, at[near[:, i]]
+            if wanted is None or number in wanted:
+                yield number, at[near[:, i]]
 
 
 class ItemIndex:
@@ -114,15 +156,15 @@ class ItemIndex:
         self.holders: dict[int, dict[int, list[int]]] = {}
         alike: dict[int, dict[int, list[tuple[int, int]]]] = {}
         for item_id, text in items:
-            words = _words(text)
-            if not words:
+            words = word_hashes(text)
+            if not len(words):
                 continue
             size = min(shingle_words, len(words))
             hashes, number = shingle_hashes(words, size), len(self.items)
             for h in set(hashes.tolist()):
                 self.holders.setdefault(size, {}).setdefault(h, []).append(number)
             sums = bit_sums(hashes, len(hashes))
-            target = int(fingerprints(sums[:1], sums[-1:], len(hashes))[0])
+            target = int(fingerprints(sums[:, :1], sums[:, -1:])[0])
             alike.setdefault(size, {}).setdefault(len(hashes), []).append((number, target))
             self.items.append((item_id, Counter(hashes.tolist())))
         self.groups = {
@@ -139,7 +181,7 @@ class ItemIndex:
         found: list[list[tuple[int, int, float]]] = [[] for _ in texts]
         long_enough: dict[int, tuple[list[int], list[np.ndarray]]] = {size: ([], []) for size in self.groups}
         for i, text in enumerate(texts):
-            words = _words(text)
+            words = word_hashes(text)
             for size, (numbers, parts) in long_enough.items():
                 if len(words) >= size:
                     numbers.append(i)
@@ -156,12 +198,10 @@ class ItemIndex:
         """The best window's start and similarity for each text and item."""
         shared = self._shared_places(size, hashes)
         best: dict[tuple[int, int], tuple[int, float]] = {}
-        for item, starts, stops in self._near_windows(size, hashes, ends, similarity):
-            wanted, at = self.items[item][1], shared.get(item)
-            if at is None:
-                continue  # not one shingle in common
-            # Few windows hold enough of the item's shingles; these are compared in full.
+        for item, starts, stops in self._near_windows(size, hashes, ends, similarity, shared):
+            wanted, at = self.items[item][1], shared[item]
             total = wanted.total()
+            # Few windows hold enough of the item's shingles; these are compared in full.
             enough = np.searchsorted(at, stops) - np.searchsorted(at, starts) >= similarity * total - 1e-9
             for start, stop in zip(starts[enough].tolist(), stops[enough].tolist()):
                 text = int(np.searchsorted(ends, start, "right"))
@@ -183,30 +223,37 @@ class ItemIndex:
         return places
 
     def _near_windows(
-        self, size: int, hashes: np.ndarray, ends: np.ndarray, similarity: float
+        self, size: int, hashes: np.ndarray, ends: np.ndarray, similarity: float, shared: dict[int, list[int]]
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Items with the starts and stops of all windows whose fingerprints lie within the radius."""
+        """Items with the starts and stops of all windows whose fingerprints lie within the radius.
+
+        Items are left out for a run of windows that has too few of their ``shared`` shingles.
+        """
+        least = {item: similarity * self.items[item][1].total() - 1e-9 for item in shared}
         groups = self.groups[size]
         longest = groups[-1].length
         begins = np.concatenate([[0], ends[:-1]])
-        space = None
+        # New arrays of this size would cost more time than the work in them.
+        space = np.empty((6, min(RUN, len(hashes))), dtype=np.uint64)
         for first in range(0, len(hashes), RUN):
             sums = bit_sums(hashes[first : first + RUN + longest - 1], longest)
-            space = space or (np.empty_like(sums[:RUN]), np.empty((min(RUN, len(sums)), 64), dtype=bool))
+            stop = first + RUN + longest
+            wanted = {i for i, at in shared.items() if bisect_left(at, stop) - bisect_left(at, first) >= least[i]}
             here = np.flatnonzero((begins >= first) & (begins < first + RUN) & (ends - begins < longest))
             begin, end = begins[here], ends[here]
             length = 0
             for group in groups:
                 if group.length != length:
                     length = group.length
-                    n = max(0, min(RUN, len(sums) - length))
-                    prints = fingerprints(sums[:n], sums[length : length + n], length, space)
+                    n = max(0, min(RUN, sums.shape[1] - length))
+                    digits = sums[: digits_for(length)]
+                    prints = fingerprints(digits[:, :n], digits[:, length : length + n], space[:3])
                     whole = (end - begin < length) & (end - begin >= similarity * length - 1e-9)
                     starts, stops = begin[whole], end[whole]
-                    short = fingerprints(sums[starts - first], sums[stops - first], (stops - starts)[:, None])
-                for item, at in group.lookup(prints):
+                    short = fingerprints(digits[:, starts - first], digits[:, stops - first])
+                for item, at in group.lookup(prints, space[3:], wanted):
                     yield item, at + first, at + (first + length)
-                for item, at in group.lookup(short):
+                for item, at in group.lookup(short, wanted=wanted) if len(short) else ():
                     yield item, starts[at], stops[at]
 
 

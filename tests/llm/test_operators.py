@@ -319,6 +319,18 @@ def test_benchmark_search_equals_all_windows(run, monkeypatch):
         assert found == want
 
 
+@pytest.mark.parametrize("longest", [1, 55, 127, 128, 300])
+def test_window_fingerprints_are_majorities_of_bits(longest):
+    pick = random.Random(longest)
+    hashes = [pick.getrandbits(64) for _ in range(700)]
+    sums = decontamination.bit_sums(np.array(hashes, dtype=np.uint64), longest)
+    for length in {1, longest // 2 or 1, longest}:
+        prints = decontamination.fingerprints(sums[:, :-length], sums[:, length:])
+        for i in range(0, 701 - length, 23):
+            window = hashes[i : i + length]
+            assert prints[i] == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in window) > length)
+
+
 def test_benchmark_fingerprints_within_the_radius():
     pick = random.Random(2)
     items = [pick.getrandbits(64) for _ in range(8)]
