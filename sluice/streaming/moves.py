@@ -24,6 +24,8 @@ from sluice.streaming.landing import BATCH, landed_stream, last_committed_batch,
 
 # One price of a symbol: the day (since 1970), when and in which line it landed, and the price.
 PRICE = np.dtype([("day", "i4"), ("landed", "i8"), ("line", "i8"), ("price", "f4")])
+# A symbol's price on a day, that of its nearest earlier day, and the change as a share of the earlier one.
+MOVE = np.dtype([("day", "i4"), ("price", "f4"), ("previous_day", "i4"), ("previous_price", "f4"), ("change", "f8")])
 CHANGES = "symbol string, day int, price float, previous_day int, previous_price float, change double, holds boolean"
 
 
@@ -45,18 +47,31 @@ class PriceMoves:
 
 def with_later_prices(held: np.ndarray, landed: np.ndarray) -> np.ndarray:
     """One price per day, in order of days: the one that landed last."""
-    both = np.sort(np.concatenate([held, landed]), order=["day", "landed", "line"])
+    both = np.concatenate([held, landed])
+    both = both[np.lexsort([both[name] for name in ("price", "line", "landed", "day")])]
     return both[np.append(both["day"][1:] != both["day"][:-1], True)] if len(both) else both
 
 
-def moves(held: np.ndarray, threshold: float) -> dict[int, tuple]:
-    """Day to (price, previous day, previous price, change) for each move above the threshold."""
+def moves(held: np.ndarray, threshold: float) -> np.ndarray:
+    """The moves above the threshold, in order of days."""
     price = held["price"].astype(np.float64)
     base = np.where(price[:-1] == 0, np.nan, price[:-1])
     change = (price[1:] - base) / base
     at = np.flatnonzero((change > threshold) | (change < -threshold))
-    columns = held["price"][at + 1], held["day"][at], held["price"][at], change[at]
-    return dict(zip(held["day"][at + 1].tolist(), zip(*(c.tolist() for c in columns))))
+    found = np.empty(len(at), dtype=MOVE)
+    found["day"], found["price"] = held["day"][at + 1], held["price"][at + 1]
+    found["previous_day"], found["previous_price"] = held["day"][at], held["price"][at]
+    found["change"] = change[at]
+    return found
+
+
+def changed_moves(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The moves of ``new`` that ``old`` lacks or has differently, and those of ``old`` whose day ``new`` lacks."""
+    _, in_old, in_new = np.intersect1d(old["day"], new["day"], assume_unique=True, return_indices=True)
+    differs, gone = np.ones(len(new), dtype=bool), np.ones(len(old), dtype=bool)
+    differs[in_new] = old[in_old] != new[in_new]
+    gone[in_old] = False
+    return new[differs], old[gone]
 
 
 def _changes(threshold: float) -> Callable:
@@ -69,10 +84,10 @@ def _changes(threshold: float) -> Callable:
                 landed[name] = frame[name]
             held = with_later_prices(held, landed)
         state.update((held.tobytes(),))
-        old, new = moves(before, threshold), moves(held, threshold)
-        rows = [(key[0], day, *move, True) for day, move in new.items() if old.get(day) != move]
-        rows += [(key[0], day, *move, False) for day, move in old.items() if day not in new]
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in CHANGES.split(", ")])
+        hold, gone = changed_moves(moves(before, threshold), moves(held, threshold))
+        rows = np.concatenate([hold, gone])
+        columns = {"symbol": np.full(len(rows), key[0], dtype=object), **{name: rows[name] for name in MOVE.names}}
+        yield pd.DataFrame({**columns, "holds": np.arange(len(rows)) < len(hold)}, copy=False)
 
     return update
 

@@ -7,11 +7,12 @@ import os
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from sluice import schemas
 from sluice.streaming.landing import VERSIONS, read_output
-from sluice.streaming.moves import PriceMoves, read_price_moves, start_price_moves
+from sluice.streaming.moves import MOVE, PriceMoves, changed_moves, read_price_moves, start_price_moves
 from sluice.streaming.repeats import RowsOnce, start_rows_once
 from sluice.plans.stocks import well_formed_prices
 
@@ -71,3 +72,14 @@ def test_price_moves(spark, landing, scratch, files_per_batch):
         if days[before] and abs(days[day] - days[before]) / days[before] > 0.1
     ]
     assert sorted(map(tuple, read_price_moves(spark, job).collect())) == sorted(want)
+
+
+def test_only_changed_moves_are_stored():
+    kept, restated, undone = (3, 12.0, 1, 10.0, 0.2), (5, 9.0, 3, 12.0, -0.25), (8, 12.0, 5, 9.0, 1 / 3)
+    corrected, late = (5, 6.0, 3, 12.0, -0.5), (9, 12.0, 5, 6.0, 1.0)
+    old, new = np.array([kept, restated, undone], dtype=MOVE), np.array([kept, corrected, late], dtype=MOVE)
+    hold, gone = changed_moves(old, new)
+    assert hold.tolist() == new[1:].tolist()
+    assert gone.tolist() == old[2:].tolist()
+    assert [len(part) for part in changed_moves(old[:0], new)] == [3, 0]
+    assert [len(part) for part in changed_moves(old, new[:0])] == [0, 3]
